@@ -80,13 +80,17 @@ class TableSpec:
         if not self.key or not set(self.key) <= set(self.column_names):
             raise ValueError(f"the key of {self.name} must consist of its own columns, not {self.key}")
 
+    def column(self, name: str) -> ColumnSpec:
+        """The column of that name."""
+        return self.columns[self.column_names.index(name)]
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
     @property
     def key_columns(self) -> list[ColumnSpec]:
-        return [self.columns[self.column_names.index(name)] for name in self.key]
+        return [self.column(name) for name in self.key]
 
     @property
     def foreign_keys(self) -> list[ColumnSpec]:

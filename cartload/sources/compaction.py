@@ -1,0 +1,60 @@
+"""Control how many files a partitioned lake table has."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartload.operators.frames import literal_rows
+from cartload.sources import files
+from cartload.sources.lake import LakeTable
+
+TARGET_FILE_BYTES = 128 * 2**20
+
+
+def one_task_per_file(rows: DataFrame, column: str, n_files: Mapping[str, int]) -> DataFrame:
+    """Keep the rows with the listed values of a column, and give each value that many tasks of its own.
+
+    Rows are dealt out in turn, so they must come straight from files, whose order a retried task repeats.
+    """
+    starts = accumulate(n_files.values(), initial=0)
+    plan = literal_rows(
+        rows.sparkSession,
+        ({"planned": value, "first_task": start, "n_tasks": n} for (value, n), start in zip(n_files.items(), starts)),
+    )
+    task = F.col("first_task") + F.col("turn") % F.col("n_tasks")
+    return (
+        rows.where(F.col(column).cast("string").isin(list(n_files)))
+        .withColumn("turn", F.monotonically_increasing_id() + F.spark_partition_id())
+        .join(F.broadcast(plan), F.col(column).cast("string") == F.col("planned"))
+        .repartitionById(sum(n_files.values()), task.cast("int"))
+        .select(*rows.columns)
+    )
+
+
+def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the partitions whose files average under a quarter of the target size. No row changes.
+
+    Merged files compress better than their parts, so a partition may take a second pass.
+    """
+    while True:
+        wanted = {
+            value: max(1, n_bytes // target_bytes)
+            for value, (n_files, n_bytes) in partition_usage(table).items()
+            if n_files > 1 + 4 * n_bytes / target_bytes
+        }
+        if not wanted:
+            return
+        table.replace_partitions(one_task_per_file(table.read(), table.partition_by[0], wanted), wanted)
+
+
+def partition_usage(table: LakeTable) -> dict[str, tuple[int, int]]:
+    """The number of files and of bytes for each value of the table's first partition column."""
+    usage = defaultdict(list)
+    for folder in table.manifest().folders:
+        usage[folder.rpartition("=")[2]].append(files.folder_usage(table.spark, f"{table.path}/{folder}"))
+    return {value: tuple(map(sum, zip(*parts))) for value, parts in usage.items()}

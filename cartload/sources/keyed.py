@@ -1,0 +1,39 @@
+"""Upserts on a lake table whose cost follows the size of the change, not of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartload.sources.lake import WRITE_ID, LakeTable, Marks
+
+
+class KeyedTable:
+    """A table in which the rows last written for a key stand for that key. Keys are never null.
+
+    An upsert appends its rows, and reading leaves out those that a later write replaced. After `max_writes`
+    upserts the table is rewritten in one piece, which keeps reading cheap.
+    """
+
+    def __init__(self, table: LakeTable, key: Sequence[str], max_writes: int = 16) -> None:
+        self.table = table
+        self.key = list(key)
+        self.max_writes = max_writes
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self.table.read(with_write_id=True)
+        writes = self.table.manifest().write_ids
+        if len(writes) > 1:
+            upserted = rows.where(F.col(WRITE_ID) > writes[0])
+            newest = upserted.groupBy(*self.key).agg(F.max(WRITE_ID).alias("newest_write")).hint("rebalance")
+            rows = rows.join(newest, self.key, "left").where(f"(newest_write > {WRITE_ID}) IS NOT TRUE")
+        return rows.select(*self.table.manifest().struct.names)
+
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Replace all stored rows of the keys in `rows`, in one step."""
+        manifest = self.table.append(rows, marks).manifest()
+        if len(manifest.write_ids) > self.max_writes:
+            self.table.replace(self.read(), manifest.marks)

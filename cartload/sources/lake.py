@@ -44,6 +44,11 @@ class Manifest:
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def write_ids(self) -> list[str]:
+        """The writes that contribute rows, oldest first."""
+        return sorted({folder.partition("/")[0].partition("=")[2] for folder in self.folders})
+
 
 class LakeTable:
     """A table in the lake. `partition_by` applies to the writes made through this object."""
@@ -89,7 +94,7 @@ class LakeTable:
         """Add rows, leaving earlier files as they are."""
         return self._write(rows, self.manifest(), marks)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date]) -> LakeTable:
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | str]) -> LakeTable:
         """Swap the partitions with these values of the first partition column for `rows`.
 
         A partition for which there are no rows ends up empty.

@@ -17,13 +17,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/cartload/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to the shared folder and read them back, into another session if `spark` is given.
 
     This cuts the lineage in a way that survives the loss of executors, fixes values that would differ if
     computed again, and tells the planner the real size of the result before it chooses a join.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
