@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 from typing import Any
 
 import pyarrow as pa
@@ -36,13 +35,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
-def join_nullable(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join in which null is a key like any other."""
-    renamed = {name: f"_other_{name}" for name in on}
-    same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last. It is an aggregate, so a hot key shrinks before the shuffle."""
     others = [name for name in rows.columns if name not in key]

@@ -68,7 +68,7 @@ def approximate_profile(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame
 def top_values(tables: Tables, specs: Sequence[TableSpec], top: int) -> DataFrame:
     """The most frequent folded values of every varchar column, and how many spellings each has."""
     columns = _columns(specs, "varchar")
-    stacked = _stack(tables, columns, lambda column: column.identifier).toDF("column_no", "spelling")
+    stacked = _stack(tables, columns, lambda column: column.identifier).toDF("column_no", "spelling").dropna()
     by_frequency = Window.partitionBy("column_no").orderBy(F.desc("n_rows"), "value_key")
     return (
         stacked.groupBy("column_no", "spelling")
@@ -103,7 +103,8 @@ def contained_columns(tables: Tables, specs: Sequence[TableSpec], min_containmen
         f"struct({name!r} AS parent_table, sum(IF({has(no)} AND column_no != {no}, count, 0)) AS n_found)"
         for no, name in keys.items()
     )
-    values = stacked.groupBy(*stacked.columns[1:]).agg(F.expr(f"array({words}) AS bits"))
+    slots = stacked.columns[1:]
+    values = stacked.dropna("all", subset=slots).groupBy(*slots).agg(F.expr(f"array({words}) AS bits"))
     return (
         values.groupBy("bits")
         .count()

@@ -15,6 +15,7 @@ from cartload.operators.series import date_span, fill_gaps
 from cartload.sources.tables import SourceTables
 
 _BASELINE_WEEKS = 7
+_QUANTILE_ACCURACY = 2_000
 
 
 def sales_by_product_line(
@@ -147,6 +148,21 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str, tolerance: int =
     )
 
 
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
+    """Estimate percentiles of order value in each country. Each is a real order's value, off by 0.05% in rank."""
+    tables = SourceTables(spark, data_dir)
+    values = F.approx_percentile("order_value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    return (
+        model.with_country(model.valued_orders(tables).where("n_lines IS NOT NULL"), tables)
+        .groupBy("country_key")
+        .agg(F.count("*").alias("n_orders"), F.map_from_arrays(F.lit(list(percents)), values).alias("quantiles"))
+        .select("country_key", "n_orders", F.explode("quantiles").alias("percent", "order_value"))
+        .select("country_key", "percent", "n_orders", "order_value")
+    )
+
+
 def _customer_totals() -> list[Column]:
     return [
         F.count("*").alias("n_customers"),
