@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -19,6 +20,11 @@ _HASHED_TERMS = 2**16
 _TERM_SMOOTHING = 0.05
 
 
+def k_means(n_clusters: int, seed: int) -> KMeans:
+    """A k-means estimator that copes with fewer distinct points than clusters, on which the block solver fails."""
+    return KMeans(k=n_clusters, seed=seed, solver="row", initSteps=3, maxIter=100, tol=0.005, predictionCol="cluster")
+
+
 def predict_probability(history: DataFrame, cases: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
     """Add to `cases` the `probability` of a boolean outcome, by logistic regression on `history`.
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cartload.session import shuffle_partitions
 from cartload.sources.scratch import materialize
 
 SLICE = "slice_no"
@@ -30,7 +31,7 @@ class Ordering:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add slices of about equal size, however the rows are spread over groups and values."""
-        ranged = rows.repartitionByRange(*self.group, *self.order)
+        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.group, *self.order)
         # Range bounds come from a sample, so they are fixed in storage before anything depends on them.
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 from cartload.functions.text import words
 from cartload.operators import sales_model as model
 from cartload.operators.frames import join_summary, overall
-from cartload.operators.learning import predict_probability
+from cartload.operators.learning import k_means, predict_probability
 from cartload.sources.scratch import materialize, materialize_measured
 from cartload.sources.tables import SourceTables
 
 _LONGEST_USUAL_DAYS = 30
 _SHRINKAGE_ORDERS = 20
 _HASHED_WORDS = 2**14
+_SEEDING_COPIES = 5_000
 _WORDS_PER_TOPIC = 5
 _TROUBLED_STATUSES = {"n_on_hold": "on hold", "n_disputed": "disputed", "n_cancelled": "cancelled"}
 
@@ -59,8 +59,8 @@ def late_shipment_prediction(spark: SparkSession, data_dir: str, cutoff: date =
 def order_comment_topics(spark: SparkSession, data_dir: str, n_topics: int = 20, seed: int = 42) -> DataFrame:
     """Discover the recurring themes of order comments, and which of them go with held, disputed or cancelled orders.
 
-    Comments are short and repeat themselves, so each distinct set of words is clustered once, by k-means on TF-IDF,
-    weighted by its orders. The status takes no part in that. There is one row per topic, the largest first.
+    Comments are short and repeat themselves, so their distinct sets of words are clustered, by k-means on TF-IDF,
+    weighted by their orders. The status takes no part in that. There is one row per topic, the largest first.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     troubled = [F.count_if(F.col("status_key") == status).alias(name) for name, status in _TROUBLED_STATUSES.items()]
@@ -71,8 +71,7 @@ def order_comment_topics(spark: SparkSession, data_dir: str, n_topics: int = 20,
         .agg(F.count("*").alias("n_orders"), *troubled, F.min("order_number").alias("example_order"))
         .where("size(words) > 0")
     )
-    wordings, n_wordings = materialize_measured(wordings, F.count("*"))
-    clustered = _cluster(wordings, min(n_topics, n_wordings), seed)
+    clustered = _cluster(wordings, n_topics, seed)
 
     by_orders = Window.partitionBy("cluster").orderBy(F.desc("n_orders"), "word")
     top_words = (
@@ -107,12 +106,18 @@ def _log_days_until(name: str) -> Column:
 
 
 def _cluster(wordings: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    if n_clusters < 2:
+    wordings, (n_wordings, n_orders) = materialize_measured(wordings, F.struct(F.count("*"), F.sum("n_orders")))
+    if min(n_clusters, n_wordings) < 2:
         return wordings.withColumn("cluster", F.lit(0))
+    # Spark picks the first centres without regard to weights, and would spend them on rare wordings. So the weight
+    # of a common wording is spread over several copies of it.
+    n_copies = F.ceil(F.col("n_orders") * (_SEEDING_COPIES / n_orders))
+    copies = wordings.select("words", F.explode(F.array_repeat(F.col("n_orders") / n_copies, n_copies.cast("int"))))
     stages = [
         HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=n_clusters, seed=seed, weightCol="n_orders", predictionCol="cluster"),
+        k_means(min(n_clusters, n_wordings), seed).setWeightCol("weight"),
     ]
-    return Pipeline(stages=stages).fit(wordings).transform(wordings).select(*wordings.columns, "cluster")
+    fitted = Pipeline(stages=stages).fit(copies.toDF("words", "weight"))
+    return fitted.transform(wordings).select(*wordings.columns, "cluster")

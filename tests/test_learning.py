@@ -68,6 +68,13 @@ def test_segments_are_tight_and_settled(spark, shop_dir):
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == frame.segment).mean() >= 0.97
 
 
+@pytest.mark.parametrize("n_customers", [1, 3])
+def test_segments_of_fewer_customers_than_segments(spark, awkward_dir, tmp_path, n_customers):
+    few = f"FROM customers SEMI JOIN {{sold_lines}} USING (customer_number) ORDER BY 1 LIMIT {n_customers}"
+    segments = customer_segments(spark, altered(awkward_dir, tmp_path, customers=few)).select("segment")
+    assert rows_of(segments) == [(number,) for number in range(n_customers)]
+
+
 def test_repurchase_is_ranked_and_calibrated(spark, shop_dir):
     result = repurchase_prediction(spark, shop_dir)
     facts = f"""
