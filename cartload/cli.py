@@ -17,6 +17,8 @@ from cartload.session import build_session
 from cartload.sources.database import Database
 from cartload.sources.scratch import materialize
 
+_FOLDERS = {"data_dir": "the folder that holds the input", "lake_dir": "the output folder of earlier jobs"}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and show its result. The exit status is 1 if that is a report with a check not `passed`."""
@@ -52,10 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
         types = get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name == "data_dir":
-                command.add_argument("data_dir", help="the folder that holds the input")
+            if parameter.name in _FOLDERS:
+                command.add_argument(parameter.name, help=_FOLDERS[parameter.name])
             elif parameter.name != "spark":
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, types[parameter.name]))
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, **_option(parameter, types[parameter.name]))
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         command.add_argument("--save", metavar="PATH", help="a new folder to write the whole result to, as Parquet")
     return parser

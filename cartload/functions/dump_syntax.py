@@ -23,7 +23,10 @@ _NAME = r"`([^`]++)`"
 _HEADER = rf"(?i)^\s*+insert\s++into\s*+{_NAME}\s*+\((\s*+{_NAME}(?:\s*+,\s*+{_NAME})*+)\s*+\)\s*+values\z"
 _DEFINITION = rf"^CREATE TABLE {_NAME} \(\z"
 _COLUMN = rf"^  {_NAME} ([^ ]++) (NOT|DEFAULT) NULL,?\z"
-_NEXT_LITERAL = r"(?s)\G[(,]('(?:[^'\\]++|\\.|'')*+'|-?[0-9]++(?:\.[0-9]++)?|NULL)"
+_BARE = r"-?[0-9]++(?:\.[0-9]++)?|NULL"
+_LITERAL = rf"'(?:[^'\\]++|\\.|'')*+'|{_BARE}"
+# Most tuples have only plain literals: no comma, quote or escape inside a string, and no string that spells NULL.
+_PLAIN_LITERAL = rf"'(?!NULL')[^',\\]*+'|{_BARE}"
 _STRING_PIECE = r"(?s)[^'\\]++|\\.|''"
 
 # Escapes that stand for another character. After any other backslash the next character stands for itself.
@@ -57,23 +60,45 @@ def defined_column(text: Column) -> Column:
     return F.when(text.rlike(_COLUMN), column)
 
 
-def literals(text: Column) -> Column:
-    """A tuple line's values as written, up to the first thing that is not a value."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_LITERAL), 1)
+def is_plain_tuple(text: Column) -> Column:
+    """Whether a line is a well-formed tuple that can simply be split at its commas, which is several times faster."""
+    return _is_tuple_of(_PLAIN_LITERAL, text)
 
 
-def is_well_formed(text: Column, found: Column) -> Column:
-    """Whether the literals `found` in a tuple line make up all of it."""
-    rebuilt = F.concat(F.lit("("), F.array_join(found, ","), F.lit(")"), F.right(text, F.lit(1)))
-    return (F.size(found) > 0) & (text.endswith(",") | text.endswith(";")) & (text == rebuilt)
+def count_values(text: Column, is_plain: Column) -> Column:
+    """The number of values in a tuple line; null if it is not well-formed."""
+    n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    n_plain = n_commas + text.endswith(";").cast("int")
+    return F.when(is_plain, n_plain).when(_is_tuple_of(_LITERAL, text), F.size(_literals(text)))
 
 
-def decode_literal(literal: Column) -> Column:
-    """The value of one literal: null for bare NULL, a number as written, or a string's content."""
+def decode_values(text: Column, is_plain: Column) -> Column:
+    """The values of a well-formed tuple line: null for bare NULL, a number as written, or a string's content."""
+    plain = F.split(F.replace(text.substr(F.lit(2), F.char_length(text) - 3), F.lit("'")), ",")
+    return (
+        F.when(~is_plain, F.transform(_literals(text), _decode_literal))
+        .when(text.contains("NULL"), F.transform(plain, _decode_bare))
+        .otherwise(plain)
+    )
+
+
+def _is_tuple_of(literal: str, text: Column) -> Column:
+    return text.rlike(rf"(?s)^\((?:{literal})(?:,(?:{literal}))*+\)[,;]\z")
+
+
+def _literals(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s){_LITERAL}"), 0)
+
+
+def _decode_bare(literal: Column) -> Column:
+    return F.when(literal != "NULL", literal)
+
+
+def _decode_literal(literal: Column) -> Column:
     content = literal.substr(F.lit(2), F.char_length(literal) - 2)
     pieces = F.transform(F.regexp_extract_all(content, F.lit(_STRING_PIECE), 0), _decode_piece)
     return (
-        F.when(~literal.startswith("'"), F.when(literal != "NULL", literal))
+        F.when(~literal.startswith("'"), _decode_bare(literal))
         .when(literal.contains("\\") | literal.contains("''"), F.array_join(pieces, ""))
         .otherwise(content)
     )

@@ -36,6 +36,8 @@ JOB_GROUPS: dict[str, list[Job]] = {
     ],
     "Databases": [
         databases.jdbc_load,
+        databases.dumps_to_database,
+        databases.validate_database,
         databases.extract_tables,
         databases.extract_new_orders,
         databases.extract_snapshot,
@@ -76,6 +78,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         storage.replace_tables,
         storage.lake_write,
         storage.lake_compaction,
+        storage.maintain_lake,
         order_changes.merge_order_changes,
         order_changes.order_status_history,
         order_changes.etl_incremental_refresh,

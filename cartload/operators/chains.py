@@ -49,7 +49,8 @@ def pass_down_levels(links: DataFrame) -> DataFrame:
     distance = 1
     while n_changed:
         level = F.least("level", F.col("ahead.level") + distance)
-        doubled = _double(state.withColumn("changed", F.lit(False)), level=level, changed=~level.eqNullSafe(F.col("level")))
+        changed = ~level.eqNullSafe(F.col("level"))
+        doubled = _double(state.withColumn("changed", F.lit(False)), level=level, changed=changed)
         state, n_changed = materialize_measured(doubled, F.count_if("changed"))
         distance *= 2
     return state.select("node", "level")

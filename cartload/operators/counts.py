@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartload.functions.money import MONEY
 from cartload.operators.frames import union_all
 from cartload.schema import ColumnSpec, TableSpec
+from cartload.session import concurrently
 
 # What a value adds to its column's control total, by the column's kind.
 _MAGNITUDES = {
@@ -80,11 +81,9 @@ def control_totals(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec])
 
 def require_same(stored: DataFrame, expected: DataFrame, what: str) -> None:
     """Raise unless two summaries, with a row for each table or column, are equal."""
-    sides = stored.withColumn("side", F.lit("stored")).unionByName(expected.withColumn("side", F.lit("read")))
-    unmatched = sides.groupBy(*stored.columns).agg(F.collect_list("side").alias("only")).where("size(only) = 1")
-    differences = unmatched.collect()
-    if differences:
-        raise ReconciliationError(f"{what}: {[row.asDict() for row in differences]}")
+    found, wanted = concurrently(stored.sparkSession, lambda summary: set(summary.collect()), [stored, expected])
+    if found != wanted:
+        raise ReconciliationError(f"{what}: found {found - wanted}, expected {wanted - found}")
 
 
 def _table_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -4,7 +4,7 @@ WITH tuples AS (
     SELECT source_id, dump_date, line_no,
            regexp_full_match(
                line,
-               $$(?s)\(((NULL|-?[0-9]+(\.[0-9]+)?|'([^'\\]|\\.|'')*'),)*(NULL|-?[0-9]+(\.[0-9]+)?|'([^'\\]|\\.|'')*')\)[,;]$$
+               replace('(?s)\(V(,V)*\)[,;]', 'V', $$(NULL|-?[0-9]+(\.[0-9]+)?|'([^'\\]|\\.|'')*')$$)
            ) AS well_formed,
            regexp_extract_all(line, $$(?s)NULL|-?[0-9]+(?:\.[0-9]+)?|'(?:[^'\\]|\\.|'')*'$$) AS literals
     FROM dump_statements

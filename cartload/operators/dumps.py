@@ -60,7 +60,7 @@ def parse_dumps(
     Values are counted before the shuffle and decoded after it, so a job that only counts moves no text.
     """
     text = dump_syntax.line_text("line_bytes")
-    is_tuple, found = F.col("is_tuple"), F.col("literals")
+    is_tuple, is_plain = F.col("is_tuple"), F.col("is_plain")
     marked = (
         lines.withColumn("is_tuple", F.col("line_bytes").cast("string").startswith("("))
         .withColumns(
@@ -72,21 +72,21 @@ def parse_dumps(
         )
         .where("is_tuple OR header IS NOT NULL OR defined_table IS NOT NULL")
         .withColumn("text", F.when(is_tuple, text))
-        .withColumn("literals", dump_syntax.literals(F.col("text")))
-        .withColumn("n_values", F.when(dump_syntax.is_well_formed(F.col("text"), found), F.size(found)))
+        .withColumn("is_plain", dump_syntax.is_plain_tuple(F.col("text")))
+        .withColumn("n_values", dump_syntax.count_values(F.col("text"), is_plain))
     )
     reason = (
         F.when(F.col("header").isNull(), "no_header")
         .when(F.col("n_values").isNull(), "malformed")
         .when(F.col("n_values") != F.size("header.column_names"), "wrong_count")
     )
-    raw_values = F.transform(dump_syntax.literals(text), dump_syntax.decode_literal)
     return (
         _FILE_ORDER.fill_forward(marked, "header")
         .select(
             *LINE,
             "line_bytes",
             "is_tuple",
+            "is_plain",
             "n_values",
             "header.column_names",
             F.coalesce("defined_table", "header.table_name").alias("table_name"),
@@ -95,10 +95,11 @@ def parse_dumps(
         .withColumns(
             {
                 "declared_table": declared_table(specs),
-                "raw_values": F.when(F.expr(IS_GOOD), raw_values),
+                "raw_values": F.when(F.expr(IS_GOOD), dump_syntax.decode_values(text, is_plain)),
                 "line_bytes": F.when(F.col("reason").isNotNull(), F.col("line_bytes")),
             }
         )
+        .drop("is_plain")
     )
 
 

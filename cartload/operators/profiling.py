@@ -21,7 +21,7 @@ from cartload.sources.tables import Tables
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 HLL_PRECISION = 14
-_MEDIAN_ACCURACY = 1_000
+_MEDIAN_ACCURACY = 2_000
 
 Columns = Sequence[tuple[TableSpec, ColumnSpec]]
 
@@ -51,6 +51,10 @@ def approximate_profile(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame
         value = column.identifier
         sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {HLL_PRECISION})"
         median = f"approx_percentile({value}, 0.5, {_MEDIAN_ACCURACY})" if column.is_number else "NULL"
+        if column.kind == "integer":
+            # That function goes through doubles, which cannot hold every bigint. This sketch keeps them as they are.
+            quantiles = f"kll_sketch_agg_bigint({value}, {_MEDIAN_ACCURACY})"
+            median = f"IF(count({value}) > 0, kll_sketch_get_quantile_bigint({quantiles}, 0.5), NULL)"
         return (
             f"struct({column.name!r} AS column_name, count(*) AS n_rows, count(*) - count({value}) AS n_null, "
             f"least(hll_sketch_estimate({sketch}), count({value})) AS approx_distinct, "

@@ -16,10 +16,8 @@ def with_session_number(events: DataFrame, owner: str, time: str, max_gap: timed
     Time is cut into slots as long as the gap, so no session can begin inside a slot. The window then sees one row
     per slot, which the calendar bounds, instead of all of an owner's events.
     """
-    epoch = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    slotted = events.withColumn("slot", F.timestamp_diff("MICROSECOND", epoch, F.col(time))).withColumn(
-        "slot", F.expr(f"slot DIV {max_gap // timedelta(microseconds=1)}")
-    )
+    since_epoch = F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    slotted = events.withColumn("slot", F.call_function("div", since_epoch, F.lit(max_gap)))
     in_time = Window.partitionBy(owner).orderBy("slot")
     continues = F.col("first_time") <= F.lag("last_time").over(in_time) + F.lit(max_gap)
     sessions = (

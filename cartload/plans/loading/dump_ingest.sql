@@ -12,6 +12,8 @@ SELECT source_id, dump_date, line_no, position::INT AS position, table_name, col
             ), ''), '') END AS raw_value
 FROM (
     SELECT source_id, dump_date, line_no, table_name,
-           generate_subscripts(literals, 1) AS position, unnest(column_names) AS column_name, unnest(literals) AS literal
+           generate_subscripts(literals, 1) AS position,
+           unnest(column_names) AS column_name,
+           unnest(literals) AS literal
     FROM dump_tuples WHERE reason IS NULL
 )

@@ -17,7 +17,9 @@ WITH steps AS (
     JOIN compared USING (source_id, table_name)
 )
 SELECT source_id, later AS dump_date, table_name, key_text,
-       CASE WHEN count(a.line_no) = 0 THEN 'insert' WHEN count(b.line_no) = 0 THEN 'delete' ELSE 'update' END AS change_kind,
+       CASE WHEN count(a.line_no) = 0 THEN 'insert'
+            WHEN count(b.line_no) = 0 THEN 'delete'
+            ELSE 'update' END AS change_kind,
        string_agg(a.column_name, ',' ORDER BY position) FILTER (b.line_no IS NOT NULL) AS changed_columns
 FROM (SELECT * FROM cells WHERE dump_date = earlier) a
 FULL JOIN (SELECT * FROM cells WHERE dump_date = later) b USING (source_id, later, table_name, key_text, position)

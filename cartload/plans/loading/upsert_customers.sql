@@ -6,7 +6,8 @@ WITH valid AS (
 ), winners AS (
     SELECT * FROM customers WHERE false
     UNION ALL
-    SELECT v[1]::BIGINT, v[2], v[3], v[4], v[5], v[6], v[7], v[8], v[9], v[10], v[11], v[12]::BIGINT, v[13]::DECIMAL(10,2)
+    SELECT v[1]::BIGINT, v[2], v[3], v[4], v[5], v[6], v[7], v[8], v[9], v[10], v[11],
+           v[12]::BIGINT, v[13]::DECIMAL(10,2)
     FROM valid QUALIFY row_id = max(row_id) OVER (PARTITION BY v[1])
 ), changed AS (
     SELECT * FROM winners EXCEPT SELECT * FROM customers

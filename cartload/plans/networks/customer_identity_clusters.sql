@@ -1,5 +1,6 @@
 WITH RECURSIVE traits AS (
-    SELECT customer_number, [regexp_replace(phone, '[^0-9]', '', 'g')] AS trait FROM customers WHERE length(trait[1]) >= 7
+    SELECT customer_number, [regexp_replace(phone, '[^0-9]', '', 'g')] AS trait
+    FROM customers WHERE length(trait[1]) >= 7
     UNION ALL
     SELECT customer_number, list_transform([country, city, address_line1], lambda part: lower(rtrim(part, ' ')))
     FROM customers WHERE rtrim(address_line1, ' ') <> ''

@@ -42,7 +42,8 @@ def referential_subset(
     """
     lake = Lake(spark, output_dir)
     subset = closed_subset(SourceTables(spark, data_dir), TABLES, "customers", F.col("customer_number") % one_in == 0)
-    return union_all(concurrently(spark, lambda spec: _identified(lake.write(spec.name, subset[spec.name]), spec), TABLES))
+    stored = concurrently(spark, lambda spec: lake.write(spec.name, subset[spec.name]), TABLES)
+    return union_all(map(_identified, stored, TABLES))
 
 
 def _identified(rows: DataFrame, spec: TableSpec, *more: str) -> DataFrame:

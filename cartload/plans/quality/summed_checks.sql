@@ -3,7 +3,8 @@ SELECT source_id, dump_date,
        count(*) FILTER (passed) AS n_passed,
        count(*) AS n_total,
        coalesce(string_agg(
-           table_name || ': ' || coalesce('got ' || actual, 'missing') || ', expected ' || expected, '; ' ORDER BY table_name
+           table_name || ': ' || coalesce('got ' || actual, 'missing') || ', expected ' || expected,
+           '; ' ORDER BY table_name
        ) FILTER (NOT passed), '') AS failures,
        bool_and(passed) AS passed
 FROM count_checks

@@ -11,5 +11,6 @@ WITH placed AS (
 SELECT g.cohort_month, months_since, cohort_size, count(DISTINCT customer_number) AS n_active,
        n_active / cohort_size AS retention
 FROM grid g
-LEFT JOIN placed p ON p.cohort_month = g.cohort_month AND date_diff('month', p.cohort_month, p.order_date) = months_since
+LEFT JOIN placed p
+    ON p.cohort_month = g.cohort_month AND date_diff('month', p.cohort_month, p.order_date) = months_since
 GROUP BY g.cohort_month, months_since, cohort_size

@@ -1,7 +1,9 @@
 -- uses: sold_lines, order_days
 WITH daily AS (
     SELECT g.country_key, g.calendar_date, coalesce(sum(s.revenue), 0) AS revenue
-    FROM (SELECT country_key, unnest((SELECT days FROM order_days)) AS calendar_date FROM sold_lines GROUP BY country_key) g
+    FROM (
+        SELECT country_key, unnest((SELECT days FROM order_days)) AS calendar_date FROM sold_lines GROUP BY country_key
+    ) g
     LEFT JOIN sold_lines s ON s.country_key IS NOT DISTINCT FROM g.country_key AND s.order_date = g.calendar_date
     GROUP BY ALL
 ), compared AS (

@@ -23,7 +23,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str, a_percent: int = 80,
     catalogue = model.products(tables).join(sold, "product_key", "left")
     best_first = Ordering([], ["negated_revenue", "product_code"])
     catalogue = best_first.sliced(
-        catalogue.select("product_code", money("revenue").alias("revenue"), (-money("revenue")).alias("negated_revenue"))
+        catalogue.withColumn("revenue", money("revenue")).selectExpr(
+            "product_code", "revenue", "-revenue AS negated_revenue"
+        )
     )
     total = overall(catalogue, F.sum("revenue"))
     percent_before = F.expr("100 * (cumulative_revenue - revenue)")

@@ -12,6 +12,7 @@ from cartload.functions.money import money, money_sum, ratio
 from cartload.operators import sales_model as model
 from cartload.operators.cleaning import key_labels
 from cartload.operators.series import date_span, fill_gaps
+from cartload.sources.scratch import materialize
 from cartload.sources.tables import SourceTables
 
 _BASELINE_WEEKS = 7
@@ -153,13 +154,22 @@ def approx_order_value_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of order value in each country. Each is a real order's value, off by 0.05% in rank."""
     tables = SourceTables(spark, data_dir)
-    values = F.approx_percentile("order_value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    orders = materialize(
+        model.with_country(model.valued_orders(tables).where("n_lines IS NOT NULL"), tables).select(
+            F.struct("country_key").alias("country"), "order_value", F.col("order_value").cast("double").alias("near")
+        )
+    )
+    estimates = F.approx_percentile("near", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = materialize(
+        orders.groupBy("country")
+        .agg(F.count("*").alias("n_orders"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("quantiles"))
+        .select("country", "n_orders", F.explode("quantiles").alias("percent", "near"))
+    )
+    # The sketch holds doubles, which lose the cents of a huge order, so the exact value is looked up again.
     return (
-        model.with_country(model.valued_orders(tables).where("n_lines IS NOT NULL"), tables)
-        .groupBy("country_key")
-        .agg(F.count("*").alias("n_orders"), F.map_from_arrays(F.lit(list(percents)), values).alias("quantiles"))
-        .select("country_key", "n_orders", F.explode("quantiles").alias("percent", "order_value"))
-        .select("country_key", "percent", "n_orders", "order_value")
+        orders.join(quantiles, ["country", "near"])
+        .groupBy("country.country_key", "percent", "n_orders")
+        .agg(F.min("order_value").alias("order_value"))
     )
 
 

@@ -11,7 +11,6 @@ from cartload.functions.text import fold
 from cartload.operators import sales_model as model
 from cartload.operators.changes import IS_LIVE, newer_changes, unversioned, validity_periods
 from cartload.retail import ORDER_HEADERS
-from cartload.sources.keyed import KeyedTable
 from cartload.sources.lake import Lake, clustered
 from cartload.sources.scratch import materialize
 from cartload.sources.tables import SourceTables, Tables, read_table
@@ -27,9 +26,9 @@ def merge_order_changes(
     The log goes in as `n_batches` stretches of receipt time, each visible only once it is complete. Batches may
     overlap, repeat and come in any order, also over several runs: `order_states` remembers deleted orders.
     """
-    states = KeyedTable(Lake(spark, output_dir).table("order_states"), _ORDER)
-    if not states.table.exists():
-        states.table.replace(unversioned(read_table(spark, data_dir, "order_headers")))
+    states = Lake(spark, output_dir).table("order_states", key=_ORDER)
+    if not states.exists():
+        states.replace(unversioned(read_table(spark, data_dir, "order_headers")))
     for batch in _by_receipt_time(read_table(spark, data_dir, "order_changes"), n_batches):
         states.upsert(newer_changes(states.read(), batch, _ORDER).drop("replaced"))
     return states.read().where(IS_LIVE).selectExpr(*ORDER_HEADERS.column_names, "change_id AS last_change_id")
@@ -51,9 +50,9 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
     changes = read_table(spark, data_dir, "order_changes").drop("received_at", "comments")
     fact = lake.table("fact_sales_by_month", ["order_month"])
-    applied = KeyedTable(lake.table("applied_changes"), _ORDER)
+    applied = lake.table("applied_changes", key=_ORDER)
     if not fact.exists():
-        applied.table.replace(changes.limit(0))
+        applied.replace(changes.limit(0))
         fact.replace(clustered(_monthly_fact(tables, tables["order_headers"]), fact.partition_by))
 
     pending = materialize(newer_changes(applied.read(), changes, _ORDER).drop("replaced"))

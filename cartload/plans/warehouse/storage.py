@@ -78,6 +78,19 @@ def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def maintain_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Compact the small files of every table in a lake, and list the folders that no table uses any more.
+
+    Run it while no other job writes to the lake. The folders listed are left for a retention rule to expire.
+    """
+    lake = Lake(spark, lake_dir)
+    unused = []
+    for name in lake.table_names():
+        compact(lake.table(name))
+        unused += [(name, folder) for folder in lake.table(name).unused_folders()]
+    return spark.createDataFrame(unused, "table_name string, unused_folder string")
+
+
 def land_by_day(changes: DataFrame, landed: LakeTable) -> None:
     """Store changes by `change_month`, with each day's receipts in files of their own; several on a busy day."""
     dated = changes.withColumns({"change_month": month_start("changed_at"), "day": F.to_date("received_at")})

@@ -1,4 +1,4 @@
-"""Control how many files a partitioned lake table has."""
+"""Control how many files a lake table has."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.frames import literal_rows
 from cartload.sources import files
-from cartload.sources.lake import LakeTable
+from cartload.sources.lake import NULL_PARTITION, LakeTable, partition_value
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -21,40 +21,48 @@ def one_task_per_file(rows: DataFrame, column: str, n_files: Mapping[str, int])
 
     Rows are dealt out in turn, so they must come straight from files, whose order a retried task repeats.
     """
-    starts = accumulate(n_files.values(), initial=0)
-    plan = literal_rows(
-        rows.sparkSession,
-        ({"planned": value, "first_task": start, "n_tasks": n} for (value, n), start in zip(n_files.items(), starts)),
-    )
+    starts = zip(n_files, accumulate(n_files.values(), initial=0))
+    tasks = ({"planned": value, "first_task": start, "n_tasks": n_files[value]} for value, start in starts)
+    plan = literal_rows(rows.sparkSession, tasks)
+    value_text = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
     task = F.col("first_task") + F.col("turn") % F.col("n_tasks")
     return (
-        rows.where(F.col(column).cast("string").isin(list(n_files)))
+        rows.where(value_text.isin(list(n_files)))
         .withColumn("turn", F.monotonically_increasing_id() + F.spark_partition_id())
-        .join(F.broadcast(plan), F.col(column).cast("string") == F.col("planned"))
+        .join(F.broadcast(plan), value_text == F.col("planned"))
         .repartitionById(sum(n_files.values()), task.cast("int"))
         .select(*rows.columns)
     )
 
 
 def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the partitions whose files average under a quarter of the target size. No row changes.
+    """Rewrite the partitions whose files average under a quarter of the target size. No row or mark changes.
 
-    Merged files compress better than their parts, so a partition may take a second pass.
+    Merged files compress better than their parts, so a partition may take a second pass. A table without partitions
+    counts as one.
     """
-    while True:
-        wanted = {
-            value: max(1, n_bytes // target_bytes)
-            for value, (n_files, n_bytes) in partition_usage(table).items()
-            if n_files > 1 + 4 * n_bytes / target_bytes
-        }
-        if not wanted:
-            return
-        table.replace_partitions(one_task_per_file(table.read(), table.partition_by[0], wanted), wanted)
+    manifest = table.manifest()
+    table = LakeTable(table.spark, table.path, manifest.partition_by, manifest.key)
+    last_plan = None
+    while (plan := _files_wanted(table, target_bytes)) and plan != last_plan:
+        if table.partition_by:
+            table.replace_partitions(one_task_per_file(table.read(), table.partition_by[0], plan), plan)
+        else:
+            table.replace(table.read().repartition(plan[""]), manifest.marks)
+        last_plan = plan
 
 
 def partition_usage(table: LakeTable) -> dict[str, tuple[int, int]]:
-    """The number of files and of bytes for each value of the table's first partition column."""
+    """The number of files and of bytes for each value of the table's first partition column, or under ''."""
     usage = defaultdict(list)
     for folder in table.manifest().folders:
-        usage[folder.rpartition("=")[2]].append(files.folder_usage(table.spark, f"{table.path}/{folder}"))
+        usage[partition_value(folder)].append(files.folder_usage(table.spark, f"{table.path}/{folder}"))
     return {value: tuple(map(sum, zip(*parts))) for value, parts in usage.items()}
+
+
+def _files_wanted(table: LakeTable, target_bytes: int) -> dict[str, int]:
+    return {
+        value: max(1, n_bytes // target_bytes)
+        for value, (n_files, n_bytes) in partition_usage(table).items()
+        if n_files > 1 + 4 * n_bytes / target_bytes
+    }

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartload.functions.dump_syntax import header_line, tuple_text
 from cartload.schema import TableSpec
 from cartload.sources import files
+from cartload.sources.scratch import materialize
 from cartload.sources.tables import read_table, stream_table
 
 # Only a line feed ends a line: a bare carriage return may be part of a value.
@@ -48,9 +49,11 @@ def as_dump_lines(scanned: DataFrame) -> DataFrame:
     """
     if "line_no" in scanned.columns:
         return scanned
-    lines = scanned.withColumn("scan_id", F.monotonically_increasing_id())
+    # Where splits begin depends on the size of the cluster, which can change, so the text is scanned only once.
+    lines = materialize(scanned.withColumn("scan_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("source_id", "dump_date").orderBy(*_SPLIT)
-    splits = (
+    # Stored, so that the planner knows its size and need not shuffle the lines to join it.
+    splits = materialize(
         lines.groupBy(*_SPLIT)
         .agg(F.count("*").alias("n_lines"), F.max("scan_id").alias("last_scan_id"))
         .withColumn("source_id", _folder_value("source_id", "0").cast("bigint"))

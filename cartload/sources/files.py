@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,16 +15,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path segment of everything that matches a glob pattern, in order."""
-    system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or []]
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern, in order; none if there is no such folder."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of `matching_names`, without fetching the others from the JVM."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
+    matches = _matches(spark, folder, pattern)
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
@@ -57,6 +56,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return system.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,14 +1,14 @@
 """Parquet tables that change all at once.
 
-Spark writes each change to a new folder. A small manifest, created last, lists the folders that make up the
-table from then on:
+Spark writes each change to a new folder. A small manifest, created last, lists the folders that make up the table
+from then on:
 
     fact_sales/write_id=00000002-5f1c09ab/order_year=2024/part-....parquet
     fact_sales/_manifests/00000002.json
 
-So a job that stops halfway leaves the last finished table readable, and a job may rewrite a table that it is
-reading. Nothing is deleted here; `LakeTable.unused_folders` lists what a retention rule may expire. Each table
-has one writer at a time.
+So a job that stops halfway leaves the last finished table readable, and a job may rewrite a table that it is reading.
+Nothing is deleted here; `LakeTable.unused_folders` lists what a retention rule may expire. Each table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -19,48 +19,60 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.sources import files
 from cartload.sources.scratch import scratch_path
 
-WRITE_ID = "write_id"
+# What Spark calls the folder of the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Manifest:
     """One version of a table. `marks` record progress, such as a batch number, together with the rows."""
 
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
+        """The table's Spark schema."""
         return StructType.fromJson(self.schema)
 
     @property
-    def write_ids(self) -> list[str]:
-        """The writes that contribute rows, oldest first."""
-        return sorted({folder.partition("/")[0].partition("=")[2] for folder in self.folders})
+    def writes(self) -> list[str]:
+        """The folders of the writes that contribute rows, oldest first."""
+        return sorted({folder.partition("/")[0] for folder in self.folders})
 
 
 class LakeTable:
-    """A table in the lake. `partition_by` applies to the writes made through this object."""
+    """A table in the lake. `partition_by` and `key` apply to writes; readers learn them from the manifest.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    In a table with a `key`, the rows last written for a key stand for that key. Keys are never null.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.key = list(key)
 
     def manifest(self) -> Manifest:
         """The current manifest; version 0 if the table was never written."""
-        name = files.last_matching_name(self.spark, f"{self.path}/_manifests/*.json")
+        name = files.last_matching_name(self.spark, f"{self.path}/_manifests", "*.json")
         if name is None:
             return Manifest()
         return Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{name}")))
@@ -69,22 +81,24 @@ class LakeTable:
         """Whether a write has ever finished."""
         return self.manifest().version > 0
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        """The value that the last finished write left under this name."""
-        return self.manifest().marks.get(name, default)
+    def mark(self, name: str) -> Any:
+        """The value that a finished write left under this name, or None."""
+        return self.manifest().marks.get(name)
 
-    def read(self, with_write_id: bool = False) -> DataFrame:
-        """The current rows, which later writes do not change. Write ids sort in the order of writing."""
+    def read(self) -> DataFrame:
+        """The current rows, which later writes do not change."""
         manifest = self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = manifest.struct.add(WRITE_ID, "string")
-        if manifest.folders:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders)).to(schema)
-        else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
-        return rows if with_write_id else rows.drop(WRITE_ID)
+        if not manifest.folders:
+            return self.spark.createDataFrame([], manifest.struct).limit(0)
+        reader = self.spark.read.schema(manifest.struct.add("write_id", "string")).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders))
+        if manifest.key and len(manifest.writes) > 1:
+            upserted = rows.where(F.col("write_id") > manifest.writes[0].removeprefix("write_id="))
+            newest = upserted.groupBy(*manifest.key).agg(F.max("write_id").alias("newest_write")).hint("rebalance")
+            rows = rows.join(newest, manifest.key, "left").where("(newest_write > write_id) IS NOT TRUE")
+        return rows.to(manifest.struct)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> LakeTable:
         """Make these rows, with their schema, the whole table. Earlier marks are forgotten."""
@@ -94,43 +108,54 @@ class LakeTable:
         """Add rows, leaving earlier files as they are."""
         return self._write(rows, self.manifest(), marks)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | str]) -> LakeTable:
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, max_writes: int = 16) -> LakeTable:
+        """Replace all stored rows of the keys in `rows`, at a cost that follows the change and not the table.
+
+        After `max_writes` the table is rewritten in one piece, which keeps reading cheap.
+        """
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to upsert by")
+        manifest = self.append(rows, marks).manifest()
+        return self.replace(self.read(), manifest.marks) if len(manifest.writes) > max_writes else self
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | str | None]) -> LakeTable:
         """Swap the partitions with these values of the first partition column for `rows`.
 
         A partition for which there are no rows ends up empty.
         """
-        current = self.manifest()
-        replaced = {f"{self.partition_by[0]}={value}" for value in values}
-        kept = [folder for folder in current.folders if folder.partition("/")[2] not in replaced]
-        return self._write(rows, Manifest(current.version, current.schema, kept, current.marks), None)
+        kept = self.manifest()
+        replaced = {NULL_PARTITION if value is None else str(value) for value in values}
+        kept.folders = [folder for folder in kept.folders if partition_value(folder) not in replaced]
+        return self._write(rows, kept, None)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes. They can go once no running job uses them."""
-        used = set(self.manifest().folders)
-        used_writes = {folder.partition("/")[0] for folder in used}
-        unused = []
-        for write in files.matching_names(self.spark, f"{self.path}/{WRITE_ID}=*"):
-            unused += self._partition_folders(write) if write in used_writes else [write]
-        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
+        manifest = self.manifest()
+        used_writes, folders = set(manifest.writes), set()
+        for write in files.matching_names(self.spark, self.path, "write_id=*"):
+            folders.update(self._partition_folders(write) if write in used_writes else [write])
+        return [f"{self.path}/{folder}" for folder in sorted(folders.difference(manifest.folders))]
 
     def publish(self, manifest: Manifest) -> None:
         """The single step that makes a write visible."""
         path = f"{self.path}/_manifests/{manifest.version:08d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))
 
-    def _write(self, rows: DataFrame, base: Manifest, marks: Marks | None) -> LakeTable:
+    def _write(self, rows: DataFrame, kept: Manifest, marks: Marks | None) -> LakeTable:
         schema = rows.schema.toNullable()
-        if base.schema and base.struct.simpleString() != schema.simpleString():
-            raise ValueError(f"the rows do not have the schema of {self.path}: {schema.simpleString()}")
-        version = base.version + 1
-        write = f"{WRITE_ID}={version:08d}-{uuid.uuid4().hex[:8]}"
+        layout = schema.simpleString(), self.partition_by, self.key
+        if kept.schema and layout != (kept.struct.simpleString(), kept.partition_by, kept.key):
+            raise ValueError(f"the schema, partitions or key {layout} differ from those of {self.path}")
+        version = kept.version + 1
+        write = f"write_id={version:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
-        folders = base.folders + (self._partition_folders(write) if self.partition_by else [write])
-        self.publish(Manifest(version, schema.jsonValue(), folders, {**base.marks, **(marks or {})}))
+        folders = kept.folders + (self._partition_folders(write) if self.partition_by else [write])
+        all_marks = {**kept.marks, **(marks or {})}
+        self.publish(Manifest(version, schema.jsonValue(), self.partition_by, self.key, folders, all_marks))
         return self
 
     def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in files.matching_names(self.spark, f"{self.path}/{write}/*=*")]
+        return [f"{write}/{name}" for name in files.matching_names(self.spark, f"{self.path}/{write}", "*=*")]
 
 
 class Lake:
@@ -140,13 +165,13 @@ class Lake:
         self.spark = spark
         self.root = (root or scratch_path(spark, "lake")).rstrip("/")
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> LakeTable:
+    def table(self, name: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()) -> LakeTable:
         """The table of that name, whether or not it exists yet."""
-        return LakeTable(self.spark, f"{self.root}/{name}", partition_by)
+        return LakeTable(self.spark, f"{self.root}/{name}", partition_by, key)
 
     def table_names(self) -> list[str]:
         """The finished tables."""
-        names = files.matching_names(self.spark, f"{self.root}/*")
+        names = files.matching_names(self.spark, self.root, "*")
         return [name for name in names if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
@@ -164,6 +189,15 @@ class Lake:
         return self.spark.sql(query, args=dict(parameters or {}))
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows for writing: few files for a small one, many tasks for a large one."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def partition_value(folder: str) -> str:
+    """The partition value of one of a manifest's folders, as text; '' in a table without partitions."""
+    return unquote(folder.partition("/")[2].partition("=")[2])
+
+
+def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
+    """Gather each partition's rows for writing: few files for a small one, many tasks for a large one.
+
+    Sorting inside the files lets readers skip by the `sort_by` columns, without a folder for each of their values.
+    """
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    return gathered.sortWithinPartitions(*partition_by, *sort_by) if sort_by else gathered

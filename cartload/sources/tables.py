@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from cartload.sources.lake import Lake
 
 Tables = Mapping[str, DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, or else the lake table `<data_dir>/<name>`.
@@ -43,18 +46,28 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 class SourceTables(Tables):
-    """The eight declared tables of a folder, by name. Only those that a job asks for need to exist."""
+    """The eight declared tables of a folder, by name.
+
+    Only those that a job asks for need to exist. Of these, the `optional` ones read as empty if they do not.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, optional: Collection[str] = ()) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._optional = optional
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise KeyError(name)
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self._data_dir, name)
+            try:
+                self._opened[name] = read_table(self._spark, self._data_dir, name)
+            except FileNotFoundError:
+                if name not in self._optional:
+                    raise
+                _log.warning("%s has no table %s; the columns taken from it will be null", self._data_dir, name)
+                self._opened[name] = self._spark.createDataFrame([], SCHEMAS[name]).limit(0)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

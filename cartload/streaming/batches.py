@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.sources.keyed import KeyedTable
 from cartload.sources.lake import Lake, LakeTable, clustered
 from cartload.sources.scratch import materialize
 
@@ -19,6 +20,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,24 +36,26 @@ class Batch:
     number: int
     rows: DataFrame
 
-    def append(self, table: LakeTable, rows: DataFrame) -> None:
+    def append(self, table: LakeTable, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Add rows to a table."""
         if self._is_new_to(table):
-            table.append(clustered(rows, table.partition_by), self._marks)
+            table.append(clustered(rows, table.partition_by, sort_by), self._marks)
 
-    def upsert(self, keyed: KeyedTable, rows: DataFrame) -> None:
+    def upsert(self, table: LakeTable, rows: DataFrame) -> None:
         """Replace the rows of some keys."""
-        if self._is_new_to(keyed.table):
-            keyed.upsert(rows, self._marks)
+        if self._is_new_to(table):
+            table.upsert(rows, self._marks)
+
+    def fold_in(self, table: LakeTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a small summary table by the summary of its own rows and the new ones."""
+        if self._is_new_to(table):
+            table.replace(summarize(rows.unionByName(table.read()) if table.exists() else rows), self._marks)
 
     def add_to_totals(self, table: LakeTable, amounts: DataFrame, group: Sequence[str]) -> None:
         """Add signed amounts to stored totals. A group whose totals all return to 0 loses its row."""
-        if not self._is_new_to(table):
-            return
         measures = [name for name in amounts.columns if name not in group]
-        entries = amounts.unionByName(table.read()) if table.exists() else amounts
-        totals = entries.groupBy(*group).agg(*(F.sum(name).alias(name) for name in measures))
-        table.replace(totals.where(" OR ".join(f"{name} != 0" for name in measures)), self._marks)
+        sums, any_left = [F.sum(name).alias(name) for name in measures], " OR ".join(f"{m} != 0" for m in measures)
+        self.fold_in(table, amounts, lambda entries: entries.groupBy(*group).agg(*sums).where(any_left))
 
     def _is_new_to(self, table: LakeTable) -> bool:
         last = table.mark(self.stream)
@@ -62,6 +66,20 @@ class Batch:
         return {self.stream: self.number}
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, however often and however late it is delivered again.
+
+    A stream's `dropDuplicates` shuffles every copy to the key's task. Copies that a task reads together are thinned
+    out first, so a sender stuck on one message cannot flood that task.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(pc.index_in(pc.unique(chunk[key]), chunk[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def drain(
     stream: DataFrame,
     lake: Lake,

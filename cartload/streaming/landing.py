@@ -16,7 +16,7 @@ from cartload.sources.dump_files import as_dump_lines, stream_dumps
 from cartload.sources.lake import Lake
 from cartload.sources.scratch import materialize
 from cartload.sources.tables import stream_table
-from cartload.streaming.batches import Batch, drain
+from cartload.streaming.batches import Batch, drain, first_deliveries
 
 
 def stream_dump_loads(
@@ -36,7 +36,7 @@ def stream_dump_loads(
         arrived = holdings(parsed)
         known = arrived.unionByName(held.read()) if held.exists() else arrived
         winning = _in_current_files(parsed.where(IS_GOOD), known)
-        batch.append(rows, winning.select(*LINE, "table_name", "column_names", "raw_values"))
+        batch.append(rows, winning.select(*LINE, "table_name", "column_names", "raw_values"), sort_by=LINE)
         # Written last, because this is what switches readers over to the new rows.
         batch.append(held, arrived)
 
@@ -93,8 +93,7 @@ def stream_change_landing(
     lake = Lake(spark, output_dir)
     landed = lake.table("landed_changes", ["change_date"])
     changes = (
-        stream_table(spark, data_dir, "order_changes", files_per_batch)
-        .dropDuplicates(["change_id"])
+        first_deliveries(stream_table(spark, data_dir, "order_changes", files_per_batch), "change_id")
         .withColumn("change_date", F.to_date("changed_at"))
         .withColumn("is_late", F.expr("received_at > changed_at + INTERVAL 24 HOURS"))
     )

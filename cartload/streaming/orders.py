@@ -12,11 +12,10 @@ from cartload.operators.changes import IS_LIVE, VERSION, newer_changes, unversio
 from cartload.operators.frames import join_summary, overall
 from cartload.operators.sales_model import with_country
 from cartload.operators.sessions import with_session_number
-from cartload.sources.keyed import KeyedTable
 from cartload.sources.lake import Lake
 from cartload.sources.scratch import materialize
 from cartload.sources.tables import SourceTables, Tables, stream_table
-from cartload.streaming.batches import Batch, drain
+from cartload.streaming.batches import Batch, drain, first_deliveries
 
 _ORDER = ["order_number"]
 _BOARD_GROUP = ["status_key", "country_key"]
@@ -27,7 +26,7 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Keep each changed order's latest state. A deleted order keeps its row, so that no older change revives it."""
     lake = Lake(spark, output_dir)
-    current = KeyedTable(lake.table("changed_orders"), _ORDER)
+    current = lake.table("changed_orders", key=_ORDER)
     state = F.struct(
         F.col("change_id").alias("last_change_id"),
         "changed_at",
@@ -36,9 +35,9 @@ def stream_order_upsert(
         "shipped_date",
         "customer_number",
     )
+    changes = stream_table(spark, data_dir, "order_changes", files_per_batch).drop("comments")
     updates = (
-        stream_table(spark, data_dir, "order_changes", files_per_batch)
-        .dropDuplicates(["change_id"])
+        first_deliveries(changes, "change_id")
         .groupBy(*_ORDER)
         .agg(F.max_by(state, F.struct(*VERSION)).alias("latest"), F.count("*").alias("n_changes"))
         .select(*_ORDER, "latest.*", "n_changes")
@@ -57,8 +56,9 @@ def stream_daily_order_intake(
     """Count new orders by day and country, apart for those received after the day closed, 24 hours past its end."""
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
     intake, group = lake.table("daily_order_intake"), ["change_date", "country_key"]
+    changes = stream_table(spark, data_dir, "order_changes", files_per_batch)
     inserts = (
-        _distinct_inserts(stream_table(spark, data_dir, "order_changes", files_per_batch))
+        first_deliveries(changes.where("op = 'I'").select(*VERSION, "received_at", "customer_number"), "change_id")
         .withColumn("n_late", F.expr("bigint(datediff(received_at, changed_at) > 1)"))
         .selectExpr("to_date(changed_at) AS change_date", "customer_number", "1 - n_late AS n_on_time", "n_late")
     )
@@ -78,10 +78,10 @@ def stream_status_board(
     When an order changes, its old row is taken off the board and its new one put on; nothing is counted again.
     """
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
-    board, states = lake.table("status_board"), KeyedTable(lake.table("status_board_orders"), _ORDER)
+    board, states = lake.table("status_board"), lake.table("status_board_orders", key=_ORDER)
     if not board.exists():
         orders = tables["order_headers"].select(*_ORDER, "status", "shipped_date", "customer_number")
-        states.table.replace(unversioned(orders))
+        states.replace(unversioned(orders))
         board.replace(_board_counts(states.read().withColumn("sign", F.lit(1)), tables))
 
     def write(batch: Batch) -> None:
@@ -110,24 +110,27 @@ def stream_shipment_watch(
     """
     lake = Lake(spark, output_dir)
     events, clock = lake.table("shipment_events"), lake.table("shipment_clock")
-    watch = KeyedTable(lake.table("shipment_watch"), _ORDER)
+    watch = lake.table("shipment_watch", key=_ORDER)
     deadline = F.col("placed_at") + F.lit(timedelta(hours=deadline_hours))
 
     def write(batch: Batch) -> None:
         is_shipment = (F.col("op") == "U") & (fold("status") == "shipped")
         arrived = batch.rows.where((F.col("op") == "I") | is_shipment).select(*_ORDER, "op", "changed_at")
         batch.append(events, arrived.distinct())
-        history = join_summary(events.read(), arrived.select(*_ORDER).distinct(), _ORDER, "left_semi")
+        history = _rows_of_keys(events.read(), arrived, _ORDER)
         placed = history.where("op = 'I'").groupBy(*_ORDER).agg(F.min("changed_at").alias("placed_at"))
         in_time = (F.col("op") == "U") & F.col("changed_at").between(F.col("placed_at"), deadline)
         shipped_at = F.min(F.when(in_time, F.col("changed_at"))).alias("shipped_at")
-        batch.upsert(watch, join_summary(history, placed, _ORDER, "inner").groupBy(*_ORDER, "placed_at").agg(shipped_at))
-        batch.append(clock, batch.rows.agg(F.max("changed_at").alias("changed_at")))
+        # Stored between the two steps: a join that an aggregate on its own key follows is not split for a hot key.
+        paired = materialize(join_summary(history, placed, _ORDER, "inner"))
+        batch.upsert(watch, paired.groupBy(*_ORDER, "placed_at").agg(shipped_at))
+        times = batch.rows.selectExpr("changed_at AS now")
+        batch.fold_in(clock, times, lambda seen: seen.agg(F.max("now").alias("now")))
 
     drain(stream_table(spark, data_dir, "order_changes", files_per_batch), lake, "shipment_watch", write)
     outcome = (
         F.when(F.col("shipped_at").isNotNull(), "shipped")
-        .when(overall(clock.read(), F.max("changed_at")) > deadline, "overdue")
+        .when(overall(clock.read(), F.max("now")) > deadline, "overdue")
         .otherwise("waiting")
     )
     return watch.read().withColumn("outcome", outcome)
@@ -145,11 +148,11 @@ def stream_order_sessions(
     A late order can extend a session or unite two, so the sessions of the customers in a batch are built again.
     """
     lake, customer = Lake(spark, output_dir), ["customer_number"]
-    placements, sessions = lake.table("order_placements"), KeyedTable(lake.table("order_sessions"), customer)
+    placements, sessions = lake.table("order_placements"), lake.table("order_sessions", key=customer)
 
     def write(batch: Batch) -> None:
-        batch.append(placements, batch.rows)
-        history = join_summary(placements.read(), batch.rows.select(*customer).distinct(), customer, "left_semi")
+        batch.append(placements, batch.rows.distinct())
+        history = _rows_of_keys(placements.read(), batch.rows, customer)
         numbered = with_session_number(history, "customer_number", "changed_at", timedelta(minutes=gap_minutes))
         rebuilt = numbered.groupBy(*customer, "session_no").agg(
             F.min("changed_at").alias("session_start"),
@@ -158,14 +161,13 @@ def stream_order_sessions(
         )
         batch.upsert(sessions, rebuilt.drop("session_no"))
 
-    inserts = _distinct_inserts(stream_table(spark, data_dir, "order_changes", files_per_batch))
-    drain(inserts.select(*customer, *_ORDER, "changed_at"), lake, "order_sessions", write, stateful=True)
+    inserts = stream_table(spark, data_dir, "order_changes", files_per_batch).where("op = 'I'")
+    drain(inserts.select(*customer, *_ORDER, "changed_at"), lake, "order_sessions", write)
     return sessions.read()
 
 
-def _distinct_inserts(changes: DataFrame) -> DataFrame:
-    inserts = changes.where("op = 'I'").select(*VERSION, "received_at", *_ORDER, "customer_number")
-    return inserts.dropDuplicates(["change_id"])
+def _rows_of_keys(stored: DataFrame, arrived: DataFrame, key: list[str]) -> DataFrame:
+    return materialize(join_summary(stored, arrived.select(*key).distinct(), key, "left_semi"))
 
 
 def _board_counts(signed_orders: DataFrame, tables: Tables) -> DataFrame:

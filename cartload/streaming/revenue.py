@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.dates import month_start
@@ -48,21 +48,24 @@ def stream_double_payments(
 ) -> DataFrame:
     """Flag pairs of payments that look booked twice: same customer, same positive amount, a few days apart.
 
-    Each payment waits in the join's state under the days on which its twin could be dated. With the day in the
-    join key, a customer who pays the same amount every week is never compared with their whole history.
+    Time is cut into periods of a few days, and each payment waits in the join's state under the one or two periods in
+    which a later twin could fall. So a customer who pays the same amount every week is never compared with their
+    whole history.
     """
     lake = Lake(spark, output_dir)
-    suspects = lake.table("double_payments")
+    suspects, same = lake.table("double_payments"), ["customer_number", "amount"]
     payments = stream_table(spark, data_dir, "payments", files_per_batch).where("amount > 0")
-    earlier = (
-        payments.withColumnRenamed("check_number", "first_check")
-        .withColumn("days_apart", F.explode(F.sequence(F.lit(0), F.lit(max_days_apart))))
-        .withColumn("payment_date", F.date_add("payment_date", "days_apart"))
-    )
-    later = payments.withColumnRenamed("check_number", "second_check")
+
+    def period(days_later: int) -> Column:
+        return F.floor((F.unix_date("payment_date") + days_later) / (max_days_apart + 1))
+
+    earlier = payments.withColumn("period", F.explode(F.sequence(period(0), period(max_days_apart))))
+    later = payments.withColumn("period", period(0))
     pairs = (
-        earlier.join(later, ["customer_number", "amount", "payment_date"])
-        .where("days_apart > 0 OR first_check < second_check")
+        earlier.withColumnsRenamed({"check_number": "first_check", "payment_date": "first_date"})
+        .join(later.withColumnRenamed("check_number", "second_check"), [*same, "period"])
+        .withColumn("days_apart", F.datediff("payment_date", "first_date"))
+        .where(F.col("days_apart").between(1, max_days_apart) | F.expr("days_apart = 0 AND first_check < second_check"))
         .select("customer_number", "first_check", "second_check", "amount", "days_apart")
     )
     drain(pairs, lake, "double_payments", lambda batch: batch.append(suspects, batch.rows), stateful=True)

@@ -21,8 +21,8 @@ TEXTS = [
     "''",
     "two\r\nlines\tand tab",
     "Zoë’s €5 ",
-    "🚂 模型 é",
-    "line break\x85",
+    "🚂 模型 e\u0301",
+    "line\u2028break\x85",
     "insert into `payments`(`amount`) values",
 ]
 RAW_VALUES = {
@@ -62,6 +62,8 @@ def awkward_tables(seed=7):
 
 _SPECS = {spec.name: spec for spec in TABLES}
 _OFFICES = [("01", "NA"), ("1", "na "), ("B2 ", "Coast"), ("", "")]
+_PHONES = ["n/a", "555.0999", "5550999", "12345６7"]
+_STREETS = ["", " ", "9 Row", "9 ROW "]
 _CUSTOMER_NUMBERS = [-40, 0, *range(5, 300, 5), 2**63 - 1]
 
 
@@ -105,8 +107,8 @@ def _customers(draw):
             customer_number=number,
             customer_name=draw.choice(names),
             # Neighbours share a phone and a street in turn, which links the first twenty in one chain.
-            phone=f"(555) 01-{place // 2:02d}" if place < 20 else draw.choice(["n/a", "555.0999", "5550999", "12345６7"]),
-            address_line1=f"{(place + 1) // 2} Quay" if place < 20 else draw.choice(["", " ", "9 Row", "9 ROW ", f"{place}"]),
+            phone=f"(555) 01-{place // 2:02d}" if place < 20 else draw.choice(_PHONES),
+            address_line1=f"{(place + 1) // 2} Quay" if place < 20 else draw.choice([*_STREETS, f"{place}"]),
             city="Oslo" if place < 20 else draw.choice(["Oslo", "OSLO ", ""]),
             country="Norvia" if place < 20 else draw.choice(COUNTRIES),
             sales_rep_employee_number=draw.choice([None, 999, *range(1, 80, 4)]),
@@ -232,7 +234,7 @@ def _literal(draw, value):
     if value.isascii() and value.isdigit() and draw.random() < 0.7:
         return value
     escapes = {"\\": "\\\\", "'": draw.choice(["''", "\\'"]), "\n": "\\n", "\r": draw.choice(["\r", "\\r"])}
-    escapes |= draw.choice([{}, {"\t": "\\t", '"': '\\"', "🚂": "\\🚂", "Q": "\\Q", " ": "\\ "}])
+    escapes |= draw.choice([{}, {"\t": "\\t", '"': '\\"', "🚂": "\\🚂", "Q": "\\Q", "\u2028": "\\\u2028"}])
     return "'" + "".join(escapes.get(character, character) for character in value) + "'"
 
 
@@ -252,11 +254,15 @@ def _table_section(draw, spec):
         columns = draw.sample(spec.columns, len(spec.columns) - draw.choice([0] * 7 + [1]))
         columns += draw.sample(spec.columns, draw.choice([0, 0, 1]))
         names = [f"`{column.name}`" for column in columns]
-        styles = f"insert  into `{name}`({','.join(names)}) values ", f"INSERT INTO `{name}` ({', '.join(names)}) VALUES"
+        styles = [
+            f"insert  into `{name}`({','.join(names)}) values ",
+            f"INSERT INTO `{name}` ({', '.join(names)}) VALUES",
+        ]
         lines.append(draw.choice(styles))
         for _ in range(draw.choice([0, 6, 12, 12])):
             values = ",".join(_literal(draw, _raw_value(draw, column, 0.06)) for column in columns)
-            broken = ["(),", "(", f"({values})", f"({values},),", f"({values},1);", f"({values}, 1),", f"({values},'x),"]
+            broken = ["(),", "(", f"({values})", f"({values},),", f"({values},1);"]
+            broken += [f"({values}, 1),", f"({values},'x),"]
             broken += [f" ({values}),", f"({values}),({values});", "(null),", "(+1),", "(1.),", f"({values}),\t"]
             lines.append(draw.choice([f"({values}),"] * 5 + [f"({values});", draw.choice(broken)]))
     return lines

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -63,11 +64,21 @@ def test_order_value_quantiles(spark, any_dir):
         assert 100 * below <= (percent + 0.5) * n_orders and 100 * through >= (percent - 0.5) * n_orders
 
 
+def test_estimates_are_real_values_even_beyond_the_precision_of_doubles(spark, tmp_path):
+    number, quantity, price = 2**62 + 1, 2**31 - 1, Decimal("99999999.99")
+    line = {"order_number": number, "quantity_ordered": quantity, "price_each": price}
+    data_dir = write_tables(tmp_path, {"orderdetails": [line], "order_headers": [{"order_number": number}]})
+    assert {row.order_value for row in approx_order_value_quantiles(spark, data_dir).collect()} == {quantity * price}
+    medians = {row.approx_median for row in profile_tables_approx(spark, data_dir).collect()}
+    assert medians == {None, number, quantity, price}
+
+
 def test_heavy_keys(spark, any_dir):
     rows = approx_heavy_keys(spark, any_dir).collect()
     keys = {"orderdetails": "product_code", "order_headers": "customer_number", "payments": "customer_number"}
     for table, column in keys.items():
-        exact = dict(rows_of(duck(any_dir, f"SELECT lower(rtrim({column}::TEXT, ' ')), count(*) FROM {table} GROUP BY 1")))
+        counts = f"SELECT lower(rtrim({column}::TEXT, ' ')), count(*) FROM {table} GROUP BY 1"
+        exact = dict(rows_of(duck(any_dir, counts)))
         n_rows, found = sum(exact.values()), {row.key_text: row for row in rows if row[:2] == (table, column)}
         assert {key for key, n in exact.items() if n >= 0.002 * n_rows} <= found.keys()
         for key, row in found.items():
@@ -76,7 +87,8 @@ def test_heavy_keys(spark, any_dir):
 
 def test_stratified_sample_has_its_quotas_and_is_spread_over_time(spark, any_dir):
     orders, drawn = defaultdict(dict), defaultdict(list)
-    for country, number, day in rows_of(duck(any_dir, "SELECT country_key, order_number, order_date FROM {valued_orders}")):
+    all_orders = duck(any_dir, "SELECT country_key, order_number, order_date FROM {valued_orders}")
+    for country, number, day in rows_of(all_orders):
         orders[country][number] = day
     for row in stratified_order_sample(spark, any_dir).collect():
         drawn[row.country_key].append(row)

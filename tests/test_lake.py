@@ -1,4 +1,4 @@
-"""Lake tables, keyed tables, compaction, the catalog and the shared scratch folder."""
+"""Lake tables, upserts, compaction, the catalog and the shared scratch folder."""
 
 from pathlib import Path
 from unittest import mock
@@ -6,9 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from cartload.plans.warehouse.storage import maintain_lake
 from cartload.sources.catalog import Namespace
 from cartload.sources.compaction import compact, partition_usage
-from cartload.sources.keyed import KeyedTable
 from cartload.sources.lake import Lake
 from cartload.sources.scratch import materialize, scratch_path
 from tests.support import crash_before_publishing, rows_of
@@ -55,13 +55,13 @@ def test_misuse_is_refused(spark, lake):
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_from_time_to_time(spark, lake):
-    keyed = KeyedTable(lake.table("t"), ["part"], max_writes=3)
+    keyed = lake.table("t", key=["part"])
     expected = []
     for step, pairs in enumerate([[(1, 1), (1, 2), (2, 3)], [(1, 4)], [(3, 5), (1, 6), (1, 7)], [(2, 8)], [(1, 9)]]):
-        keyed.upsert(numbers(spark, *pairs), {"step": step})
+        keyed.upsert(numbers(spark, *pairs), {"step": step}, max_writes=3)
         expected = sorted([pair for pair in expected if pair[0] not in dict(pairs)] + pairs)
-        assert (rows_of(keyed.read()), keyed.table.mark("step")) == (expected, step)
-    assert len(keyed.table.manifest().write_ids) == 2
+        assert (rows_of(lake.read("t")), keyed.mark("step")) == (expected, step)
+    assert len(keyed.manifest().writes) == 2
 
 
 def test_compaction_sizes_files_by_partition_and_survives_a_crash(spark, lake):
@@ -80,6 +80,22 @@ def test_compaction_sizes_files_by_partition_and_survives_a_crash(spark, lake):
     assert table.manifest() == manifest
 
 
+def test_maintenance_keeps_rows_and_marks_of_every_kind_of_table(spark, lake):
+    tables = [lake.table("plain"), lake.table("keyed", key=["id"]), lake.table("parted", ["name"])]
+    tables.append(lake.table("nested", ["name", "id"]))
+    rows = spark.createDataFrame([(1, "a/b=c %"), (2, None), (3, "é"), (4, "é")], "id int, name string")
+    rows = rows.withColumn("value", F.col("id") * 2)
+    for table in tables:
+        table.append(rows).append(rows, {"batch": 2})
+    before = [rows_of(table.read()) for table in tables]
+
+    unused = [row.unused_folder for row in maintain_lake(spark, lake.root).collect()]
+    assert [rows_of(table.read()) for table in tables] == before
+    assert [len(table.read().inputFiles()) for table in tables] == [1, 1, 3, 4]
+    assert all(table.mark("batch") == 2 for table in tables)
+    assert unused and not any(f"{table.path}/{used}" in unused for table in tables for used in table.manifest().folders)
+
+
 def test_sql_sees_every_finished_table_and_takes_parameters_as_values(spark, lake):
     lake.write("names", spark.createDataFrame([("a",), ("x' OR '1'='1",)], "name string"))
     with crash_before_publishing("unfinished"):

@@ -31,7 +31,8 @@ def area_under_curve(scores, outcomes):
 
 def altered(data_dir, folder, **queries):
     """A copy of the eight tables in which some are replaced by a query's result."""
-    return write_tables(folder, {name: duck(data_dir, queries.get(name, f"FROM {name}")).to_pylist() for name in TABLE_NAMES})
+    tables = {name: duck(data_dir, queries.get(name, f"FROM {name}")).to_pylist() for name in TABLE_NAMES}
+    return write_tables(folder, tables)
 
 
 def purchases(data_dir, when):
@@ -57,7 +58,9 @@ def checked_offers(spark, data_dir):
 
 def test_segments_are_tight_and_settled(spark, shop_dir):
     result = customer_segments(spark, shop_dir)
-    measured = "SELECT customer_number, DATE '2025-01-01' - last_order_date, n_orders, revenue FROM {customer_rfm_scores}"
+    measured = """
+        SELECT customer_number, DATE '2025-01-01' - last_order_date, n_orders, revenue FROM {customer_rfm_scores}
+    """
     assert rows_of(result.drop("segment")) == rows_of(duck(shop_dir, measured))
     frame = result.toPandas()
     points = np.log1p(frame[["recency_days", "n_orders", "revenue"]].astype(float).clip(lower=0).to_numpy())
@@ -78,7 +81,8 @@ def test_segments_of_fewer_customers_than_segments(spark, awkward_dir, tmp_path,
 def test_repurchase_is_ranked_and_calibrated(spark, shop_dir):
     result = repurchase_prediction(spark, shop_dir)
     facts = f"""
-        SELECT customer_number, count(*) FILTER ({BEFORE}) AS n, bool_or(order_date BETWEEN '2024-07-01' AND '2024-12-31')
+        SELECT customer_number, count(*) FILTER ({BEFORE}) AS n,
+               bool_or(order_date BETWEEN '2024-07-01' AND '2024-12-31')
         FROM order_headers SEMI JOIN customers USING (customer_number) GROUP BY 1 HAVING n > 0
     """
     assert rows_of(result.drop("probability")) == rows_of(duck(shop_dir, facts))
@@ -99,7 +103,10 @@ def test_recommendations_beat_the_bestsellers(spark, shop_dir):
     owned, later = purchases(shop_dir, BEFORE), purchases(shop_dir, f"NOT {BEFORE}")
     buyers = Counter(code for codes in owned.values() for code in codes)
     ranking = sorted(buyers, key=lambda code: (-buyers[code], code))
-    bestsellers = {c: [code for code in ranking[: len(codes) + 10] if code not in codes][:10] for c, codes in owned.items()}
+    bestsellers = {
+        customer: [code for code in ranking[: len(codes) + 10] if code not in codes][:10]
+        for customer, codes in owned.items()
+    }
 
     def hits(offers):
         return sum(len(later.get(customer, set()).intersection(codes)) for customer, codes in offers.items())
@@ -133,7 +140,8 @@ def test_a_products_own_label_does_not_reach_its_prediction(spark, tmp_path):
     def product(code, line, text):
         return {"product_code": code, "product_line": line, "product_name": "", "product_description": text}
 
-    others = [product(f"T{n}", "Trams", "rail") for n in range(20)] + [product(f"B{n}", "Boats", "sail") for n in range(20)]
+    others = [product(f"T{n}", "Trams", "rail") for n in range(20)]
+    others += [product(f"B{n}", "Boats", "sail") for n in range(20)]
     telling = "rail " + " ".join(f"only{letter}" for letter in "abcdefgh")
     lines = [{"product_line": "Trams"}, {"product_line": "Boats"}]
     data_dir = write_tables(tmp_path, {"products": [*others, product("X", "Boats", telling)], "productlines": lines})
@@ -141,7 +149,8 @@ def test_a_products_own_label_does_not_reach_its_prediction(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "outcome"), [(repurchase_prediction, "reordered"), (product_line_forecast, "actual"), (product_recommendations, "")]
+    ("job", "outcome"),
+    [(repurchase_prediction, "reordered"), (product_line_forecast, "actual"), (product_recommendations, "")],
 )
 def test_later_orders_have_no_effect(spark, sample_dir, tmp_path, job, outcome):
     past_only = altered(sample_dir, tmp_path, order_headers=f"FROM order_headers WHERE {BEFORE}")

@@ -68,7 +68,8 @@ def test_chain_walks_on_deep_broken_and_looping_chains(spark, draw):
         return node, status, path[-1], len(path) - 1, "/".join(map(str, reversed(path)))
 
     levels = {node: draw.choice([1, 1, 90]) for node in draw.sample(list(parents), 9)}
-    links = spark.createDataFrame([(n, p, levels.get(n)) for n, p in parents.items()], "node long, parent long, level int")
+    rows = [(node, parent, levels.get(node)) for node, parent in parents.items()]
+    links = spark.createDataFrame(rows, "node long, parent long, level int")
     lowest = {n: min((levels[a] + d for d, a in enumerate(walk(n)) if a in levels), default=None) for n in parents}
     assert rows_of(resolve_chains(links)) == in_order(map(resolved, parents))
     assert rows_of(pass_down_levels(links)) == in_order(lowest.items())
@@ -95,7 +96,8 @@ def test_frequent_pairs_and_sets_count_the_widest_baskets_too(spark, draw):
     baskets = [set(draw.sample(names, draw.randint(1, 4))) | {"i0"} for _ in range(50)]
     baskets += [set(names), set(names[1:]), *[set(names[3:8])] * 3]
     counts = Counter(part for basket in baskets for n in range(1, 12) for part in combinations(sorted(basket), n))
-    entries = spark.createDataFrame([(n, name) for n, b in enumerate(baskets) for name in b], "basket long, name string")
+    rows = [(number, name) for number, basket in enumerate(baskets) for name in basket]
+    entries = spark.createDataFrame(rows, "basket long, name string")
 
     pairs = [(*part, n, counts[part[:1]], counts[part[1:]]) for part, n in counts.items() if len(part) == 2 and n >= 4]
     assert rows_of(frequent_pairs(entries, 4)) == in_order(pairs)
@@ -130,7 +132,9 @@ def test_close_texts(spark, draw, max_distance):
 @pytest.mark.parametrize(("min_similarity", "min_size"), [(0.2, 5), (0.5, 1)])
 def test_similar_sets(spark, draw, min_similarity, min_size):
     sets = [{0, *draw.sample(range(70), draw.choice([0, 2, 4, 5, 6, 12, 25, 60]))} for _ in range(120)]
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items], "owner long, item int")
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    members = spark.createDataFrame(rows, "owner long, item int")
     large_enough = [(n, items) for n, items in enumerate(sets) if len(items) >= min_size]
     pairs = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large_enough, 2)]
-    assert rows_of(similar_sets(members, min_similarity, min_size)) == in_order(p for p in pairs if p[3] >= min_similarity)
+    expected = in_order(pair for pair in pairs if pair[3] >= min_similarity)
+    assert rows_of(similar_sets(members, min_similarity, min_size)) == expected

@@ -38,7 +38,8 @@ def test_a_strict_load_keeps_old_rows_and_quarantines_raw_cells(spark, awkward_d
         keys = [tuple(str(part).rstrip(" ").lower() for part in key) for key in rows_of(stored.select(*spec.key))]
         assert len(keys) == len(set(keys))
     refused = "FROM staged_rows SEMI JOIN (FROM {strict_load_quarantine} WHERE verdict <> 'accepted') USING (row_id)"
-    assert rows_of(lake.read("quarantine").select("row_id", "table_name", "cells")) == rows_of(duck(awkward_dir, refused))
+    quarantined = lake.read("quarantine").select("row_id", "table_name", "cells")
+    assert rows_of(quarantined) == rows_of(duck(awkward_dir, refused))
 
 
 def test_upserting_the_same_rows_again_changes_nothing(spark, awkward_dir, output_dir):
@@ -112,7 +113,8 @@ def test_a_refresh_rewrites_only_the_months_that_an_order_leaves_or_enters(spark
     january, _ = fact.manifest().folders
 
     moment = datetime(2025, 1, 1)
-    land(data_dir, "order_changes", [{"change_id": 1, "op": "U", "changed_at": moment, "received_at": moment} | order(2, 3)])
+    move_to_march = {"change_id": 1, "op": "U", "changed_at": moment, "received_at": moment} | order(2, 3)
+    land(data_dir, "order_changes", [move_to_march])
     totals = etl_incremental_refresh(spark, data_dir, output_dir)
     assert sorted(row.order_month.month for row in totals.collect()) == [1, 3]
     refreshed = fact.manifest()
@@ -140,11 +142,13 @@ def test_compaction_leaves_one_file_per_small_month_and_every_row(spark, any_dir
 def test_the_cascade_leaves_no_orphan_and_loses_no_row(spark, awkward_dir, output_dir):
     n_removed = orphan_cascade(spark, awkward_dir, output_dir).count()
     assert check_foreign_keys(spark, output_dir).where("n_orphans > 0").isEmpty()
-    n_before, n_after = (sum(read_table(spark, d, name).count() for name in TABLE_NAMES) for d in (awkward_dir, output_dir))
+    n_before = sum(read_table(spark, awkward_dir, name).count() for name in TABLE_NAMES)
+    n_after = sum(read_table(spark, output_dir, name).count() for name in TABLE_NAMES)
     assert n_after + n_removed == n_before
 
 
 def test_the_subset_has_unchanged_rows(spark, awkward_dir, output_dir):
     referential_subset(spark, awkward_dir, output_dir)
     for name in TABLE_NAMES:
-        assert set() < set(rows_of(read_table(spark, output_dir, name))) <= set(rows_of(duck(awkward_dir, f"FROM {name}")))
+        subset = set(rows_of(read_table(spark, output_dir, name)))
+        assert subset and subset <= set(rows_of(duck(awkward_dir, f"FROM {name}")))

@@ -46,7 +46,9 @@ def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, output_dir,
     assert_matches_sql(JOBS[name](spark, data_dir, output_dir), name, data_dir)
 
 
-@pytest.mark.parametrize(("name", "feed"), [("stream_order_upsert", "order_changes"), ("stream_quality_gate", "staged_rows")])
+@pytest.mark.parametrize(
+    ("name", "feed"), [("stream_order_upsert", "order_changes"), ("stream_quality_gate", "staged_rows")]
+)
 def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path, output_dir, name, feed):
     (tmp_path / f"{feed}.parquet").mkdir()
     assert JOBS[name](spark, str(tmp_path), output_dir).isEmpty()
@@ -55,7 +57,8 @@ def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path, output_d
 
 
 def test_dumps_may_land_as_text_files(spark, awkward_dir, tmp_path, output_dir):
-    summary = stream_dump_loads(spark, write_as_text_files(awkward_dir, tmp_path / "dumps"), output_dir, files_per_batch=6)
+    landing = write_as_text_files(awkward_dir, tmp_path / "dumps")
+    summary = stream_dump_loads(spark, landing, output_dir, files_per_batch=6)
     assert_matches_sql(summary, "stream_dump_loads", awkward_dir)
     expected = """
         SELECT source_id, line_no, list(raw_value ORDER BY position)

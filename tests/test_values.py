@@ -82,7 +82,7 @@ def test_folding_drops_only_case_and_trailing_spaces(spark):
 
 
 def test_storable_characters_are_latin1_and_the_windows_extras(spark):
-    cases = {"ÿ\x81€’œ": 0, "é": 1, "🚂 łł": 3, "": 0}
+    cases = {"ÿ\x81€’œ": 0, "e\u0301": 1, "🚂 łł": 3, "": 0}
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
     assert dict(texts.select("text", count_unstorable("text")).collect()) == cases
 
@@ -90,7 +90,7 @@ def test_storable_characters_are_latin1_and_the_windows_extras(spark):
 def test_repair_agrees_with_python_and_is_idempotent(spark):
     # Made-up byte strings: every sequence of four from bytes at the edges of UTF-8's ranges.
     edges = b"A\x80\x9f\xa0\xbf\xc0\xc2\xe0\xed\xef\xf0\xf4"
-    samples = [bytes([a, b, c, d]) for a in edges for b in edges for c in edges for d in b"A\x80"] + ["�".encode()]
+    samples = [bytes([a, b, c, d]) for a in edges for b in edges for c in edges for d in b"A\x80"] + ["\ufffd".encode()]
     repaired = repair_utf8(spark.createDataFrame([(sample,) for sample in samples], "text binary"), ["text"])
     texts = [sample.decode(errors="replace") for sample in samples]
     assert repaired.collect() == [(text, text.encode() != sample) for text, sample in zip(texts, samples)]
