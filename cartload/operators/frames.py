@@ -29,10 +29,13 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a summary that was grouped by the same keys, so that a hot key can still be split.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A summary is
-    already partitioned by its keys and would go in without one, which sends a hot key to a single task.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. Rebalancing the summary sees to the first. Null-safe keys see to the second, and let
+    null find its group like any other value.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    aliases = {name: f"summary_{name}" for name in on}
+    same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(summary.withColumnsRenamed(aliases).hint("rebalance"), same_group, how).drop(*aliases.values())
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,7 @@ from cartload.session import concurrently
 from cartload.sources.scratch import materialize, materialize_measured
 
 _RIDGE = 1e-3
-_HASHED_TERMS = 2**16
-_TERM_SMOOTHING = 0.05
+_VOCABULARY_SIZE = 2**18
 
 
 def k_means(n_clusters: int, seed: int) -> KMeans:
@@ -46,12 +45,15 @@ def predict_probability(history: DataFrame, cases: DataFrame, features: Sequence
 def cross_predict_labels(documents: DataFrame, fallback: str | None, n_folds: int) -> DataFrame:
     """For documents with `id`, `terms` and a possibly null `label`, add the label `predicted` from the terms.
 
-    Documents are dealt into folds by id, and each fold is predicted by naive Bayes fitted on the other folds. So no
-    prediction has seen its own label. Where those have no labels at all, the prediction is `fallback`.
+    Documents are dealt into folds by id, and each fold is predicted by a model fitted on the other folds. So no
+    prediction has seen its own label. Where those have no labels at all, the prediction is `fallback`. The model is
+    complement naive Bayes, which does not let large classes crowd out small ones.
     """
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    # A term that all documents share keeps the vocabulary from being empty.
+    documents = documents.withColumn("terms", F.array_append("terms", ""))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
     fold = F.pmod(F.xxhash64("id"), F.lit(n_folds)).alias("fold")
-    documents = materialize(hashed.transform(documents).select("id", "label", "features", fold))
+    documents = materialize(counter.fit(documents).transform(documents).select("id", "label", "features", fold))
     seen = documents.select("fold", "label").dropna().distinct().collect()
 
     def predict(fold_no: int) -> DataFrame:
@@ -61,7 +63,7 @@ def cross_predict_labels(documents: DataFrame, fallback: str | None, n_folds: in
             return own.withColumn("predicted", F.lit(labels[0] if labels else fallback).cast("string"))
         others = documents.where((F.col("fold") != fold_no) & F.col("label").isNotNull())
         numbered = others.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        model = NaiveBayes(labelCol="class", smoothing=_TERM_SMOOTHING).fit(numbered)
+        model = NaiveBayes(labelCol="class", modelType="complement").fit(numbered)
         return model.transform(own).withColumn("predicted", F.get(F.lit(labels), F.col("prediction").cast("int")))
 
     return union_all(concurrently(documents.sparkSession, predict, range(n_folds))).select("id", "label", "predicted")

@@ -23,7 +23,8 @@ class Ordering:
     """Rows in ascending `order` within each `group`.
 
     Group columns must not be null, and the order must have no ties. The methods expect a `SLICE` column that
-    never falls along the order: take it from `sliced`, or derive it from a dense position.
+    never falls along the order: take it from `sliced`, or derive it from a dense position. In that case the rows must
+    not be partitioned by group already, or Spark would see no need to move them.
     """
 
     group: Sequence[str]

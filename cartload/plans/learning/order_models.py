@@ -21,6 +21,7 @@ _SHRINKAGE_ORDERS = 20
 _HASHED_WORDS = 2**14
 _SEEDING_COPIES = 5_000
 _WORDS_PER_TOPIC = 5
+_RAREST_TOP_WORD = 0.1
 _TROUBLED_STATUSES = {"n_on_hold": "on hold", "n_disputed": "disputed", "n_cancelled": "cancelled"}
 
 
@@ -80,6 +81,8 @@ def order_comment_topics(spark: SparkSession, data_dir: str, n_topics: int = 20,
         .agg(F.sum("n_orders").alias("n_orders"))
         .withColumn("place", F.row_number().over(by_orders))
         .where(F.col("place") <= _WORDS_PER_TOPIC)
+        .withColumn("share_of_first", F.col("n_orders") / F.first("n_orders").over(by_orders))
+        .where(F.col("share_of_first") >= _RAREST_TOP_WORD)
         .groupBy("cluster")
         .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY place) AS top_words"))
     )

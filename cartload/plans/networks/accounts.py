@@ -35,7 +35,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     phone = F.when(F.length(digits) >= _SHORTEST_PHONE, F.array(digits))
     address = F.when(street != "", F.array(fold("country"), fold("city"), street))
     traits = customers.select(F.col("customer_number").alias("a"), F.explode(F.array(phone, address)).alias("trait"))
-    shared = traits.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = traits.dropna().groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
     components = connected_components(join_summary(traits, shared, ["trait"], "inner"))
     members = components.toDF("customer_number", "cluster_id")
     clustered = customers.join(members, "customer_number", "left").selectExpr(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cartload.functions.money import money_sum
 from cartload.operators.conform import admit, screen
-from cartload.operators.dumps import IS_GOOD, LINE, latest_files, parse_dumps, rejected_lines
+from cartload.operators.dumps import IS_GOOD, LINE, Naming, latest_files, parse_dumps, rejected_lines
 from cartload.operators.frames import union_all
 from cartload.operators.profiling import HLL_PRECISION
 from cartload.operators.records import bind_columns, split_by_table
 from cartload.operators.sales_model import sales_fact
+from cartload.plans.loading.dump_load import dump_naming
 from cartload.plans.warehouse.star import write_star_model
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.schema import TableSpec
@@ -70,14 +71,16 @@ def approx_customer_reach(spark: SparkSession, data_dir: str, output_dir: str |
     return cube.select("subtotal_level", *DIMENSIONS, "n_lines", "approx_customers")
 
 
-def dumps_to_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dumps_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, camel_case: bool = False
+) -> DataFrame:
     """Go all the way from each source's latest dump to the dashboard's sales by product line and by country.
 
     Loading is strict: unreadable lines go to `rejected_lines`, and rows with missing or unfit values or a
     repeated key to `rejected_rows`. The rest becomes the star model, and the panels are read from that alone.
     """
     lake = Lake(spark, output_dir)
-    tables = _load_strictly(latest_files(read_dump_lines(spark, data_dir)), lake)
+    tables = _load_strictly(latest_files(read_dump_lines(spark, data_dir)), dump_naming(camel_case), lake)
     fact = write_star_model(tables, lake, _SOURCE)["fact_sales"]
     order = [*_SOURCE, "order_number"]
     panels = (
@@ -93,9 +96,9 @@ def dumps_to_dashboard(spark: SparkSession, data_dir: str, output_dir: str | Non
     return lake.write("dashboard_panels", panels)
 
 
-def _load_strictly(lines: DataFrame, lake: Lake) -> dict[str, DataFrame]:
+def _load_strictly(lines: DataFrame, naming: Naming, lake: Lake) -> dict[str, DataFrame]:
     """The accepted rows of each declared table, with `source_id`. Everything else is quarantined."""
-    parsed = split_by_table(parse_dumps(lines, TABLES).where("is_tuple"))
+    parsed = split_by_table(parse_dumps(lines, TABLES, naming).where("is_tuple"))
     records, raw_row = parsed.where(IS_GOOD), [*LINE, "table_name", "column_names", "raw_values"]
 
     def judge(spec: TableSpec) -> DataFrame:

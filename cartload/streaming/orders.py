@@ -121,8 +121,7 @@ def stream_shipment_watch(
         placed = history.where("op = 'I'").groupBy(*_ORDER).agg(F.min("changed_at").alias("placed_at"))
         in_time = (F.col("op") == "U") & F.col("changed_at").between(F.col("placed_at"), deadline)
         shipped_at = F.min(F.when(in_time, F.col("changed_at"))).alias("shipped_at")
-        # Stored between the two steps: a join that an aggregate on its own key follows is not split for a hot key.
-        paired = materialize(join_summary(history, placed, _ORDER, "inner"))
+        paired = join_summary(history, placed, _ORDER, "inner")
         batch.upsert(watch, paired.groupBy(*_ORDER, "placed_at").agg(shipped_at))
         times = batch.rows.selectExpr("changed_at AS now")
         batch.fold_in(clock, times, lambda seen: seen.agg(F.max("now").alias("now")))

@@ -114,8 +114,8 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
-def test_close_texts(spark, draw, max_distance):
+@pytest.mark.parametrize(("max_distance", "largest_small_block"), [(1, 0), (2, 0), (2, 1000), (3, 1000)])
+def test_close_texts(spark, draw, max_distance, largest_small_block):
     def variant(text):
         for _ in range(draw.randint(0, 3)):
             place = draw.randint(0, len(text))
@@ -125,7 +125,8 @@ def test_close_texts(spark, draw, max_distance):
     stems = ["a", "abab", "aaaaaaa", "tin works", "the mill trading post and kin"]
     rows = [(n, draw.randint(0, 1), variant(draw.choice(stems))) for n in range(300)]
     pairs = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1]]
-    found = close_texts(spark.createDataFrame(rows, "id long, block int, text string"), max_distance)
+    texts = spark.createDataFrame(rows, "id long, block int, text string")
+    found = close_texts(texts, max_distance, largest_small_block)
     assert rows_of(found) == in_order(pair for pair in pairs if pair[2] <= max_distance)
 
 
