@@ -20,6 +20,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
     "SQL dumps": [
         dump_load.load_and_validate,
         dump_load.load_dumps,
+        dump_load.load_and_audit,
         dump_load.load_restart,
         dump_text.dump_ingest,
         dump_text.dump_rejects,

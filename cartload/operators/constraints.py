@@ -85,29 +85,64 @@ def repeated_keys(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def orphan_counts(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
+def orphan_counts(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], scope: Sequence[str] = ()) -> DataFrame:
     """For every foreign key, the rows checked, the rows without a parent and the values they ask for.
 
-    Children are counted by value first, so a parent with a third of all rows is looked up once.
+    Children are counted by value first, so a parent with a third of all rows is looked up once. With `scope` columns,
+    each of their values is checked as a database of its own.
     """
-    by_name = {spec.name: spec for spec in specs}
+    by_name, on = {spec.name: spec for spec in specs}, [*scope, "value"]
 
     def check(spec: TableSpec, column: ColumnSpec) -> DataFrame:
         (parent_key,) = by_name[column.parent].key_columns
-        parents = tables[column.parent].selectExpr(f"{comparable_sql(parent_key)} AS value", "true AS found")
-        children = tables[spec.name].selectExpr(f"{comparable_sql(column)} AS value").dropna()
-        return children.groupBy("value").count().join(parents, "value", "left").selectExpr(
+        parents = tables[column.parent].selectExpr(*scope, f"{comparable_sql(parent_key)} AS value", "true AS found")
+        children = tables[spec.name].selectExpr(*scope, f"{comparable_sql(column)} AS value").dropna()
+        findings = [
             f"{spec.name!r} AS child_table",
             f"{column.name!r} AS child_column",
             f"{column.parent!r} AS parent_table",
             "coalesce(sum(count), 0) AS n_checked",
             "coalesce(sum(count) FILTER (WHERE found IS NULL), 0) AS n_orphans",
             "count_if(found IS NULL) AS n_missing_keys",
-        )
+        ]
+        return children.groupBy(*on).count().join(parents, on, "left").groupBy(*scope).agg(*map(F.expr, findings))
 
     return union_all(check(spec, column) for spec in specs for column in spec.foreign_keys)
 
 
+def broken_constraints(
+    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], scope: Sequence[str] = ()
+) -> DataFrame:
+    """For typed tables, every required column, primary key and foreign key that is broken, and by how many rows.
+
+    Of the rows that share a key, all but one count.
+    """
+
+    def own_constraints(spec: TableSpec) -> DataFrame:
+        required = [column for column in spec.columns if column.required]
+        key = [F.expr(comparable_sql(column)) for column in spec.key_columns]
+        nulls = [F.expr(f"count_if({c.identifier} IS NULL) AS null_{no}") for no, c in enumerate(required)]
+        findings = [f"'primary_key', {','.join(spec.key)!r}, sum(n_rows - 1)"]
+        findings += [f"'not_null', {column.name!r}, sum(null_{no})" for no, column in enumerate(required)]
+        return (
+            tables[spec.name]
+            .groupBy(*scope, *key)
+            .agg(F.count("*").alias("n_rows"), *nulls)
+            .groupBy(*scope)
+            .agg(F.expr(f"stack({len(findings)}, {', '.join(findings)}) AS (rule, column_names, n_violations)"))
+            .selectExpr(*scope, f"{spec.name!r} AS table_name", "rule", "column_names", "n_violations")
+        )
+
+    orphans = orphan_counts(tables, specs, scope).selectExpr(
+        *scope,
+        "child_table AS table_name",
+        "'foreign_key' AS rule",
+        "child_column AS column_names",
+        "n_orphans AS n_violations",
+    )
+    return union_all([*map(own_constraints, specs), orphans]).where("n_violations > 0")
+
+
 def _fault_by_type_sql(specs: Sequence[TableSpec]) -> str:
     types = sorted({column.declared_type for spec in specs for column in spec.columns})
     cases = " ".join(f"WHEN {name!r} THEN {fault_sql(ColumnSpec('raw_value', name))}" for name in types)

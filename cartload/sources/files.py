@@ -15,6 +15,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system, so that it means the same to every reader."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that match a glob pattern, in order; none if there is no such folder."""
     return [status.getPath().getName() for status in _matches(spark, folder, pattern)]

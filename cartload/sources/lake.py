@@ -14,8 +14,10 @@ at a time.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartload.schema import quote_name
 from cartload.sources import files
 from cartload.sources.scratch import scratch_path
 
@@ -33,6 +36,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, Any]
 
+_ONE_QUERY_AT_A_TIME = threading.Lock()
+
 
 @dataclass
 class Manifest:
@@ -163,7 +168,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or scratch_path(spark, "lake")).rstrip("/")
+        self.root = files.qualified(spark, root or scratch_path(spark, "lake"))
 
     def table(self, name: str, partition_by: Sequence[str] = (), key: Sequence[str] = ()) -> LakeTable:
         """The table of that name, whether or not it exists yet."""
@@ -183,10 +188,14 @@ class Lake:
         return self.table(name, partition_by).replace(clustered(rows, partition_by)).read()
 
     def sql(self, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Register every table as a view under its name and run a query; `:name` binds a value."""
-        for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(query, args=dict(parameters or {}))
+        """Run a query in which every table is available by its name, and `:name` binds a value.
+
+        View names belong to the whole session, so they are borrowed only while the query is being resolved.
+        """
+        with _ONE_QUERY_AT_A_TIME, ExitStack() as views:
+            for name in self.table_names():
+                views.enter_context(_temporary_view(self.read(name), name))
+            return self.spark.sql(query, args=dict(parameters or {}))
 
 
 def partition_value(folder: str) -> str:
@@ -201,3 +210,18 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
     """
     gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
     return gathered.sortWithinPartitions(*partition_by, *sort_by) if sort_by else gathered
+
+
+@contextmanager
+def _temporary_view(rows: DataFrame, name: str) -> Iterator[None]:
+    """Show rows under a view name, then give the name back to the view that had it, if any."""
+    spark, quoted = rows.sparkSession, quote_name(name)
+    is_taken = spark.catalog.tableExists(quoted) and spark.catalog.getTable(quoted).isTemporary
+    hidden = spark.table(quoted) if is_taken else None
+    rows.createOrReplaceTempView(quoted)
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if hidden is not None:
+            hidden.createTempView(quoted)

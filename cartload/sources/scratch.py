@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartload.session import is_single_process
+from cartload.sources import files
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -21,11 +22,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkS
     """Write the rows to the shared folder and read them back, into another session if `spark` is given.
 
     This cuts the lineage in a way that survives the loss of executors, fixes values that would differ if
-    computed again, and tells the planner the real size of the result before it chooses a join.
+    computed again, and tells the planner the real size of the result before it chooses a join. The files
+    last until the application ends.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

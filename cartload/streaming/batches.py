@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ def drain(
         write(Batch(name, number, materialize(rows, spark=lake.spark) if stateful else rows))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
-    with _state_defaults(lake.spark):
+    with _ONE_START_AT_A_TIME, _state_defaults(lake.spark):
         query = writer.option("checkpointLocation", f"{lake.root}/_checkpoints/{name}").start()
     try:
         query.awaitTermination()

@@ -1,5 +1,6 @@
 """Lake tables, upserts, compaction, the catalog and the shared scratch folder."""
 
+import os
 from pathlib import Path
 from unittest import mock
 
@@ -104,6 +105,21 @@ def test_sql_sees_every_finished_table_and_takes_parameters_as_values(spark, lak
     assert lake.sql("SELECT * FROM names WHERE name = :name", {"name": "x' OR '1'='1"}).count() == 1
 
 
+def test_sql_leaves_the_sessions_views_as_they_were(spark, lake):
+    lake.write("shared_name", spark.range(1))
+    lake.write("own_name", spark.range(2))
+    spark.range(5).createTempView("shared_name")
+    answer = lake.sql("SELECT * FROM shared_name UNION ALL SELECT * FROM own_name")
+    assert (answer.count(), spark.table("shared_name").count()) == (3, 5)
+    assert not spark.catalog.tableExists("own_name")
+
+
+def test_the_catalog_finds_a_lake_given_by_an_odd_relative_path(spark, tmp_path):
+    namespace = Namespace(Lake(spark, os.path.relpath(tmp_path / "the shop's lake")))
+    namespace.replace("t", spark.range(3))
+    assert namespace.read("t").count() == 3 and (tmp_path / "the shop's lake" / "t").is_dir()
+
+
 def test_a_lake_may_not_share_its_folder_with_managed_tables(spark, lake):
     spark.sql(f"CREATE DATABASE managed_here LOCATION '{lake.root}'")
     with pytest.raises(ValueError, match="managed by the catalog"):
