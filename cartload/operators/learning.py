@@ -54,6 +54,7 @@ def cross_predict_labels(documents: DataFrame, fallback: str | None, n_folds: in
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
     fold = F.pmod(F.xxhash64("id"), F.lit(n_folds)).alias("fold")
     documents = materialize(counter.fit(documents).transform(documents).select("id", "label", "features", fold))
+    # One row per fold and class: no more than the models themselves hold.
     seen = documents.select("fold", "label").dropna().distinct().collect()
 
     def predict(fold_no: int) -> DataFrame:

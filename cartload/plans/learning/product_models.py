@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from cartload.operators.learning import cross_predict_labels
 from cartload.sources.scratch import materialize
 from cartload.sources.tables import SourceTables
 
+_SEASON_YEARS = 5
+
 
 def product_line_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), n_months: int = 6
@@ -33,13 +36,14 @@ def product_line_forecast(
         .agg(money_sum("revenue").alias("actual"))
     )
     history = monthly.where("month_no < 0").withColumn("revenue", F.col("actual").cast("double"))
-    totals = history.groupBy("month_no").agg(F.greatest(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    recent = history.where(F.col("month_no") >= -12 * _SEASON_YEARS)
+    totals = dict(recent.groupBy("month_no").agg(F.greatest(F.sum("revenue"), F.lit(0.0))).collect())
     return (
         history.groupBy("line_key")
         .agg(F.expr("sum(IF(month_no >= -12, revenue, 0)) / 12 AS baseline"))
         .withColumn("month_no", F.explode(F.sequence(F.lit(0), F.lit(n_months - 1))))
         .join(monthly, ["line_key", "month_no"], "left")
-        .withColumn("factor", F.get(F.lit(_seasonal_factors(dict(totals.collect()))), "month_no"))
+        .withColumn("factor", F.get(F.lit(_seasonal_factors(totals)), "month_no"))
         .select(
             "line_key",
             F.add_months(first_month, "month_no").alias("order_month"),
@@ -96,11 +100,11 @@ def product_line_classifier(spark: SparkSession, data_dir: str, n_folds: int = 5
 def _seasonal_factors(totals: dict[int, float]) -> list[float]:
     """From total revenue by month (-1 is the latest), each of the next 12 months as a multiple of last year's mean.
 
-    The season is averaged over all whole years. Of the last year's growth the square root is carried on.
+    The season is averaged over the latest years with sales in every month, so that a first, partial year does not
+    bend it. Of the last year's growth, the square root is carried on.
     """
-    n_years = -min(totals, default=0) // 12
-    years = [[totals.get(month - 12 * back, 0.0) for month in range(12)] for back in range(1, n_years + 1)]
-    years = [year for year in years if sum(year)]
+    past = ([totals.get(month - 12 * back, 0.0) for month in range(12)] for back in range(1, _SEASON_YEARS + 1))
+    years = list(takewhile(all, past))
     if not years:
         return [1.0] * 12
     growth = min(max(sum(years[0]) / sum(years[1]), 0.5), 2.0) ** 0.5 if len(years) > 1 else 1.0

@@ -21,17 +21,12 @@ from cartload.sources.tables import SourceTables, read_table
 _RAW_ROW = ["row_id", "table_name", "cells"]
 
 
-def read_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's `staged_rows` as records."""
-    return staged_records(read_table(spark, data_dir, "staged_rows"), TABLES)
-
-
 def conform_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type staged rows by column name and store them as eight tables; what cannot be typed becomes null.
 
     The result shows each stored row as text, with the number of values that it lost.
     """
-    return _store_typed(read_staged_records(spark, data_dir), Lake(spark, output_dir), conform, "n_nulled")
+    return _store_typed(_incoming(spark, data_dir), Lake(spark, output_dir), conform, "n_nulled")
 
 
 def coerce_lenient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +34,7 @@ def coerce_lenient(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The result shows each stored row as text, with the columns that were changed.
     """
-    return _store_typed(read_staged_records(spark, data_dir), Lake(spark, output_dir), coerce, "coerced")
+    return _store_typed(_incoming(spark, data_dir), Lake(spark, output_dir), coerce, "coerced")
 
 
 def strict_load_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +44,7 @@ def strict_load_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     row has. The result is every row's verdict. The job fails if a row ends up in neither output.
     """
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
-    staged = read_staged_records(spark, data_dir)
+    staged = _incoming(spark, data_dir)
     records = split_by_table(staged)
 
     def load(spec: TableSpec) -> DataFrame:
@@ -82,7 +77,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
         stored.replace(read_table(spark, data_dir, "customers"))
     before = stored.read()
 
-    raw = bind_columns(read_staged_records(spark, data_dir), CUSTOMERS, _RAW_ROW)
+    raw = bind_columns(_incoming(spark, data_dir), CUSTOMERS, _RAW_ROW)
     screened = materialize(screen(raw, CUSTOMERS))
     invalid = screened.where("verdict != 'valid'").select(*_RAW_ROW, "verdict", "first_bad_column")
     lake.table("customer_quarantine").replace(invalid)
@@ -98,6 +93,10 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     return compared.select(*names, outcome.alias("outcome"))
 
 
+def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_records(read_table(spark, data_dir, "staged_rows"), TABLES)
+
+
 def _store_typed(
     records: DataFrame, lake: Lake, convert: Callable[[DataFrame, TableSpec], DataFrame], audit: str
 ) -> DataFrame:

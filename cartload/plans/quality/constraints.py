@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from cartload.functions.text import fold
 from cartload.operators import constraints
 from cartload.operators.cleaning import with_keys_and_labels
-from cartload.plans.loading.staged import read_staged_records
+from cartload.operators.records import staged_records
 from cartload.retail import TABLES
 from cartload.sources.tables import SourceTables, read_table
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged rows that lack a value, for every required column."""
-    return constraints.null_violations(read_staged_records(spark, data_dir), TABLES)
+    return constraints.null_violations(_incoming(spark, data_dir), TABLES)
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged values that are too long, out of range or unparseable for their declared type."""
-    return constraints.domain_violations(read_staged_records(spark, data_dir), TABLES)
+    return constraints.domain_violations(_incoming(spark, data_dir), TABLES)
 
 
 def check_charset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find staged text that the source's single-byte character set would silently replace."""
-    return constraints.charset_violations(read_staged_records(spark, data_dir), TABLES)
+    return constraints.charset_violations(_incoming(spark, data_dir), TABLES)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that several staged rows share, compared as the source does: '007' is 7, 'A ' is 'a'."""
-    return constraints.repeated_keys(read_staged_records(spark, data_dir), TABLES)
+    return constraints.repeated_keys(_incoming(spark, data_dir), TABLES)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,7 @@ def check_order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_number", broken.alias("rule"), "customer_number")
         .where("rule IS NOT NULL")
     )
+
+
+def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_records(read_table(spark, data_dir, "staged_rows"), TABLES)

@@ -33,6 +33,7 @@ def sales_by_product_line(
         .agg(F.count("*").alias("n_orders"), F.sum("units").alias("units"), money_sum("revenue").alias("revenue"))
         .join(key_labels(tables["products"], "product_line", "line_key", "product_line"), "line_key", "left")
         .select("line_key", "product_line", "n_orders", "units", "revenue")
+        # One row per product line is left, so a single window can hold them all.
         .withColumn("revenue_rank", F.rank().over(Window.orderBy(F.desc("revenue"))))
     )
     return ranked if top is None else ranked.where(F.col("revenue_rank") <= top)
@@ -47,6 +48,7 @@ def sales_by_country(spark: SparkSession, data_dir: str, exclude_statuses: Seque
         .agg(*_customer_totals())
         .join(key_labels(tables["customers"], "country", "country_key", "country"), "country_key", "left")
         .select("country_key", "country", "n_customers", "n_orders", "revenue")
+        # One row per country is left, so a single window can hold them all.
         .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy())))
     )
 

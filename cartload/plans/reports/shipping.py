@@ -72,5 +72,6 @@ def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     days = fill_gaps(steps, [], "calendar_date", "day", *date_span(tables["order_headers"], "order_date"))
+    # One row per day is left, so a single window can hold them all.
     so_far = Window.orderBy("calendar_date")
     return days.withColumns({name: F.sum(name).over(so_far) for name in ("n_open", "open_value", "n_overdue")})

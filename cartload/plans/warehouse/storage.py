@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.dates import month_start
+from cartload.operators.compaction import compact, one_task_per_file
 from cartload.operators.counts import control_totals
 from cartload.operators.frames import union_all
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.session import concurrently
 from cartload.sources.catalog import Namespace
-from cartload.sources.compaction import compact, one_task_per_file
 from cartload.sources.lake import Lake, LakeTable
 from cartload.sources.tables import SourceTables, read_table
 

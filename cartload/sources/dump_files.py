@@ -18,7 +18,7 @@ from cartload.functions.dump_syntax import header_line, tuple_text
 from cartload.schema import TableSpec
 from cartload.sources import files
 from cartload.sources.scratch import materialize
-from cartload.sources.tables import read_table, stream_table
+from cartload.sources.tables import landing_reader, read_table, stream_table
 
 # Only a line feed ends a line: a bare carriage return may be part of a value.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -37,8 +37,7 @@ def stream_dumps(spark: SparkSession, path: str, files_per_batch: int | None) ->
     """The dumps that land at `path`, in either form, as a stream. Pass each batch to `as_dump_lines`."""
     if _has_lines_table(spark, path):
         return stream_table(spark, path, "dump_lines", files_per_batch)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _with_split(spark.readStream.options(**_TEXT_OPTIONS, **limit).text(path))
+    return _with_split(landing_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(path))
 
 
 def as_dump_lines(scanned: DataFrame) -> DataFrame:

@@ -184,8 +184,12 @@ class Lake:
         return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as stored."""
-        return self.table(name, partition_by).replace(clustered(rows, partition_by)).read()
+        """Replace a table and return it as stored.
+
+        Nothing is shuffled, so each task writes a file for every partition that it has rows of. That suits a few
+        partitions, such as years; for many, pass the rows through `clustered` first.
+        """
+        return self.table(name, partition_by).replace(rows).read()
 
     def sql(self, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a query in which every table is available by its name, and `:name` binds a value.

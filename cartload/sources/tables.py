@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartload.retail import SCHEMAS, TABLE_NAMES
@@ -38,11 +39,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read `<data_dir>/<name>.parquet` as a stream of the Parquet files that land in it."""
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir}/{name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return landing_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def landing_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of landing files. By default Spark would skip those stamped a week before the newest that it saw."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class SourceTables(Tables):

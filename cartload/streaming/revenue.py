@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.dates import month_start
 from cartload.functions.money import money_sum
-from cartload.operators.sales_model import sales_fact
+from cartload.operators import sales_model as model
 from cartload.sources.lake import Lake
 from cartload.sources.tables import SourceTables, stream_table
 from cartload.streaming.batches import Batch, drain
@@ -23,8 +21,10 @@ def stream_sales_dashboard(
     dashboard, group = lake.table("monthly_sales"), ["line_key", "country_key", "order_month"]
 
     def write(batch: Batch) -> None:
+        # The batch meets its orders first, so that the other orders go no further than their scan.
+        sold = model.sales({"orderdetails": batch.rows, "order_headers": tables["order_headers"]})
         sales = (
-            sales_fact(ChainMap({"orderdetails": batch.rows}, tables))
+            model.with_country(model.with_product_line(sold, tables), tables)
             .withColumn("order_month", month_start("order_date"))
             .groupBy(*group)
             .agg(

@@ -46,6 +46,7 @@ def land(folder, table, rows):
     table_folder.mkdir(parents=True, exist_ok=True)
     path = table_folder / f"part-{len(list(table_folder.iterdir())):03d}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(_FIELDS[table])), path)
+    return path
 
 
 def write_tables(folder, tables, n_files=1):

@@ -7,8 +7,8 @@ import pytest
 from cartload.cli import build_parser, main
 from cartload.jobs import JOBS
 from cartload.sources.database import Database
+from tests.dump_samples import CAMEL_CASE_DUMP, one_file
 from tests.support import assert_matches_sql, duck, rows_of
-from tests.test_dumps import CAMEL_CASE_DUMP, one_file
 
 
 def test_every_job_has_help(capsys):

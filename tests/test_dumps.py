@@ -1,6 +1,6 @@
 """Reading, loading, restarting and exporting SQL dumps."""
 
-from collections import defaultdict
+import random
 from datetime import date
 
 import pytest
@@ -16,43 +16,8 @@ from cartload.retail import TABLE_NAMES, TABLES
 from cartload.sources.dump_files import read_dump_lines, write_dump
 from cartload.sources.lake import Lake
 from cartload.sources.tables import read_table
-from tests.support import assert_matches_sql, crash_before_publishing, duck, rows_of, settings
-
-# A made-up shop in the layout of a desktop export tool: camel case, blank lines between tuples, children first.
-CAMEL_CASE_DUMP = r"""/*!40101 SET NAMES utf8 */;
-DROP TABLE IF EXISTS `payments`;
-CREATE TABLE `payments` (
-  `customerNumber` int(11) NOT NULL
-) ENGINE=InnoDB DEFAULT CHARSET=latin1;
-insert  into `orderdetails`(`orderNumber`,`productCode`,`quantityOrdered`,`priceEach`,`orderLineNumber`) values
-
-(1,'T-1',3,'10.10',1),
-
-(2,'T-1',1,'0.70',1);
-insert  into `orders`(`orderNumber`,`orderDate`,`requiredDate`,`status`,`customerNumber`) values
-(1,'2024-01-02','2024-01-09','Shipped',7),
-(2,'2024-01-03','2024-01-09','Shipped',8);
-insert  into `customers`(`customerNumber`,`customerName`,`addressLine1`,`country`) values
-(7,'Tin Toys\'','1, Quay (back);','Norvia'),
-(8,'Mill','2 Row','Norvia  ');
-"""
-
-
-def write_as_text_files(data_dir, folder):
-    """Write a `dump_lines` table as one text file per dump."""
-    files = defaultdict(list)
-    for row in duck(data_dir, "FROM dump_lines ORDER BY line_no").to_pylist():
-        files[f"source_id={row['source_id']}/dump_date={row['dump_date']}"].append(row["line_bytes"] + b"\n")
-    for name, lines in files.items():
-        (folder / name).mkdir(parents=True)
-        (folder / name / "nightly dump.sql").write_bytes(b"".join(lines))
-    return str(folder)
-
-
-def one_file(tmp_path, *lines):
-    path = tmp_path / "shop.sql"
-    path.write_bytes("\n".join(lines).encode(errors="surrogateescape"))
-    return str(path)
+from tests.dump_samples import CAMEL_CASE_DUMP, one_file, write_as_text_files
+from tests.support import assert_matches_sql, crash_before_publishing, duck, rows_of, settings, write_tables
 
 
 def test_strings_decode_once_from_left_to_right(spark, tmp_path):
@@ -72,6 +37,24 @@ def test_strings_decode_once_from_left_to_right(spark, tmp_path):
     assert [row.raw_value for row in dump_ingest(spark, path).orderBy("line_no").collect()] == list(literals.values())
 
 
+def test_random_lines_are_read_as_the_sql_reads_them(spark, tmp_path):
+    # Made-up lines from the characters that matter to the syntax, some of them invalid UTF-8.
+    draw = random.Random(5)
+    pieces = [b"'", b"'", b"''", b",", b",", b"\\", b"NULL", b"n", b"1", b"-", b".", b")", b" ", b"\r", b"\xe2\x80"]
+
+    def value():
+        content = b"".join(draw.choices(pieces, k=draw.randint(0, 3)))
+        return draw.choice([content, b"'" + content + b"'", b"'" + content + b"'", b"NULL", b"-1.5"])
+
+    lines = [b"insert into `t`(`a`,`b`) values"]
+    lines += [b"(" + value() + b"," + value() + draw.choice([b"),", b");", b"), \r", b")"]) for _ in range(20_000)]
+    file = {"source_id": 1, "dump_date": date(2025, 1, 1)}
+    rows = [file | {"line_no": line_no, "line_bytes": line} for line_no, line in enumerate(lines)]
+    data_dir = write_tables(tmp_path, {"dump_lines": rows})
+    assert_matches_sql(dump_ingest(spark, data_dir), "dump_ingest", data_dir)
+    assert_matches_sql(dump_rejects(spark, data_dir), "dump_rejects", data_dir)
+
+
 def test_rejects_name_the_first_reason_and_keep_the_bytes(spark, tmp_path, output_dir):
     # Made-up damage; the surrogate stands for the invalid byte E9.
     path = one_file(tmp_path, "(1,", "insert into `t`(`a`,`b`) values", "(1,'\udce9),", "(1,2)", "(1,2,3),", "(1,2);")

@@ -7,9 +7,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from cartload.operators.compaction import compact, partition_usage
 from cartload.plans.warehouse.storage import maintain_lake
 from cartload.sources.catalog import Namespace
-from cartload.sources.compaction import compact, partition_usage
 from cartload.sources.lake import Lake
 from cartload.sources.scratch import materialize, scratch_path
 from tests.support import crash_before_publishing, rows_of

@@ -13,6 +13,7 @@ from cartload.operators.components import connected_components
 from cartload.operators.ordered import SLICE, Ordering
 from cartload.operators.pairs import tiled_join
 from cartload.operators.similarity import close_texts, similar_sets
+from cartload.session import concurrently
 from tests.support import in_order, rows_of
 
 
@@ -71,11 +72,16 @@ def test_chain_walks_on_deep_broken_and_looping_chains(spark, draw):
     rows = [(node, parent, levels.get(node)) for node, parent in parents.items()]
     links = spark.createDataFrame(rows, "node long, parent long, level int")
     lowest = {n: min((levels[a] + d for d, a in enumerate(walk(n)) if a in levels), default=None) for n in parents}
-    assert rows_of(resolve_chains(links)) == in_order(map(resolved, parents))
-    assert rows_of(pass_down_levels(links)) == in_order(lowest.items())
-    marked = pass_up_marks(links.selectExpr("node", "parent", "level IS NOT NULL AS marked"))
+    walks = [
+        lambda: resolve_chains(links),
+        lambda: pass_down_levels(links),
+        lambda: pass_up_marks(links.selectExpr("node", "parent", "level IS NOT NULL AS marked")),
+        lambda: totals_below(links.selectExpr("node", "parent", "1L AS size"), ["size"]),
+    ]
+    chains, passed_down, marked, sizes = concurrently(spark, lambda run: run(), walks)
+    assert rows_of(chains) == in_order(map(resolved, parents))
+    assert rows_of(passed_down) == in_order(lowest.items())
     assert rows_of(marked) == in_order({(above,) for node in levels for above in walk(node)})
-    sizes = totals_below(links.selectExpr("node", "parent", "1L AS size"), ["size"])
     assert rows_of(sizes) == in_order(Counter(above for node in parents for above in walk(node)).items())
 
 

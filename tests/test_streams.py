@@ -1,13 +1,15 @@
 """Streams give the batch answer whatever the arrival order, across restarts, and after a crash in mid-batch."""
 
+import os
+
 import pytest
 
 from cartload.jobs import JOBS
 from cartload.sources.lake import Lake
 from cartload.streaming.landing import current_dump_rows, stream_dump_loads
 from tests.awkward_shop import awkward_tables
+from tests.dump_samples import write_as_text_files
 from tests.support import assert_matches_sql, crash_before_publishing, duck, land, rows_of, write_tables
-from tests.test_dumps import write_as_text_files
 
 # Each stream, its feed, and the table that it writes last in a batch: a crash there leaves the batch half done.
 STREAMS = [
@@ -56,6 +58,14 @@ def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path, output_d
     assert_matches_sql(JOBS[name](spark, str(tmp_path), output_dir), name, tmp_path)
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, tmp_path, output_dir):
+    tables, name = awkward_tables(), "stream_sales_dashboard"
+    data_dir = write_tables(tmp_path / "landing", tables | {"orderdetails": tables["orderdetails"][:100]})
+    JOBS[name](spark, data_dir, output_dir)
+    os.utime(land(data_dir, "orderdetails", tables["orderdetails"][100:]), (0, 0))
+    assert_matches_sql(JOBS[name](spark, data_dir, output_dir), name, data_dir)
+
+
 def test_dumps_may_land_as_text_files(spark, awkward_dir, tmp_path, output_dir):
     landing = write_as_text_files(awkward_dir, tmp_path / "dumps")
     summary = stream_dump_loads(spark, landing, output_dir, files_per_batch=6)
