@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -24,6 +25,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job and show its result. The exit status is 1 if that is a report with a check not `passed`."""
     options = vars(build_parser().parse_args(arguments))
     job, n_shown, result_path = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cartload").setLevel(logging.INFO)
     spark = spark or build_session()
     if options.get("database"):
         options["database"] = Database.from_file(spark, options["database"])

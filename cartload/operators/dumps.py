@@ -13,6 +13,7 @@ from cartload.operators.frames import join_summary
 from cartload.operators.ordered import SLICE, Ordering
 from cartload.operators.records import declared_table
 from cartload.schema import TableSpec
+from cartload.sources.scratch import materialize
 
 FILE = ["source_id", "dump_date"]
 LINE = [*FILE, "line_no"]
@@ -139,7 +140,8 @@ def mark_current(held: DataFrame) -> DataFrame:
 
 def latest_files(lines: DataFrame) -> DataFrame:
     """The lines of each source's latest file."""
-    latest = lines.groupBy("source_id").agg(F.max("dump_date").alias("dump_date"))
+    # Stored, so that the planner knows its size and need not shuffle the lines to join it.
+    latest = materialize(lines.groupBy("source_id").agg(F.max("dump_date").alias("dump_date")))
     return join_summary(lines, latest, FILE, "left_semi")
 
 

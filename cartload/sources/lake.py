@@ -14,9 +14,10 @@ at a time.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -35,8 +36,10 @@ from cartload.sources.scratch import scratch_path
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Marks = Mapping[str, Any]
+Audit = Callable[[DataFrame], None]
 
 _ONE_QUERY_AT_A_TIME = threading.Lock()
+_log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -95,19 +98,14 @@ class LakeTable:
         manifest = self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        if not manifest.folders:
-            return self.spark.createDataFrame([], manifest.struct).limit(0)
-        reader = self.spark.read.schema(manifest.struct.add("write_id", "string")).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders))
-        if manifest.key and len(manifest.writes) > 1:
-            upserted = rows.where(F.col("write_id") > manifest.writes[0].removeprefix("write_id="))
-            newest = upserted.groupBy(*manifest.key).agg(F.max("write_id").alias("newest_write")).hint("rebalance")
-            rows = rows.join(newest, manifest.key, "left").where("(newest_write > write_id) IS NOT TRUE")
-        return rows.to(manifest.struct)
+        return self._rows(manifest)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> LakeTable:
-        """Make these rows, with their schema, the whole table. Earlier marks are forgotten."""
-        return self._write(rows, Manifest(self.manifest().version), marks)
+    def replace(self, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> LakeTable:
+        """Make these rows, with their schema, the whole table. Earlier marks are forgotten.
+
+        `audit` sees the rows as written, before anyone else does. If it raises, the table stays as it was.
+        """
+        return self._write(rows, Manifest(self.manifest().version), marks, audit)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> LakeTable:
         """Add rows, leaving earlier files as they are."""
@@ -145,8 +143,20 @@ class LakeTable:
         """The single step that makes a write visible."""
         path = f"{self.path}/_manifests/{manifest.version:08d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        _log.info("published version %d of %s", manifest.version, self.path)
+
+    def _rows(self, manifest: Manifest) -> DataFrame:
+        if not manifest.folders:
+            return self.spark.createDataFrame([], manifest.struct).limit(0)
+        reader = self.spark.read.schema(manifest.struct.add("write_id", "string")).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders))
+        if manifest.key and len(manifest.writes) > 1:
+            upserted = rows.where(F.col("write_id") > manifest.writes[0].removeprefix("write_id="))
+            newest = upserted.groupBy(*manifest.key).agg(F.max("write_id").alias("newest_write")).hint("rebalance")
+            rows = rows.join(newest, manifest.key, "left").where("(newest_write > write_id) IS NOT TRUE")
+        return rows.to(manifest.struct)
 
-    def _write(self, rows: DataFrame, kept: Manifest, marks: Marks | None) -> LakeTable:
+    def _write(self, rows: DataFrame, kept: Manifest, marks: Marks | None, audit: Audit | None = None) -> LakeTable:
         schema = rows.schema.toNullable()
         layout = schema.simpleString(), self.partition_by, self.key
         if kept.schema and layout != (kept.struct.simpleString(), kept.partition_by, kept.key):
@@ -156,7 +166,10 @@ class LakeTable:
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
         folders = kept.folders + (self._partition_folders(write) if self.partition_by else [write])
         all_marks = {**kept.marks, **(marks or {})}
-        self.publish(Manifest(version, schema.jsonValue(), self.partition_by, self.key, folders, all_marks))
+        manifest = Manifest(version, schema.jsonValue(), self.partition_by, self.key, folders, all_marks)
+        if audit:
+            audit(self._rows(manifest))
+        self.publish(manifest)
         return self
 
     def _partition_folders(self, write: str) -> list[str]:

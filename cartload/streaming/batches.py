@@ -56,7 +56,8 @@ class Batch:
     def add_to_totals(self, table: LakeTable, amounts: DataFrame, group: Sequence[str]) -> None:
         """Add signed amounts to stored totals. A group whose totals all return to 0 loses its row."""
         measures = [name for name in amounts.columns if name not in group]
-        sums, any_left = [F.sum(name).alias(name) for name in measures], " OR ".join(f"{m} != 0" for m in measures)
+        sums = [F.sum(name).alias(name) for name in measures]
+        any_left = " OR ".join(f"{name} != 0" for name in measures)
         self.fold_in(table, amounts, lambda entries: entries.groupBy(*group).agg(*sums).where(any_left))
 
     def _is_new_to(self, table: LakeTable) -> bool:

@@ -102,4 +102,5 @@ def stream_change_landing(
 
 
 def _in_current_files(rows: DataFrame, held: DataFrame) -> DataFrame:
-    return join_summary(rows, mark_current(held).where("is_current").select(*FILE_TABLE), FILE_TABLE, "left_semi")
+    current = materialize(mark_current(held).where("is_current").select(*FILE_TABLE))
+    return join_summary(rows, current, FILE_TABLE, "left_semi")

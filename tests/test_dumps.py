@@ -88,7 +88,8 @@ def test_a_load_replaces_whatever_the_namespace_held(spark, sample_dir, awkward_
     assert_matches_sql(stored, "load_dumps", awkward_dir)
     for spec in TABLES:
         declared = [(column.name, column.spark_type) for column in spec.columns]
-        assert spark.table(f"reloaded.{spec.name}").dtypes[:-2] == [*declared, ("source_id", "bigint")]
+        origin = [("source_id", "bigint"), ("dump_date", "date"), ("line_no", "bigint")]
+        assert spark.table(f"reloaded.{spec.name}").dtypes == [*declared, *origin, ("coerced", "string")]
     assert_matches_sql(Lake(spark, output_dir).read("rejected_lines").drop("line_bytes"), "dump_rejects", awkward_dir)
     with pytest.raises(ValueError, match="several source databases"):
         sales_by_country(spark, output_dir)

@@ -1,5 +1,6 @@
 """What jobs leave in the lake and the catalog, and what happens when they stop or run again."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -65,11 +66,26 @@ def test_a_rerun_replaces_the_star_model(spark, sample_dir, awkward_dir, output_
         assert_matches_sql(query_lake(spark, output_dir, f"SELECT * FROM {name}"), name, awkward_dir)
 
 
-def test_a_fact_that_loses_lines_fails_the_job(spark, awkward_dir, monkeypatch):
+def test_a_fact_that_loses_lines_is_never_published(spark, awkward_dir, output_dir, monkeypatch):
+    etl_sales_lake(spark, awkward_dir, output_dir)
     build = sales_model.sales_fact
     monkeypatch.setattr(sales_model, "sales_fact", lambda *arguments: build(*arguments).dropna())
     with pytest.raises(ReconciliationError):
-        etl_sales_lake(spark, awkward_dir)
+        etl_sales_lake(spark, awkward_dir, output_dir)
+    assert_matches_sql(Lake(spark, output_dir).read("fact_sales"), "etl_sales_lake", awkward_dir)
+
+
+def test_the_model_can_do_without_staff_tables_but_not_without_products(spark, awkward_dir, tmp_path):
+    def provide(*names):
+        for name in names:
+            shutil.copytree(Path(awkward_dir) / f"{name}.parquet", tmp_path / f"{name}.parquet")
+
+    provide("orderdetails", "order_headers", "customers")
+    assert_matches_sql(serve_sql(spark, str(tmp_path)), "serve_sql", awkward_dir)
+    with pytest.raises(FileNotFoundError, match="products"):
+        etl_sales_lake(spark, str(tmp_path))
+    provide("products", "productlines")
+    assert_matches_sql(etl_sales_lake(spark, str(tmp_path)), "etl_sales_lake", awkward_dir)
 
 
 def test_served_queries_take_other_text_and_parameters(spark, awkward_dir):
