@@ -45,6 +45,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
     ],
     "Checks": [
         row_counts.table_row_counts,
+        row_counts.validate_tables,
         row_counts.check_tables_present,
         row_counts.validate_row_counts,
         row_counts.validation_summary,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.money import MONEY
-from cartload.operators.frames import union_all
+from cartload.operators.frames import literal_rows, union_all
 from cartload.schema import ColumnSpec, TableSpec
 from cartload.session import concurrently
 
@@ -51,6 +51,16 @@ def compare_counts(counts: DataFrame, expected: DataFrame, on: Sequence[str]) ->
     )
 
 
+def compare_named_counts(
+    spark: SparkSession, counts: Mapping[str, DataFrame | None], expected_rows: Mapping[str, int]
+) -> DataFrame:
+    """`compare_counts` for one-row frames of `n_rows` by table name. A table without a frame is missing."""
+    none_yet = spark.createDataFrame([], "table_name string, n_rows bigint").limit(0)
+    found = [rows.withColumn("table_name", F.lit(name)) for name, rows in counts.items() if rows is not None]
+    claims = literal_rows(spark, ({"table_name": name, "expected_rows": n} for name, n in expected_rows.items()))
+    return compare_counts(union_all([none_yet, *found]), claims, ["table_name"])
+
+
 def summarize_checks(report: DataFrame, by: Sequence[str]) -> DataFrame:
     """Roll a `compare_counts` report up into checks passed, checks run and a line that lists the failures."""
     failure = F.format_string(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.operators.counts import compare_counts, presence, row_counts, summarize_checks
+from cartload.operators.counts import compare_counts, compare_named_counts, presence, row_counts, summarize_checks
 from cartload.operators.dumps import FILE, FILE_TABLE, holdings, latest_files, mark_current, parse_dumps
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.sources.dump_files import read_dump_lines
@@ -20,6 +21,15 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(SourceTables(spark, data_dir))
 
 
+def validate_tables(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int]) -> DataFrame:
+    """Check that each named table of a folder exists and has exactly the expected rows."""
+    tables, counts = SourceTables(spark, data_dir), {}
+    for name in expected_rows:
+        with suppress(KeyError, FileNotFoundError):
+            counts[name] = tables[name].agg(F.count("*").alias("n_rows"))
+    return compare_named_counts(spark, counts, expected_rows)
+
+
 def check_tables_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each declared table of each dump as ok, empty or missing. No expected counts are needed."""
     lines = read_dump_lines(spark, data_dir)

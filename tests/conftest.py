@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

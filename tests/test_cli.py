@@ -8,7 +8,7 @@ from cartload.cli import build_parser, main
 from cartload.jobs import JOBS
 from cartload.sources.database import Database
 from tests.dump_samples import CAMEL_CASE_DUMP, one_file
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.support import assert_matches_sql, duck, land, rows_of
 
 
 def test_every_job_has_help(capsys):
@@ -36,6 +36,20 @@ def test_the_exit_status_tells_whether_validation_passed(spark, tmp_path, output
     assert main(["load_and_validate", one_file(tmp_path, CAMEL_CASE_DUMP), *options], spark) == status
 
 
+def test_stored_tables_are_validated_even_if_some_are_missing(spark, tmp_path):
+    land(tmp_path, "offices", [{"office_code": "1"}])
+    land(tmp_path, "payments", [])
+    expected, saved = {"offices": 1, "payments": 2, "products": 0, "visits": 0}, str(tmp_path / "report")
+    options = ["--expected-rows", json.dumps(expected), "--save", saved]
+    assert main(["validate_tables", str(tmp_path), *options], spark) == 1
+    assert rows_of(spark.read.parquet(saved)) == [
+        ("offices", 1, 1, "ok", True),
+        ("payments", 2, 0, "empty", False),
+        ("products", 0, None, "missing", False),
+        ("visits", 0, None, "missing", False),
+    ]
+
+
 def test_database_settings_come_from_a_file(spark, awkward_dir, tmp_path):
     settings, saved = tmp_path / "database.json", str(tmp_path / "counts")
     settings.write_text(json.dumps({"url": Database.private(spark).url, "max_writers": 1}))

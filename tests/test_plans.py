@@ -9,7 +9,7 @@ from cartload.jobs import JOB_GROUPS
 from cartload.operators.dumps import latest_files, parse_dumps
 from cartload.operators.frames import join_summary
 from cartload.operators.sales_model import sales_fact
-from cartload.plans.quality.row_counts import table_row_counts, validation_summary
+from cartload.plans.quality.row_counts import table_row_counts, validate_tables, validation_summary
 from cartload.plans.reports.sales import sales_by_country
 from cartload.plans.warehouse.star import serve_sql
 from cartload.retail import TABLES
@@ -57,7 +57,8 @@ def test_counting_dump_lines_decodes_no_values(spark, sample_dir):
 
 @pytest.mark.parametrize("job", JOB_GROUPS["Checks"] + JOB_GROUPS["Profiles"] + JOB_GROUPS["Reports"])
 def test_no_nested_loops_and_no_python_in_the_plan(spark, awkward_dir, job):
-    plan = job(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    options = {"expected_rows": {"offices": 4}} if job is validate_tables else {}
+    plan = job(spark, awkward_dir, **options)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
