@@ -14,12 +14,12 @@ from cartload.sources.tables import SourceTables
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
     """Find the pairs of products that share at least `min_orders` orders, with their confidence and lift."""
     entries = _entries(spark, data_dir)
-    n_orders = overall(entries, F.count_distinct("basket"))
-    confidence = F.col("n_both") / F.col("n_a")
+    n_orders = overall(entries, F.count_distinct("basket")).cast("double")
+    lift = F.col("n_both") * n_orders / (F.col("n_a").cast("double") * F.col("n_b"))
     return (
         baskets.frequent_pairs(entries, min_orders)
         .withColumnsRenamed({"name_a": "product_a", "name_b": "product_b"})
-        .withColumns({"confidence": confidence, "lift": confidence * n_orders / F.col("n_b")})
+        .withColumns({"confidence": F.col("n_both") / F.col("n_a"), "lift": lift})
     )
 
 

@@ -41,7 +41,7 @@ def stream_dump_loads(
         batch.append(held, arrived)
 
     drain(stream_dumps(spark, data_dir, files_per_batch), lake, "dump_loads", write)
-    stored = current_dump_rows(lake).groupBy(*FILE_TABLE).count()
+    stored = rows.read().groupBy(*FILE_TABLE).count()
     return (
         mark_current(held.read())
         .withColumn("n_files", F.count("*").over(Window.partitionBy("source_id", "table_name")))
