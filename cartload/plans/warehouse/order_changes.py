@@ -10,6 +10,7 @@ from cartload.functions.money import money_sum
 from cartload.functions.text import fold
 from cartload.operators import sales_model as model
 from cartload.operators.changes import IS_LIVE, newer_changes, unversioned, validity_periods
+from cartload.operators.frames import union_all
 from cartload.retail import ORDER_HEADERS
 from cartload.sources.lake import Lake, clustered
 from cartload.sources.scratch import materialize
@@ -58,8 +59,8 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     pending = materialize(newer_changes(applied.read(), changes, _ORDER).drop("replaced"))
     stored = fact.read()
     entering = materialize(_monthly_fact(tables, pending.where(IS_LIVE)))
-    moving = stored.join(pending, _ORDER, "left_semi").unionByName(entering)
-    months = [month for (month,) in moving.select("order_month").distinct().collect()]
+    leaving = stored.select(*_ORDER, "order_month").distinct().join(pending, _ORDER, "left_semi")
+    months = [month for (month,) in union_all([leaving, entering]).select("order_month").distinct().collect()]
     if months:
         staying = stored.where(F.col("order_month").isin(months)).join(pending, _ORDER, "left_anti")
         fact.replace_partitions(clustered(staying.unionByName(entering), fact.partition_by), months)

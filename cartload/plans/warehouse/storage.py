@@ -79,15 +79,18 @@ def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def maintain_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Compact the small files of every table in a lake, and list the folders that no table uses any more.
+    """Compact the small files of a lake's growing tables, and list the folders that no table uses any more.
 
-    Run it while no other job writes to the lake. The folders listed are left for a retention rule to expire.
+    A table written in one piece stays where it is, because the catalog may point at it. Run this while no other job
+    writes to the lake. The folders listed are left for a retention rule to expire.
     """
     lake = Lake(spark, lake_dir)
     unused = []
     for name in lake.table_names():
-        compact(lake.table(name))
-        unused += [(name, folder) for folder in lake.table(name).unused_folders()]
+        table = lake.table(name)
+        if len(table.manifest().writes) > 1:
+            compact(table)
+        unused += [(name, folder) for folder in table.unused_folders()]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")
 
 

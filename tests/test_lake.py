@@ -97,6 +97,11 @@ def test_maintenance_keeps_rows_and_marks_of_every_kind_of_table(spark, lake):
     assert unused and not any(f"{table.path}/{used}" in unused for table in tables for used in table.manifest().folders)
 
 
+def test_maintenance_does_not_retire_a_folder_that_the_catalog_points_at(spark, lake):
+    Namespace(lake).replace("t", spark.range(8, numPartitions=4))
+    assert maintain_lake(spark, lake.root).isEmpty()
+
+
 def test_sql_sees_every_finished_table_and_takes_parameters_as_values(spark, lake):
     lake.write("names", spark.createDataFrame([("a",), ("x' OR '1'='1",)], "name string"))
     with crash_before_publishing("unfinished"):
