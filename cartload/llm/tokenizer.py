@@ -16,7 +16,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from cartload.llm.batches import unpack_lists
-from cartload.llm.word_cache import WordCache, split_words
+from cartload.llm.word_cache import SPECIAL_START, WordCache, split_words
 
 ID_BYTES = 4
 
@@ -97,6 +97,7 @@ def _works_word_by_word(settings: dict[str, Any]) -> bool:
         _steps(settings) in (_SPACE_KEEPING_STEPS, _SPACE_DROPPING_STEPS)
         and not settings["model"].get("dropout")
         and len(added_words) == len(added)
+        and all(token["content"].startswith(SPECIAL_START) for token in added)
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
     )
 

@@ -13,6 +13,8 @@ from cartload.llm.batches import offsets_of, slices
 
 # The marks before which a word is cut off.
 PUNCTUATION = '!"#$%&()*,.:;?'
+# No cut falls in the white space before this character, since a tokenizer ends a text where a special token starts.
+SPECIAL_START = "<"
 
 _CACHE_BYTES = 32 << 20
 _BYTES_PER_CALL = 128 << 10
@@ -67,7 +69,8 @@ _OTHER, _SPACE, _VISIBLE, _LETTER, _MARK = range(5)
 
 
 def _kind_of(byte: int) -> int:
-    for kind, characters in ((_SPACE, " \n"), (_LETTER, string.ascii_letters), (_MARK, PUNCTUATION)):
+    listed = {_SPACE: " \n", _LETTER: string.ascii_letters, _MARK: PUNCTUATION, _OTHER: SPECIAL_START}
+    for kind, characters in listed.items():
         if chr(byte) in characters:
             return kind
     # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
