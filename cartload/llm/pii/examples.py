@@ -36,6 +36,8 @@ _HARMLESS = (
     "####",
     "########",
     "## ## ## ## ## ## ## ##",
+    "+# ## ## ## ## ## ## ## ## ##",
+    "+##.###### (###.###) -##.######",
     "$##########",
     "################ bytes",
     "#.################",
