@@ -10,9 +10,19 @@ _WINDOWS_1252_EXTRAS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore"
 _STORABLE_RUN = rf"[\x00-\xFF{_WINDOWS_1252_EXTRAS}]+"
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's own rules. Plain `lower` follows the JVM's locale, so Turkish machines would differ."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
+def fold_sql(expression: str) -> str:
+    """`fold` as SQL text."""
+    return f"CAST(lower(rtrim({expression}) COLLATE UNICODE) AS STRING)"
+
+
 def fold(text: Column | str) -> Column:
     """The form in which the source compares text: lower case, without trailing spaces."""
-    return F.lower(F.rtrim(text))
+    return lower_case(F.rtrim(text))
 
 
 def label(text: Column | str) -> Column:
@@ -32,4 +42,4 @@ def count_unstorable(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of two or more letters in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)

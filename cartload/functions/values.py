@@ -6,6 +6,7 @@ Each function gives a SQL expression as text. A table needs several for each of
 
 from __future__ import annotations
 
+from cartload.functions.text import fold_sql
 from cartload.schema import ColumnSpec, TableSpec
 
 NULL_TEXT = "<null>"
@@ -78,7 +79,7 @@ def row_text_sql(spec: TableSpec) -> str:
 
 def comparable_sql(column: ColumnSpec) -> str:
     """A typed value as the source compares it: text ignores case and trailing spaces."""
-    return f"lower(rtrim({column.identifier}))" if column.is_string else column.identifier
+    return fold_sql(column.identifier) if column.is_string else column.identifier
 
 
 def key_text_sql(spec: TableSpec) -> str:

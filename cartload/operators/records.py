@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.functions.text import decode_utf8, lower_case
 from cartload.operators.frames import literal_rows
 from cartload.schema import TableSpec
 from cartload.sources.scratch import materialize
@@ -26,7 +27,7 @@ def staged_records(staged_rows: DataFrame, specs: Sequence[TableSpec]) -> DataFr
     return staged_rows.withColumns(
         {
             "declared_table": declared_table(specs),
-            "column_names": F.expr("transform(cells.column_name, name -> lower(name))"),
+            "column_names": F.transform("cells.column_name", lower_case),
             "raw_values": F.col("cells.raw_value"),
         }
     )
@@ -46,6 +47,11 @@ def bind_columns(records: DataFrame, spec: TableSpec, keep: Sequence[str] = ())
     return records.where(F.col("declared_table") == spec.name).selectExpr(*values, *keep)
 
 
+def valid_text(bound: DataFrame, spec: TableSpec) -> DataFrame:
+    """Repair the text columns of bound records whose values were given as bytes. Blobs keep theirs."""
+    return bound.withColumns({column.name: decode_utf8(column.name) for column in spec.columns if column.is_string})
+
+
 def value_named_sql(name_sql: str) -> str:
     """A SQL expression for a record's raw value of the column whose name `name_sql` gives."""
     return f"get(raw_values, CAST(array_position(column_names, {name_sql}) AS INT) - 1)"
