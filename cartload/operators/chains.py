@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.frames import join_summary
-from cartload.sources.scratch import materialize_measured
+from cartload.sources.scratch import advance, materialize_measured
 
 
 def resolve_chains(links: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def resolve_chains(links: DataFrame) -> DataFrame:
             depth=F.expr("depth + 1 + ahead.depth"),
             path=F.concat_ws("/", "ahead.path", "path"),
         )
-        state, n_open = materialize_measured(doubled, F.count("next"))
+        state, n_open = advance(state, doubled, F.count("next"))
     ended = F.col("next").isNull()
     details = (F.when(ended, F.col(name)).alias(name) for name in ("top", "depth", "path"))
     return state.select("node", F.when(ended, F.col("status")).otherwise("loop").alias("status"), *details)
@@ -51,7 +51,7 @@ def pass_down_levels(links: DataFrame) -> DataFrame:
         level = F.least("level", F.col("ahead.level") + distance)
         changed = ~level.eqNullSafe(F.col("level"))
         doubled = _double(state.withColumn("changed", F.lit(False)), level=level, changed=changed)
-        state, n_changed = materialize_measured(doubled, F.count_if("changed"))
+        state, n_changed = advance(state, doubled, F.count_if("changed"))
         distance *= 2
     return state.select("node", "level")
 
@@ -64,7 +64,7 @@ def pass_up_marks(links: DataFrame) -> DataFrame:
         n_marked_before = n_marked
         reached = state.where("marked").selectExpr("next AS node", "true AS reached").distinct()
         doubled = _double(state).join(reached, "node", "left").withColumn("marked", F.coalesce("reached", "marked"))
-        state, n_marked = materialize_measured(doubled.drop("reached"), F.count_if("marked"))
+        state, n_marked = advance(state, doubled.drop("reached"), F.count_if("marked"))
     return state.where("marked").select("node")
 
 
@@ -82,7 +82,7 @@ def totals_below(links: DataFrame, measures: Sequence[str]) -> DataFrame:
         passed_up = state.groupBy(F.col("next").alias("node")).agg(sums)
         added = {name: F.col(name) + F.coalesce(F.col("sums")[name], F.lit(0)) for name in measures}
         doubled = _double(state).join(passed_up, "node", "left").withColumns(added)
-        state, n_open = materialize_measured(doubled.drop("sums"), F.count("next"))
+        state, n_open = advance(state, doubled.drop("sums"), F.count("next"))
     shared = join_summary(state, state.where("loop IS NOT NULL").groupBy("loop").agg(sums), ["loop"])
     return shared.select("node", *(F.coalesce(F.col("sums")[name], name).alias(name) for name in measures))
 
@@ -99,7 +99,7 @@ def _loop_members(links: DataFrame) -> DataFrame:
     while now.n_nodes and now != before:
         before = now
         doubled = _double(state, loop=F.least("loop", "ahead.loop")).where("next IS NOT NULL")
-        state, now = materialize_measured(doubled.join(state.selectExpr("next AS node"), "node", "left_semi"), progress)
+        state, now = advance(state, doubled.join(state.selectExpr("next AS node"), "node", "left_semi"), progress)
     return state.select("node", "loop")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.frames import join_summary
-from cartload.sources.scratch import materialize_measured
+from cartload.sources.scratch import advance, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while now != before:
         before = now
-        stars, now = materialize_measured(_small_star(_large_star(stars)), progress)
+        stars, now = advance(stars, _small_star(_large_star(stars)), progress)
     return stars.selectExpr("high AS node", "low AS component")
 
 

@@ -27,9 +27,25 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application created, if it is still there."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+def move(spark: SparkSession, origin: str, target: str) -> None:
+    """Give a file or folder a new path, at which there is nothing yet."""
+    (system, old), (_, new) = _locate(spark, origin), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"could not move {origin} to {target}")
+
+
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names in a folder that match a glob pattern, in order; none if there is no such folder."""
-    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+    """The paths, relative to a folder, that match a glob pattern, in order; none if there is no such folder."""
+    paths = (status.getPath().toString() for status in _matches(spark, folder, pattern))
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
 
 def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
@@ -79,5 +95,5 @@ def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObj
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

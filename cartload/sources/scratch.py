@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartload.session import is_single_process
 from cartload.sources import files
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_to_release: ContextVar[list[DataFrame]] = ContextVar("to_release")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing uses yet."""
@@ -23,13 +29,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkS
 
     This cuts the lineage in a way that survives the loss of executors, fixes values that would differ if
     computed again, and tells the planner the real size of the result before it chooses a join. The files
-    last until the application ends.
+    last until they are released or the application ends.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.partitionBy(*partition_by).parquet(path)
     files.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    _to_release.get([]).append(stored)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -39,6 +48,32 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["measure"]
 
 
+def advance(state: DataFrame, following: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """One pass of a loop: `materialize_measured` the following state, and release the one that it came from."""
+    stored = materialize_measured(following, measure)
+    release(state)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a result of `materialize` that nothing will read again."""
+    if path := _folders.pop(stored, None):
+        files.remove(stored.sparkSession, path)
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release everything that is materialized inside the block when it ends."""
+    token = _to_release.set([])
+    try:
+        yield
+    finally:
+        made = _to_release.get()
+        _to_release.reset(token)
+        for stored in made:
+            release(stored)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
