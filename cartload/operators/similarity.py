@@ -9,27 +9,18 @@ from pyspark.sql import functions as F
 
 from cartload.operators.frames import join_summary
 from cartload.operators.ordered import Ordering
-from cartload.operators.pairs import tiled_join
-from cartload.session import shuffle_partitions
+from cartload.operators.pairs import ROWS_PER_TILE, tiled_join
 from cartload.sources.scratch import materialize
 
-LARGEST_SMALL_BLOCK = 8_192
 
-
-def close_texts(rows: DataFrame, max_distance: int, largest_small_block: int = LARGEST_SMALL_BLOCK) -> DataFrame:
+def close_texts(rows: DataFrame, max_distance: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """For rows of `id`, `block` and `text`: all pairs `id_a` < `id_b` of a block within an edit `distance`.
 
-    Equal texts are compared as one. Small blocks are searched by a few cheap keys per text. Large ones need hundreds
-    of keys per text, which only nearly equal texts share, so the work stays linear however large a block is.
+    Equal texts are compared as one. Where very many texts of a block share a piece, their comparisons are tiled.
     """
-    texts = rows.select("block", "text").distinct()
-    texts = join_summary(texts, texts.groupBy("block").count(), ["block"], "inner")
-    texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    spread = texts.repartition(shuffle_partitions(rows.sparkSession), "text_id")
-    is_small = F.col("count") <= largest_small_block
+    texts = materialize(rows.select("block", "text").distinct().withColumn("text_id", F.monotonically_increasing_id()))
     near = (
-        _sharing_a_piece(spread.where(is_small), max_distance)
-        .unionByName(_sharing_a_shortening(spread.where(~is_small), max_distance))
+        _sharing_a_piece(texts, max_distance, rows_per_tile)
         .select("a", "b", F.levenshtein("text_a", "text_b", max_distance).alias("distance"))
         .where("distance > 0")
         .distinct()
@@ -38,13 +29,13 @@ def close_texts(rows: DataFrame, max_distance: int, largest_small_block: int = L
     owners = materialize(rows.join(texts, ["block", "text"]).select("id", "text_id"))
     one_side = materialize(near.join(owners.toDF("one", "a"), "a"))
     return (
-        tiled_join(one_side, owners.toDF("other", "b"), "b")
+        tiled_join(one_side, owners.toDF("other", "b"), "b", rows_per_tile)
         .where("a != b OR one < other")
         .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "distance")
     )
 
 
-def _sharing_a_piece(texts: DataFrame, k: int) -> DataFrame:
+def _sharing_a_piece(texts: DataFrame, k: int, rows_per_tile: int) -> DataFrame:
     """Candidate pairs: of a text cut into k + 1 pieces, k edits leave one whole and move it only a little.
 
     This is Pass-Join (Li et al., 2011). Each text looks for the pieces of texts that are up to k shorter.
@@ -52,7 +43,7 @@ def _sharing_a_piece(texts: DataFrame, k: int) -> DataFrame:
 
     def piece_key(shift: str) -> Column:
         start, end = (f"(({piece}) * length DIV {k + 1})" for piece in ("piece", "piece + 1"))
-        return F.expr(f"xxhash64(length, piece, substring(text, {start} + {shift} + 1, {end} - {start})) AS key")
+        return F.expr(f"xxhash64(block, length, piece, substring(text, {start} + {shift} + 1, {end} - {start})) AS key")
 
     pieces = texts.withColumn("piece", F.expr(f"explode(sequence(0, {k}))"))
     offered = pieces.withColumn("length", F.char_length("text")).select("block", piece_key("0"), "text_id", "text")
@@ -63,34 +54,14 @@ def _sharing_a_piece(texts: DataFrame, k: int) -> DataFrame:
         .withColumn("length", F.char_length("text") - F.col("extra"))
         .select("block", piece_key("shift"), "text_id", "text", "extra")
     )
+    sides = offered.toDF("block_a", "key", "a", "text_a"), sought.toDF("block_b", "key", "b", "text_b", "extra")
     return (
-        offered.toDF("block", "key", "a", "text_a")
-        .join(sought.toDF("block", "key", "b", "text_b", "extra").hint("merge"), ["key", "block"])
-        .where("extra > 0 OR a < b")
+        tiled_join(*sides, "key", rows_per_tile)
+        .where("block_a = block_b AND (extra > 0 OR a < b)")
         .select("a", "b", "text_a", "text_b")
     )
 
 
-def _sharing_a_shortening(texts: DataFrame, k: int) -> DataFrame:
-    """Candidate pairs: texts that are k edits apart become equal when up to k characters are deleted from each."""
-    forms = texts.selectExpr("text_id", "xxhash64(block) AS block", "text AS form", "1 AS cut")
-    for _ in range(k):
-        # Cuts never move left, so each set of positions comes once. A cut past the end deletes nothing.
-        forms = forms.withColumn("cut", F.expr("explode(sequence(cut, char_length(form) + 1))"))
-        forms = forms.withColumn("form", F.expr("overlay(form PLACING '' FROM cut FOR 1)"))
-    forms = forms.select("text_id", F.xxhash64("block", "form"))
-    return (
-        forms.toDF("a", "form")
-        .join(forms.toDF("b", "form").hint("merge"), "form")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
-        .join(texts.selectExpr("text_id AS a", "block", "text AS text_a"), "a")
-        .join(texts.selectExpr("text_id AS b", "block", "text AS text_b"), ["b", "block"])
-        .drop("block")
-    )
-
-
 def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> DataFrame:
     """For distinct rows of `owner` and `item`: all pairs `owner_a` < `owner_b` of enough Jaccard `similarity`.
 

@@ -120,8 +120,8 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_distance", "largest_small_block"), [(1, 0), (2, 0), (2, 1000), (3, 1000)])
-def test_close_texts(spark, draw, max_distance, largest_small_block):
+@pytest.mark.parametrize(("max_distance", "rows_per_tile"), [(1, 8), (2, 8), (2, 1000), (3, 1000)])
+def test_close_texts(spark, draw, max_distance, rows_per_tile):
     def variant(text):
         for _ in range(draw.randint(0, 3)):
             place = draw.randint(0, len(text))
@@ -132,7 +132,7 @@ def test_close_texts(spark, draw, max_distance, largest_small_block):
     rows = [(n, draw.randint(0, 1), variant(draw.choice(stems))) for n in range(300)]
     pairs = [(a[0], b[0], edit_distance(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1]]
     texts = spark.createDataFrame(rows, "id long, block int, text string")
-    found = close_texts(texts, max_distance, largest_small_block)
+    found = close_texts(texts, max_distance, rows_per_tile)
     assert rows_of(found) == in_order(pair for pair in pairs if pair[2] <= max_distance)
 
 
