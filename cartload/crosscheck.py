@@ -15,7 +15,7 @@ from cartload.retail import TABLES
 
 
 def crosscheck_sql(name: str) -> str:
-    """The complete query of that name, over tables named like the eight declared ones and the four feeds."""
+    """The complete query of that name, over tables named like the eight declared ones and the feeds."""
     parts: dict[str, str] = {}
 
     def add(source: str, alias: str) -> None:

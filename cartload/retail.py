@@ -1,4 +1,4 @@
-"""The retailer's eight declared tables, and the four raw feeds that supply them."""
+"""The retailer's eight declared tables, and the raw feeds that supply them."""
 
 from cartload.schema import ColumnSpec, TableSpec
 
@@ -120,16 +120,18 @@ PRODUCTS = TableSpec(
 TABLES = (CUSTOMERS, EMPLOYEES, OFFICES, ORDER_DETAILS, ORDER_HEADERS, PAYMENTS, PRODUCT_LINES, PRODUCTS)
 TABLE_NAMES = [spec.name for spec in TABLES]
 
+# The change log of each table that has one. Every log numbers its own changes, and all share one clock.
+CHANGE_LOGS = {ORDER_HEADERS: "order_changes", ORDER_DETAILS: "line_changes", PAYMENTS: "payment_changes"}
+
+_FILE_LINES = "source_id bigint, dump_date date, line_no bigint, line_bytes binary"
+_CHANGE = "change_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz"
 FEED_SCHEMAS = {
-    "dump_lines": "source_id bigint, dump_date date, line_no bigint, line_bytes binary",
+    "dump_lines": _FILE_LINES,
+    "export_lines": _FILE_LINES,
     "expected_counts": "source_id bigint, dump_date date, table_name string, expected_rows bigint",
-    "staged_rows": (
-        "row_id bigint, table_name string, cells array<struct<column_name: string, raw_value: string>>"
-    ),
-    "order_changes": (
-        "change_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz, "
-        + ORDER_HEADERS.ddl
-    ),
+    "staged_rows": "row_id bigint, table_name string, cells array<struct<column_name: string, raw_value: string>>",
+    "order_notes": "note_id bigint, order_number bigint, written_at timestamp_ntz, note_text string",
+    **{log: f"{_CHANGE}, {spec.ddl}" for spec, log in CHANGE_LOGS.items()},
 }
 
 SCHEMAS = {spec.name: spec.ddl for spec in TABLES} | FEED_SCHEMAS

@@ -40,7 +40,7 @@ HOT_CUSTOMER = 20
 
 
 def awkward_tables(seed=7):
-    """All twelve tables as lists of dicts, in no particular order."""
+    """The tables and feeds as lists of dicts, in no particular order."""
     draw = random.Random(seed)
     tables = {
         "offices": [_row(draw, "offices", office_code=code, territory=area) for code, area in _OFFICES],
@@ -57,6 +57,10 @@ def awkward_tables(seed=7):
     tables["dump_lines"], tables["expected_counts"] = _dumps(draw)
     for rows in tables.values():
         draw.shuffle(rows)
+    tables["line_changes"] = _edits(draw, tables["orderdetails"][-90:] + _lines(draw)[-60:], "product_code", "price_each")
+    tables["payment_changes"] = _edits(draw, tables["payments"][:40] + _payments(draw)[:30], "check_number", "amount")
+    notes = ({"order_number": draw.randint(1, 300), "note_text": draw.choice([None, *TEXTS])} for _ in range(60))
+    tables["order_notes"] = [note | {"note_id": number} for number, note in enumerate(notes)]
     return tables
 
 
@@ -202,6 +206,18 @@ def _changes(draw):
     return rows
 
 
+def _edits(draw, rows, text_key, amount):
+    """A log over these rows, with keys in other spellings, tied times and repeated deliveries."""
+    log = []
+    for change_id in draw.sample(range(1000), 200):
+        row, moment = draw.choice(rows), datetime(2025, 2, draw.randint(1, 3))
+        change = {"change_id": change_id, "op": draw.choice("IUUDd"), "changed_at": moment, "received_at": moment}
+        respelled = draw.choice([row[text_key], row[text_key].upper() + " "])
+        edited = row | {text_key: respelled, amount: _money(draw, "-5", "0", "7.25", "300")}
+        log += [change | edited] * draw.choice([1, 1, 2])
+    return draw.sample(log, len(log))
+
+
 def _raw_value(draw, column, fault_rate):
     if draw.random() < fault_rate:
         long_text = "🚂" * (column.max_length or 5000)

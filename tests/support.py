@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartload.crosscheck import crosscheck_sql
-from cartload.retail import TABLES
+from cartload.retail import CHANGE_LOGS, TABLES
 from cartload.sources.lake import LakeTable
 
 _ARROW_TYPES = {
@@ -25,18 +25,16 @@ _ARROW_TYPES = {
 }
 _FILE = [("source_id", pa.int64()), ("dump_date", pa.date32())]
 _CELL = pa.struct([("column_name", pa.string()), ("raw_value", pa.string())])
+_TIME = pa.timestamp("us")
+_CHANGE = [("change_id", pa.int64()), ("op", pa.string()), ("changed_at", _TIME), ("received_at", _TIME)]
 _FIELDS = {spec.name: [(c.name, _ARROW_TYPES[c.spark_type]) for c in spec.columns] for spec in TABLES}
 _FIELDS |= {
     "dump_lines": [*_FILE, ("line_no", pa.int64()), ("line_bytes", pa.binary())],
     "expected_counts": [*_FILE, ("table_name", pa.string()), ("expected_rows", pa.int64())],
     "staged_rows": [("row_id", pa.int64()), ("table_name", pa.string()), ("cells", pa.list_(_CELL))],
-    "order_changes": [
-        ("change_id", pa.int64()),
-        ("op", pa.string()),
-        ("changed_at", pa.timestamp("us")),
-        ("received_at", pa.timestamp("us")),
-        *_FIELDS["order_headers"],
-    ],
+    "export_lines": [*_FILE, ("line_no", pa.int64()), ("line_bytes", pa.binary())],
+    "order_notes": [("note_id", pa.int64()), ("order_number", pa.int64()), ("note_text", pa.string())],
+    **{log: [*_CHANGE, *_FIELDS[spec.name]] for spec, log in CHANGE_LOGS.items()},
 }
 
 
@@ -50,7 +48,7 @@ def land(folder, table, rows):
 
 
 def write_tables(folder, tables, n_files=1):
-    """Write all twelve tables; those not given are empty."""
+    """Write all tables and feeds; those not given are empty."""
     for name in _FIELDS:
         for part in range(n_files):
             land(folder, name, tables.get(name, [])[part::n_files])
@@ -133,3 +131,8 @@ def crash_before_publishing(table_name, after_writes=0):
 
     with mock.patch.object(LakeTable, "publish", publish_or_crash), pytest.raises(Exception, match="made-up crash"):
         yield
+
+
+def as_a_new_run():
+    """Let the jobs inside see the lake's files as those of an earlier run."""
+    return mock.patch("cartload.sources.lake._own_writes", set())
