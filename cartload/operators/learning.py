@@ -1,22 +1,21 @@
-"""Model fitting that several jobs share. Models are fitted by Spark ML on all rows, and applied in the JVM."""
+"""Model fitting that several jobs share. Models are fitted on all rows, and applied in the JVM."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.operators.frames import union_all
-from cartload.session import concurrently
+from cartload.operators.frames import join_summary
 from cartload.sources.scratch import materialize, materialize_measured
 
 _RIDGE = 1e-3
-_VOCABULARY_SIZE = 2**18
+# Scores are added up as decimals, so that a sum does not depend on the order of its terms.
+EXACT_SCORE = "decimal(18,9)"
 
 
 def k_means(n_clusters: int, seed: int) -> KMeans:
@@ -47,24 +46,26 @@ def cross_predict_labels(documents: DataFrame, fallback: str | None, n_folds: in
 
     Documents are dealt into folds by id, and each fold is predicted by a model fitted on the other folds. So no
     prediction has seen its own label. Where those have no labels at all, the prediction is `fallback`. The model is
-    complement naive Bayes, which does not let large classes crowd out small ones.
+    complement naive Bayes, which does not let large classes crowd out small ones. It is only counts, so it stays a table,
+    and every term takes part however many there are.
     """
-    # A term that all documents share keeps the vocabulary from being empty.
-    documents = documents.withColumn("terms", F.array_append("terms", ""))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
     fold = F.pmod(F.xxhash64("id"), F.lit(n_folds)).alias("fold")
-    documents = materialize(counter.fit(documents).transform(documents).select("id", "label", "features", fold))
-    # One row per fold and class: no more than the models themselves hold.
-    seen = documents.select("fold", "label").dropna().distinct().collect()
+    documents = materialize(documents.select("id", "label", F.array_distinct("terms").alias("terms"), fold))
+    occurrences = documents.select("id", "label", "fold", F.explode("terms").alias("term"))
+    others = F.explode(F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(n_folds - 1)), F.col("fold")))
+    counts = occurrences.dropna(subset="label").groupBy("fold", "label", "term").count()
+    # From here on, a fold's rows are what the other folds say.
+    counts = counts.withColumn("fold", others).groupBy("fold", "label", "term").agg(F.sum("count").alias("n"))
+    in_any_class = F.sum("n").over(Window.partitionBy("fold", "term"))
+    gain = F.log((in_any_class + 1) / (in_any_class - F.col("n") + 1)).cast(EXACT_SCORE)
+    weights = materialize(counts.withColumn("gain", gain).withColumnRenamed("label", "predicted"))
 
-    def predict(fold_no: int) -> DataFrame:
-        own = documents.where(F.col("fold") == fold_no)
-        labels = sorted({row.label for row in seen if row.fold != fold_no})
-        if len(labels) < 2:
-            return own.withColumn("predicted", F.lit(labels[0] if labels else fallback).cast("string"))
-        others = documents.where((F.col("fold") != fold_no) & F.col("label").isNotNull())
-        numbered = others.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        model = NaiveBayes(labelCol="class", modelType="complement").fit(numbered)
-        return model.transform(own).withColumn("predicted", F.get(F.lit(labels), F.col("prediction").cast("int")))
-
-    return union_all(concurrently(documents.sparkSession, predict, range(n_folds))).select("id", "label", "predicted")
+    totals = weights.groupBy("fold").agg((F.sum("n") + F.count_distinct("term")).alias("smoothed_total"))
+    classes = weights.groupBy("fold", "predicted").agg(F.sum("n").alias("n")).join(totals, "fold")
+    classes = materialize(classes.selectExpr("fold", "predicted", "ln(smoothed_total - n) AS per_term"))
+    matched = materialize(occurrences.join(weights, ["fold", "term"]).select("id", "term", "predicted", "gain"))
+    n_known = matched.groupBy("id").agg(F.count_distinct("term").alias("n_known"))
+    gains = matched.groupBy("id", "predicted").agg(F.sum("gain").alias("gain"))
+    scored = join_summary(documents, n_known, ["id"]).join(classes, "fold", "left").join(gains, ["id", "predicted"], "left")
+    best = F.expr("min_by(predicted, (-coalesce(n_known, 0) * per_term - coalesce(gain, 0), per_term, predicted))")
+    return scored.groupBy("id", "label").agg(F.coalesce(best, F.lit(fallback)).alias("predicted"))

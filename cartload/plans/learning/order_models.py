@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.text import words
 from cartload.operators import sales_model as model
 from cartload.operators.frames import overall
-from cartload.operators.learning import k_means, predict_probability
-from cartload.sources.scratch import materialize, materialize_measured
-from cartload.sources.tables import SourceTables
+from cartload.operators.learning import predict_probability
+from cartload.operators.topics import cluster_wordings
+from cartload.sources.scratch import materialize
+from cartload.sources.tables import SourceTables, read_table
 
-_LONGEST_USUAL_DAYS = 30
 _SHRINKAGE_ORDERS = 20
-_HASHED_WORDS = 2**14
-_SEEDING_COPIES = 5_000
 _WORDS_PER_TOPIC = 5
 _RAREST_TOP_WORD = 0.1
 _TROUBLED_STATUSES = {"n_on_hold": "on hold", "n_disputed": "disputed", "n_cancelled": "cancelled"}
@@ -57,22 +54,37 @@ def late_shipment_prediction(spark: SparkSession, data_dir: str, cutoff: date =
     return scored.select("order_number", "was_late", "probability")
 
 
-def order_comment_topics(spark: SparkSession, data_dir: str, n_topics: int = 20, seed: int = 42) -> DataFrame:
+def order_comment_topics(spark: SparkSession, data_dir: str, n_topics: int = 20) -> DataFrame:
     """Discover the recurring themes of order comments, and which of them go with held, disputed or cancelled orders.
 
     Comments are short and repeat themselves, so their distinct sets of words are clustered, by k-means on TF-IDF,
     weighted by their orders. The status takes no part in that. There is one row per topic, the largest first.
     """
+    return _topics(model.orders(SourceTables(spark, data_dir)).withColumnRenamed("comments", "text"), n_topics)
+
+
+def order_note_topics(spark: SparkSession, data_dir: str, n_topics: int = 20) -> DataFrame:
+    """Discover what staff write about in their free notes, and which themes go with held, disputed or cancelled orders.
+
+    The result is like that of `order_comment_topics`, but counts notes. One whose order is missing has no status.
+    """
+    notes = read_table(spark, data_dir, "order_notes").withColumnRenamed("note_text", "text")
+    with_status = notes.join(model.orders(SourceTables(spark, data_dir)), "order_number", "left")
+    return _topics(with_status, n_topics).withColumnRenamed("n_orders", "n_notes")
+
+
+def _topics(texts: DataFrame, n_topics: int) -> DataFrame:
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     troubled = [F.count_if(F.col("status_key") == status).alias(name) for name, status in _TROUBLED_STATUSES.items()]
-    wordings = (
-        model.orders(SourceTables(spark, data_dir))
-        .where("comments IS NOT NULL")
-        .groupBy(F.sort_array(F.array_except(words("comments"), stop_words)).alias("words"))
+    wordings = materialize(
+        texts.where("text IS NOT NULL")
+        .groupBy(F.sort_array(F.array_except(words("text"), stop_words)).alias("words"))
         .agg(F.count("*").alias("n_orders"), *troubled, F.min("order_number").alias("example_order"))
         .where("size(words) > 0")
+        .withColumn("id", F.md5(F.array_join("words", " ")))
     )
-    clustered = _cluster(wordings, n_topics, seed)
+    clusters = cluster_wordings(wordings.withColumnRenamed("n_orders", "weight"), n_topics)
+    clustered = wordings.join(clusters, "id")
 
     by_orders = Window.partitionBy("cluster").orderBy(F.desc("n_orders"), "word")
     top_words = (
@@ -105,22 +117,4 @@ def order_comment_topics(spark: SparkSession, data_dir: str, n_topics: int = 20,
 
 
 def _log_days_until(name: str) -> Column:
-    return F.log1p(F.least(F.greatest(F.datediff(name, "order_date"), F.lit(0)), F.lit(_LONGEST_USUAL_DAYS)))
-
-
-def _cluster(wordings: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    wordings, (n_wordings, n_orders) = materialize_measured(wordings, F.struct(F.count("*"), F.sum("n_orders")))
-    if min(n_clusters, n_wordings) < 2:
-        return wordings.withColumn("cluster", F.lit(0))
-    # Spark picks the first centres without regard to weights, and would spend them on rare wordings. So the weight
-    # of a common wording is spread over several copies of it.
-    n_copies = F.ceil(F.col("n_orders") * (_SEEDING_COPIES / n_orders))
-    copies = wordings.select("words", F.explode(F.array_repeat(F.col("n_orders") / n_copies, n_copies.cast("int"))))
-    stages = [
-        HashingTF(inputCol="words", outputCol="present", numFeatures=_HASHED_WORDS),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        k_means(min(n_clusters, n_wordings), seed).setWeightCol("weight"),
-    ]
-    fitted = Pipeline(stages=stages).fit(copies.toDF("words", "weight"))
-    return fitted.transform(wordings).select(*wordings.columns, "cluster")
+    return F.log1p(F.greatest(F.datediff(name, "order_date"), F.lit(0)))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import takewhile
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +16,19 @@ from cartload.operators.learning import cross_predict_labels
 from cartload.sources.scratch import materialize
 from cartload.sources.tables import SourceTables
 
-_SEASON_YEARS = 5
+# Only this share of the fitted growth is carried forward, as trends tend to flatten.
+_TREND_DAMPING = 0.5
+_SEASON_PENALTY = 1e-3
+_TREND_PENALTY = 0.1
 
 
 def product_line_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), n_months: int = 6
 ) -> DataFrame:
-    """Forecast each product line's revenue for the `n_months` (up to 12) from `cutoff`, beside what happened.
+    """Forecast each product line's revenue for the `n_months` from `cutoff`, beside what happened.
 
     `baseline` is the line's average month of the last year. `forecast` multiplies it by the season and the growth
-    of all lines together, which are far less noisy than one line's own. Only earlier months are used.
+    of all lines together, which are far less noisy than one line's own. All earlier months are used, and no others.
     """
     tables = SourceTables(spark, data_dir)
     first_month = F.lit(cutoff.replace(day=1))
@@ -36,14 +39,13 @@ def product_line_forecast(
         .agg(money_sum("revenue").alias("actual"))
     )
     history = monthly.where("month_no < 0").withColumn("revenue", F.col("actual").cast("double"))
-    recent = history.where(F.col("month_no") >= -12 * _SEASON_YEARS)
-    totals = dict(recent.groupBy("month_no").agg(F.greatest(F.sum("revenue"), F.lit(0.0))).collect())
+    totals = dict(history.groupBy("month_no").agg(F.sum("revenue")).collect())
     return (
         history.groupBy("line_key")
         .agg(F.expr("sum(IF(month_no >= -12, revenue, 0)) / 12 AS baseline"))
         .withColumn("month_no", F.explode(F.sequence(F.lit(0), F.lit(n_months - 1))))
         .join(monthly, ["line_key", "month_no"], "left")
-        .withColumn("factor", F.get(F.lit(_seasonal_factors(totals)), "month_no"))
+        .withColumn("factor", F.get(F.lit(_seasonal_factors(totals, n_months)), "month_no"))
         .select(
             "line_key",
             F.add_months(first_month, "month_no").alias("order_month"),
@@ -97,15 +99,19 @@ def product_line_classifier(spark: SparkSession, data_dir: str, n_folds: int = 5
     return cross_predict_labels(documents, first_line, n_folds).toDF("product_code", "filed_line", "predicted_line")
 
 
-def _seasonal_factors(totals: dict[int, float]) -> list[float]:
-    """From total revenue by month (-1 is the latest), each of the next 12 months as a multiple of last year's mean.
+def _seasonal_factors(totals: dict[int, float], n_months: int) -> list[float]:
+    """From total revenue by month (-1 is the latest), each of the next months as a multiple of last year's mean.
 
-    The season is averaged over the latest years with sales in every month, so that a first, partial year does not
-    bend it. Of the last year's growth, the square root is carried on.
+    The logarithm of revenue is fitted by a trend and an effect for each month of the year. A month weighs as much as its
+    revenue, so a first, partial one does not bend the season, and one without revenue says nothing of it.
     """
-    past = ([totals.get(month - 12 * back, 0.0) for month in range(12)] for back in range(1, _SEASON_YEARS + 1))
-    years = list(takewhile(all, past))
-    if not years:
-        return [1.0] * 12
-    growth = min(max(sum(years[0]) / sum(years[1]), 0.5), 2.0) ** 0.5 if len(years) > 1 else 1.0
-    return [growth * 12 * sum(months) / sum(map(sum, years)) for months in zip(*years)]
+    months = np.array(sorted(month for month, revenue in totals.items() if revenue > 0), int)
+    if not len(months):
+        return [1.0] * n_months
+    revenues = np.array([totals[month] for month in months])
+    design = np.column_stack([np.ones(len(months)), months / 12, np.eye(12)[months % 12]])
+    weighted, penalties = design.T * revenues / revenues.mean(), np.diag([0, _TREND_PENALTY] + [_SEASON_PENALTY] * 12)
+    _, growth, *season = np.linalg.solve(weighted @ design + penalties, weighted @ np.log(revenues))
+    shown = np.arange(-12, n_months)
+    levels = np.exp(_TREND_DAMPING * growth * shown / 12 + np.array(season)[shown % 12])
+    return (levels[12:] / levels[:12].mean()).tolist()

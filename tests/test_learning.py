@@ -3,12 +3,15 @@
 import math
 import os
 from collections import Counter, defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from cartload.jobs import JOB_GROUPS
+from cartload.operators.learning import cross_predict_labels
 from cartload.plans.learning.customer_models import customer_segments, product_recommendations, repurchase_prediction
 from cartload.plans.learning.order_models import late_shipment_prediction, order_comment_topics
 from cartload.plans.learning.product_models import product_line_classifier, product_line_forecast
@@ -19,8 +22,8 @@ BEFORE = "order_date < '2024-07-01'"
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def shop_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def shop_dir(request, test_data_dir):
+    return os.path.join(test_data_dir, request.param)
 
 
 def area_under_curve(scores, outcomes):
@@ -192,3 +195,47 @@ def test_models_answer_for_odd_and_empty_shops(spark, awkward_dir, empty_dir, jo
     for name, (least, most) in {"probability": (0, 1), "segment": (0, 4), "forecast": (0, 1e30)}.items():
         assert name not in frame or frame[name].between(least, most).all()
     assert "predicted_line" not in frame or set(frame.predicted_line) <= {"trams", "coupés", "unused"}
+
+
+def shop_of(folder, sales, **tables):
+    """A shop with one order for each tuple of customer, day, product codes and quantity."""
+    orders = [{"order_number": n, "customer_number": sale[0], "order_date": sale[1]} for n, sale in enumerate(sales)]
+    lines = [
+        {"order_number": n, "product_code": code, "quantity_ordered": quantity, "price_each": Decimal(1)}
+        for n, (_, _, codes, quantity) in enumerate(sales)
+        for code in codes
+    ]
+    products = [{"product_code": code, "product_line": "Trams"} for code in {line["product_code"] for line in lines}]
+    return write_tables(folder, {"order_headers": orders, "orderdetails": lines, "products": products} | tables)
+
+
+def test_a_forecast_learns_from_a_sixth_year_and_reaches_a_thirteenth_month(spark, tmp_path):
+    months = [date(year, month, 1) for year in range(2018, 2025) for month in range(1, 13) if (year, month) != (2023, 3)]
+    sales = [(1, month, "P", 400 if month == date(2018, 7, 1) else 100) for month in months]
+    forecast = dict(product_line_forecast(spark, shop_of(tmp_path, sales), n_months=14)["order_month", "forecast"].collect())
+    assert forecast[date(2025, 7, 1)] > 1.2 * forecast[date(2025, 8, 1)] > 0
+
+
+def test_one_shared_order_of_rare_products_outweighs_a_bestseller(spark, tmp_path):
+    day = date(2024, 1, 1)
+    sales = [(1, day, "AB", 1), (2, day, "A", 1), *((n, day, "Z", 1) for n in range(3, 60))]
+    data_dir = shop_of(tmp_path, sales, customers=[{"customer_number": n} for n in range(60)])
+    assert product_recommendations(spark, data_dir).where("customer_number = 2 AND position = 1").first().product_code == "B"
+
+
+def test_ninety_days_to_ship_are_not_the_same_as_forty(spark, tmp_path):
+    def order(number, day, days_allowed):
+        dates = {"order_date": day, "required_date": day + timedelta(days_allowed), "shipped_date": day + timedelta(60)}
+        return {"order_number": number} | dates
+
+    orders = [order(n, date(2024, 1 if n > 1 else 8, 1), 90 if n % 2 else 40) for n in range(40)]
+    tight, ample = rows_of(late_shipment_prediction(spark, write_tables(tmp_path, {"order_headers": orders})))
+    assert tight[-1] > 0.9 and ample[-1] < 0.1
+
+
+def test_a_rare_term_counts_among_hundreds_of_thousands_of_commoner_ones(spark):
+    common = "transform(sequence(1, 1000), n -> string(id DIV 4 * 1000 + n))"
+    documents = spark.range(1_083).selectExpr(
+        "id", "IF(id < 1080, 'usual', 'rare') AS label", f"IF(id < 1080, {common}, array('telling')) AS terms"
+    )
+    assert cross_predict_labels(documents, None, 2).where("label = 'rare' AND predicted = 'rare'").count() == 3
