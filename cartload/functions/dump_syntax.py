@@ -19,12 +19,14 @@ from cartload.functions.text import decode_utf8
 from cartload.functions.values import canonical_sql
 from cartload.schema import ColumnSpec, TableSpec
 
-_NAME = r"`([^`]++)`"
-_HEADER = rf"(?i)^\s*+insert\s++into\s*+{_NAME}\s*+\((\s*+{_NAME}(?:\s*+,\s*+{_NAME})*+)\s*+\)\s*+values\z"
-_DEFINITION = rf"^CREATE TABLE {_NAME} \(\z"
-_COLUMN = rf"^  {_NAME} ([^ ]++) (NOT|DEFAULT) NULL,?\z"
+NAME = r"`([^`]++)`"
+_HEADER = rf"(?i)^\s*+insert\s++into\s*+{NAME}\s*+\((\s*+{NAME}(?:\s*+,\s*+{NAME})*+)\s*+\)\s*+values\z"
+_DEFINITION = rf"^CREATE TABLE {NAME} \(\z"
+_COLUMN = rf"^  {NAME} ([^ ]+?)(?: (NOT|DEFAULT) NULL)?,?\z"
+_ANY_INSERT = r"(?i)^\s*+(?:insert|replace)\s"
 _BARE = r"-?[0-9]++(?:\.[0-9]++)?|NULL"
 _LITERAL = rf"'(?:[^'\\]++|\\.|'')*+'|{_BARE}"
+LITERAL_OR_HEX = rf"0x(?:[0-9A-Fa-f]{{2}})*+|{_LITERAL}"
 # Most tuples have only plain literals: no comma, quote or escape inside a string, and no string that spells NULL.
 _PLAIN_LITERAL = rf"'(?!NULL')[^',\\]*+'|{_BARE}"
 _STRING_PIECE = r"(?s)[^'\\]++|\\.|''"
@@ -40,11 +42,16 @@ def line_text(name: str) -> Column:
 
 def header(text: Column) -> Column:
     """A header's `table_name` and `column_names` as a struct; null for any other line."""
-    column_names = F.regexp_extract_all(F.regexp_extract(text, _HEADER, 2), F.lit(_NAME), 1)
+    column_names = F.regexp_extract_all(F.regexp_extract(text, _HEADER, 2), F.lit(NAME), 1)
     fields = F.regexp_extract(text, _HEADER, 1).alias("table_name"), column_names.alias("column_names")
     return F.when(text.rlike(_HEADER), F.struct(*fields))
 
 
+def is_insert(text: Column) -> Column:
+    """Whether the line starts a statement that adds rows, be it a `header` or not."""
+    return text.rlike(_ANY_INSERT)
+
+
 def defined_table(text: Column) -> Column:
     """The table whose definition the line opens; null for any other line."""
     return F.when(text.rlike(_DEFINITION), F.regexp_extract(text, _DEFINITION, 1))
@@ -65,29 +72,35 @@ def is_plain_tuple(text: Column) -> Column:
     return _is_tuple_of(_PLAIN_LITERAL, text)
 
 
-def count_values(text: Column, is_plain: Column) -> Column:
-    """The number of values in a tuple line; null if it is not well-formed."""
+def count_values(text: Column, is_plain: Column, hex_values: bool) -> Column:
+    """The number of values in a tuple line; null if it is not well-formed. `hex_values` allows those like 0xFF."""
     n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     n_plain = n_commas + text.endswith(";").cast("int")
-    return F.when(is_plain, n_plain).when(_is_tuple_of(_LITERAL, text), F.size(_literals(text)))
+    is_well_formed = _is_tuple_of(LITERAL_OR_HEX if hex_values else _LITERAL, text)
+    return F.when(is_plain, n_plain).when(is_well_formed, F.size(_literals(text)))
 
 
 def decode_values(text: Column, is_plain: Column) -> Column:
     """The values of a well-formed tuple line: null for bare NULL, a number as written, or a string's content."""
     plain = F.split(F.replace(text.substr(F.lit(2), F.char_length(text) - 3), F.lit("'")), ",")
     return (
-        F.when(~is_plain, F.transform(_literals(text), _decode_literal))
+        F.when(~is_plain, decode_literals(text))
         .when(text.contains("NULL"), F.transform(plain, _decode_bare))
         .otherwise(plain)
     )
 
 
+def decode_literals(text: Column) -> Column:
+    """`decode_values` for any well-formed tuple. A hex value gives its very bytes, which need not be valid UTF-8."""
+    return F.transform(_literals(text), _decode_literal)
+
+
 def _is_tuple_of(literal: str, text: Column) -> Column:
     return text.rlike(rf"(?s)^\((?:{literal})(?:,(?:{literal}))*+\)[,;]\z")
 
 
 def _literals(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?s){_LITERAL}"), 0)
+    return F.regexp_extract_all(text, F.lit(f"(?s){LITERAL_OR_HEX}"), 0)
 
 
 def _decode_bare(literal: Column) -> Column:
@@ -98,7 +111,8 @@ def _decode_literal(literal: Column) -> Column:
     content = literal.substr(F.lit(2), F.char_length(literal) - 2)
     pieces = F.transform(F.regexp_extract_all(content, F.lit(_STRING_PIECE), 0), _decode_piece)
     return (
-        F.when(~literal.startswith("'"), _decode_bare(literal))
+        F.when(literal.startswith("0x"), F.unhex(F.substr(literal, F.lit(3))).cast("string"))
+        .when(~literal.startswith("'"), _decode_bare(literal))
         .when(literal.contains("\\") | literal.contains("''"), F.array_join(pieces, ""))
         .otherwise(content)
     )
@@ -130,4 +144,7 @@ def _literal_sql(column: ColumnSpec) -> str:
         # The backslash comes first, so that the ones added for other characters stay single.
         for character, letter in (("\\", "\\"), ("'", "'"), ('"', '"'), ("\r", "r"), ("\n", "n")):
             text = f"replace({text}, chr({ord(character)}), chr(92) || chr({ord(letter)}))"
-    return f"concat(chr(39), {text}, chr(39))"
+    quoted = f"concat(chr(39), {text}, chr(39))"
+    if column.kind == "blob":
+        return f"IF(is_valid_utf8(string({column.identifier})), {quoted}, '0x' || hex({column.identifier}))"
+    return quoted

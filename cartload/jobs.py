@@ -7,12 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cartload.plans.learning import customer_models, order_models, product_models
-from cartload.plans.loading import databases, dump_load, dump_text, staged
+from cartload.plans.loading import databases, dump_load, dump_text, restore, snapshot, staged
 from cartload.plans.networks import accounts, cross_selling, referential, reporting_lines
 from cartload.plans.quality import constraints, profiles, row_counts
 from cartload.plans.reports import customers, inventory, receivables, sales, shipping
 from cartload.plans.warehouse import dashboard, order_changes, star, storage
-from cartload.streaming import landing, orders, revenue
+from cartload.streaming import credit, landing, orders, revenue
 
 Job = Callable[..., DataFrame]
 
@@ -21,7 +21,9 @@ JOB_GROUPS: dict[str, list[Job]] = {
         dump_load.load_and_validate,
         dump_load.load_dumps,
         dump_load.load_and_audit,
+        dump_load.resume_load,
         dump_load.load_restart,
+        restore.restore_exports,
         dump_text.dump_ingest,
         dump_text.dump_rejects,
         dump_text.repair_encoding,
@@ -41,7 +43,8 @@ JOB_GROUPS: dict[str, list[Job]] = {
         databases.validate_database,
         databases.extract_tables,
         databases.extract_new_orders,
-        databases.extract_snapshot,
+        snapshot.extract_snapshot,
+        databases.database_to_dashboard,
     ],
     "Checks": [
         row_counts.table_row_counts,
@@ -77,6 +80,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         dashboard.dashboard_cube,
         dashboard.approx_customer_reach,
         dashboard.dumps_to_dashboard,
+        storage.refresh_tables,
         storage.replace_tables,
         storage.lake_write,
         storage.lake_compaction,
@@ -84,6 +88,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         order_changes.merge_order_changes,
         order_changes.order_status_history,
         order_changes.etl_incremental_refresh,
+        order_changes.revenue_restatements,
     ],
     "Reports": [
         sales.sales_by_product_line,
@@ -125,6 +130,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         customer_models.product_recommendations,
         order_models.late_shipment_prediction,
         order_models.order_comment_topics,
+        order_models.order_note_topics,
         product_models.product_line_forecast,
         product_models.price_elasticity,
         product_models.product_line_classifier,
@@ -140,6 +146,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         orders.stream_order_sessions,
         revenue.stream_sales_dashboard,
         revenue.stream_double_payments,
+        credit.stream_credit_holds,
     ],
 }
 

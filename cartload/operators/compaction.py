@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.frames import literal_rows
 from cartload.sources import files
-from cartload.sources.lake import NULL_PARTITION, LakeTable, partition_value
+from cartload.sources.lake import NULL_PARTITION, LakeTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -53,11 +52,12 @@ def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
 
 
 def partition_usage(table: LakeTable) -> dict[str, tuple[int, int]]:
-    """The number of files and of bytes for each value of the table's first partition column, or under ''."""
-    usage = defaultdict(list)
-    for folder in table.manifest().folders:
-        usage[partition_value(folder)].append(files.folder_usage(table.spark, f"{table.path}/{folder}"))
-    return {value: tuple(map(sum, zip(*parts))) for value, parts in usage.items()}
+    """The data files and bytes that lie in the folder of each value of the first partition column, or under ''."""
+    if table.manifest().partition_by:
+        folders = table.partitions().items()
+        return {value: files.folder_usage(table.spark, f"{table.path}/{name}") for value, name in folders}
+    n_files, n_bytes = files.folder_usage(table.spark, table.path)
+    return {"": (n_files - len(files.matching_names(table.spark, table.path, "_*")), n_bytes)}
 
 
 def _files_wanted(table: LakeTable, target_bytes: int) -> dict[str, int]:

@@ -81,12 +81,12 @@ def summarize_checks(report: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def control_totals(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
-    """For each column its position, rows, nulls and a total that a lossy copy would change.
+def control_totals(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], by: Sequence[str] = ()) -> DataFrame:
+    """For each column, of each group if `by` is given, its position, rows, nulls and a total that a lossy copy would change.
 
     Numbers add up as they are, dates as days since 1970, and text and blobs by their length.
     """
-    return union_all(_table_totals(tables[spec.name], spec) for spec in specs)
+    return union_all(_table_totals(tables[spec.name], spec, by) for spec in specs)
 
 
 def require_same(stored: DataFrame, expected: DataFrame, what: str) -> None:
@@ -96,10 +96,10 @@ def require_same(stored: DataFrame, expected: DataFrame, what: str) -> None:
         raise ReconciliationError(f"{what}: found {found - wanted}, expected {wanted - found}")
 
 
-def _table_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _table_totals(rows: DataFrame, spec: TableSpec, by: Sequence[str]) -> DataFrame:
     totals = ", ".join(_column_totals(column, rows.columns.index(column.name) + 1) for column in spec.columns)
-    summary = rows.selectExpr(f"array({totals}) AS totals")
-    return summary.selectExpr(f"{spec.name!r} AS table_name", "inline(totals)")
+    summary = rows.groupBy(*by).agg(F.expr(f"array({totals}) AS totals"))
+    return summary.selectExpr(*by, f"{spec.name!r} AS table_name", "inline(totals)")
 
 
 def _column_totals(column: ColumnSpec, position: int) -> str:

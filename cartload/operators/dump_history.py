@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.text import fold
+from cartload.naming import Naming
 from cartload.operators.dumps import FILE, FILE_TABLE, IS_GOOD, definition_lines, parse_dumps
 from cartload.operators.frames import literal_rows
 from cartload.operators.records import declared_columns, declared_table, value_named_sql
@@ -15,9 +16,10 @@ from cartload.schema import TableSpec
 from cartload.sources.scratch import materialize
 
 
-def schema_drift(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def schema_drift(lines: DataFrame, specs: Sequence[TableSpec], naming: Naming = Naming()) -> DataFrame:
     """The columns that a file's last definition of a declared table adds, drops or changes."""
-    defined = materialize(definition_lines(lines).where(declared_table(specs).isNotNull()))
+    names = {"table_name": naming.table(F.col("table_name")), "column_name": naming.column(F.col("column_name"))}
+    defined = materialize(definition_lines(lines).withColumns(names).where(declared_table(specs).isNotNull()))
     last_definitions = defined.groupBy(*FILE_TABLE).agg(F.max("opened_at").alias("opened_at"))
     found = (
         defined.where("column_name IS NOT NULL")
@@ -39,12 +41,12 @@ def schema_drift(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def snapshot_changes(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+def snapshot_changes(lines: DataFrame, specs: Sequence[TableSpec], naming: Naming = Naming()) -> DataFrame:
     """The inserts, updates and deletes between each file and the one before it, by primary key.
 
     Values are compared as decoded text. Where a file repeats a key, its first row counts.
     """
-    parsed = materialize(parse_dumps(lines, specs).where("declared_table IS NOT NULL").drop("line_bytes"))
+    parsed = materialize(parse_dumps(lines, specs, naming).where("declared_table IS NOT NULL").drop("line_bytes"))
     layouts = literal_rows(
         lines.sparkSession,
         ({"table_name": spec.name, "names": spec.column_names, "key_names": list(spec.key)} for spec in specs),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions import dump_syntax
+from cartload.naming import Naming
 from cartload.operators.frames import join_summary
 from cartload.operators.ordered import SLICE, Ordering
 from cartload.operators.records import declared_table
@@ -25,40 +25,21 @@ LINES_PER_SLICE = 8_192
 _FILE_ORDER = Ordering(FILE, ["line_no"])
 
 
-@dataclass(frozen=True)
-class Naming:
-    """How the names in a dump map to the declared ones. By default they must be equal."""
-
-    camel_case_columns: bool = False
-    table_aliases: Mapping[str, str] = field(default_factory=dict)
-
-    def table(self, name: Column) -> Column:
-        """The declared spelling of a table name."""
-        aliased = [F.when(name == alias, declared) for alias, declared in self.table_aliases.items()]
-        return F.coalesce(*aliased, name)
-
-    def header(self, header: Column) -> Column:
-        """A parsed header with its names in the declared spelling."""
-        if self == Naming():
-            return header
-        names = header["column_names"]
-        if self.camel_case_columns:
-            names = F.transform(names, lambda n: F.lower(F.regexp_replace(n, "(?<=[a-z0-9])(?=[A-Z])", "_")))
-        return header.withField("table_name", self.table(header["table_name"])).withField("column_names", names)
-
-
 def parse_dumps(
     lines: DataFrame,
     specs: Sequence[TableSpec],
     naming: Naming = Naming(),
     lines_per_slice: int = LINES_PER_SLICE,
+    hex_values: bool = False,
+    only_current: bool = False,
 ) -> DataFrame:
     """One row for each tuple line, header and start of a definition, with the `table_name` it concerns.
 
     A tuple line (`is_tuple`) belongs to the nearest earlier header of its file. It either has a `reason` why
-    it cannot be loaded, or is a record with decoded `raw_values`.
+    it cannot be loaded, or is a record with decoded `raw_values`. With `hex_values`, those may hold any bytes.
 
-    Values are counted before the shuffle and decoded after it, so a job that only counts moves no text.
+    Values are counted before the shuffle and decoded after it, so a job that only counts moves no text. With
+    `only_current`, they are decoded only in each source's latest file that holds the table.
     """
     text = dump_syntax.line_text("line_bytes")
     is_tuple, is_plain = F.col("is_tuple"), F.col("is_plain")
@@ -74,34 +55,33 @@ def parse_dumps(
         .where("is_tuple OR header IS NOT NULL OR defined_table IS NOT NULL")
         .withColumn("text", F.when(is_tuple, text))
         .withColumn("is_plain", dump_syntax.is_plain_tuple(F.col("text")))
-        .withColumn("n_values", dump_syntax.count_values(F.col("text"), is_plain))
+        .withColumn("n_values", dump_syntax.count_values(F.col("text"), is_plain, hex_values))
     )
     reason = (
         F.when(F.col("header").isNull(), "no_header")
         .when(F.col("n_values").isNull(), "malformed")
         .when(F.col("n_values") != F.size("header.column_names"), "wrong_count")
     )
-    return (
-        _FILE_ORDER.fill_forward(marked, "header")
-        .select(
-            *LINE,
-            "line_bytes",
-            "is_tuple",
-            "is_plain",
-            "n_values",
-            "header.column_names",
-            F.coalesce("defined_table", "header.table_name").alias("table_name"),
-            F.when(is_tuple, reason).alias("reason"),
-        )
-        .withColumns(
-            {
-                "declared_table": declared_table(specs),
-                "raw_values": F.when(F.expr(IS_GOOD), dump_syntax.decode_values(text, is_plain)),
-                "line_bytes": F.when(F.col("reason").isNotNull(), F.col("line_bytes")),
-            }
-        )
-        .drop("is_plain")
+    judged = _FILE_ORDER.fill_forward(marked, "header").select(
+        *LINE,
+        "line_bytes",
+        "is_tuple",
+        "is_plain",
+        "n_values",
+        "header.column_names",
+        F.coalesce("defined_table", "header.table_name").alias("table_name"),
+        F.when(is_tuple, reason).alias("reason"),
     )
+    is_wanted = F.expr(IS_GOOD)
+    if only_current:
+        judged = join_summary(judged, _latest_holders(lines, naming), ["source_id", "table_name"])
+        is_wanted &= F.col("dump_date") == F.col("latest_date")
+    decoded = {
+        "declared_table": declared_table(specs),
+        "raw_values": F.when(is_wanted, dump_syntax.decode_values(text, is_plain)),
+        "line_bytes": F.when(F.col("reason").isNotNull(), F.col("line_bytes")),
+    }
+    return judged.withColumns(decoded).drop("is_plain", "latest_date")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -117,6 +97,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def unread_inserts(lines: DataFrame) -> DataFrame:
+    """The lines that add rows in a form other than a header followed by tuple lines. `parse_dumps` passes over them."""
+    text = dump_syntax.line_text("line_bytes")
+    unread = _statements(lines).where(dump_syntax.is_insert(text) & dump_syntax.header(text).isNull())
+    return unread.select(*LINE, F.octet_length("line_bytes").alias("n_bytes"), F.left(text, F.lit(80)).alias("opening"))
+
+
 def holdings(parsed: DataFrame) -> DataFrame:
     """One row for each file and table that it defines or has a header for, with its lines counted."""
     good_line = F.when(F.expr(IS_GOOD), F.col("line_no"))
@@ -155,7 +142,7 @@ def definition_lines(lines: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -
     opened = dump_syntax.defined_table(text)
     boundary = F.struct(opened.alias("table_name"), F.col("line_no").alias("opened_at"))
     marked = (
-        lines.where(~F.col("line_bytes").cast("string").startswith("("))
+        _statements(lines)
         .withColumn("text", dump_syntax.line_text("line_bytes"))
         .select(
             *LINE,
@@ -167,3 +154,16 @@ def definition_lines(lines: DataFrame, lines_per_slice: int = LINES_PER_SLICE) -
     )
     filled = _FILE_ORDER.fill_forward(marked, "boundary")
     return filled.select(*LINE, "boundary.*", "defined.*").where("table_name IS NOT NULL")
+
+
+def _statements(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("line_bytes").cast("string").startswith("("))
+
+
+def _latest_holders(lines: DataFrame, naming: Naming) -> DataFrame:
+    """The `latest_date` on which each source's files hold each table. Headers and definitions are enough to tell."""
+    text = dump_syntax.line_text("line_bytes")
+    held = naming.table(F.coalesce(dump_syntax.defined_table(text), dump_syntax.header(text)["table_name"]))
+    by_table = _statements(lines).groupBy("source_id", held.alias("table_name"))
+    # Stored, so that the planner knows its size and need not shuffle the lines to join it.
+    return materialize(by_table.agg(F.max("dump_date").alias("latest_date")))

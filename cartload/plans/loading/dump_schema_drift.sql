@@ -8,7 +8,7 @@ WITH definitions AS (
     SELECT source_id, dump_date, line_no,
            max(line_no) FILTER (defined_table IS NOT NULL OR line LIKE ')%')
                OVER (PARTITION BY source_id, dump_date ORDER BY line_no) AS opened_at,
-           regexp_extract(line, '^  `([^`]+)` ([^ ]+) (NOT|DEFAULT) NULL,?$', ['name', 'type', 'mode']) AS part
+           regexp_extract(line, '^  `([^`]+)` ([^ ]+?)(?: (NOT|DEFAULT) NULL)?,?$', ['name', 'type', 'mode']) AS part
     FROM dump_statements
 ), found AS (
     SELECT source_id, dump_date, table_name, part.name AS column_name,

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.dump_syntax import tuple_text
-from cartload.functions.values import canonical_sql
+from cartload.naming import shop_naming
 from cartload.operators.cleaning import repair_utf8
 from cartload.operators.counts import require_same
 from cartload.operators.dump_history import schema_drift, snapshot_changes
-from cartload.operators.dumps import LINE, parse_dumps, rejected_lines
+from cartload.operators.dumps import IS_GOOD, LINE, parse_dumps, rejected_lines, unread_inserts
 from cartload.operators.frames import union_all
 from cartload.retail import TABLES
-from cartload.session import concurrently
 from cartload.sources.dump_files import dump_folder, read_dump_lines, write_dump
 from cartload.sources.lake import Lake
 from cartload.sources.scratch import scratch_path
 from cartload.sources.tables import SourceTables
 
 
-def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_ingest(spark: SparkSession, data_dir: str, camel_case: bool = False) -> DataFrame:
     """Decode every value of every loadable tuple line, and tie it to its table and column."""
-    parsed = parse_dumps(read_dump_lines(spark, data_dir), TABLES)
-    values = parsed.select(*LINE, "table_name", "column_names", F.posexplode("raw_values"))
+    parsed = parse_dumps(read_dump_lines(spark, data_dir), TABLES, shop_naming(camel_case))
+    # A good line has values. Without the outer form, Spark would decode each a second time to make sure of that.
+    values = parsed.where(IS_GOOD).select(*LINE, "table_name", "column_names", F.posexplode_outer("raw_values"))
     return values.select(
         *LINE,
         (F.col("pos") + 1).alias("position"),
@@ -38,10 +38,12 @@ def dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the tuple lines that cannot be loaded, and why, so that their senders can repair them.
 
-    The stored table `rejected_lines` also keeps each line's original bytes.
+    The stored table `rejected_lines` also keeps each line's original bytes. `unread_inserts` lists the statements
+    in another layout, such as several tuples on one line, which only `restore_exports` reads.
     """
-    rejects = rejected_lines(parse_dumps(read_dump_lines(spark, data_dir), TABLES))
-    return Lake(spark, output_dir).write("rejected_lines", rejects).drop("line_bytes")
+    lake, lines = Lake(spark, output_dir), read_dump_lines(spark, data_dir)
+    lake.table("unread_inserts").replace(unread_inserts(lines))
+    return lake.write("rejected_lines", rejected_lines(parse_dumps(lines, TABLES))).drop("line_bytes")
 
 
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +52,14 @@ def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.withColumnRenamed("line_bytes", "line_text")
 
 
-def dump_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_schema_drift(spark: SparkSession, data_dir: str, camel_case: bool = False) -> DataFrame:
     """Find the columns in which a dump's table definitions differ from the declared schemas."""
-    return schema_drift(read_dump_lines(spark, data_dir), TABLES)
+    return schema_drift(read_dump_lines(spark, data_dir), TABLES, shop_naming(camel_case))
 
 
-def dump_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def dump_snapshot_diff(spark: SparkSession, data_dir: str, camel_case: bool = False) -> DataFrame:
     """Derive a change log from successive full dumps, for the tables that both of two dumps hold."""
-    return snapshot_changes(read_dump_lines(spark, data_dir), TABLES)
+    return snapshot_changes(read_dump_lines(spark, data_dir), TABLES, shop_naming(camel_case))
 
 
 def dump_export(
@@ -70,20 +72,21 @@ def dump_export(
     """Write the eight tables as one dump, read it back as a check, and return each row's tuple.
 
     The dump is dated today unless a date is given, and an existing dump is never written over. The job fails
-    if the files do not decode to the values that went in.
+    if the files do not decode to the values that went in. A blob that is not valid UTF-8 is written in hex, which the
+    loads read if they are given `hex_values`.
     """
     tables = SourceTables(spark, data_dir)
     folder = dump_folder(output_dir or scratch_path(spark, "export"), source_id, dump_date or date.today())
-    concurrently(spark, lambda spec: write_dump(tables[spec.name], spec, folder), TABLES)
+    write_dump(tables, TABLES, folder)
     exported = union_all(
         tables[spec.name].select(
             F.lit(spec.name).alias("table_name"),
             tuple_text(spec).alias("tuple_text"),
-            F.expr(f"array({', '.join(map(canonical_sql, spec.columns))})").alias("raw_values"),
+            F.array(*(F.col(name).cast("string") for name in spec.column_names)).alias("raw_values"),
         )
         for spec in TABLES
     )
-    read_back = parse_dumps(read_dump_lines(spark, folder), TABLES).where("is_tuple")
+    read_back = parse_dumps(read_dump_lines(spark, folder), TABLES, hex_values=True).where("is_tuple")
     require_same(_checksums(read_back), _checksums(exported), f"the dump in {folder} differs from its tables")
     return exported.drop("raw_values")
 

@@ -85,12 +85,13 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     key, names = list(CUSTOMERS.key), CUSTOMERS.column_names
     valid = screened.where("verdict = 'valid'").select(*names, "row_id")
     winners = latest_per_key(valid, key, ["row_id"]).drop("row_id")
-    after = stored.replace(before.join(winners, key, "left_anti").unionByName(winners)).read()
-
     row, old_row = F.struct(*names), F.col("old_row")
     outcome = F.when(old_row.isNull(), "inserted").when(old_row == row, "unchanged").otherwise("updated")
-    compared = after.join(before.select(*key, row.alias("old_row")), key, "left")
-    return compared.select(*names, outcome.alias("outcome"))
+    compared = winners.join(before.select(*key, row.alias("old_row")), key, "left")
+    winners = materialize(compared.select(*names, outcome.alias("outcome")))
+
+    after = stored.replace(before.join(winners, key, "left_anti").unionByName(winners.drop("outcome"))).read()
+    return after.join(winners.select(*key, "outcome"), key, "left").fillna("unchanged", "outcome")
 
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:

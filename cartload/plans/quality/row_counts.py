@@ -8,6 +8,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.naming import shop_naming
 from cartload.operators.counts import compare_counts, compare_named_counts, presence, row_counts, summarize_checks
 from cartload.operators.dumps import FILE, FILE_TABLE, holdings, latest_files, mark_current, parse_dumps
 from cartload.retail import TABLE_NAMES, TABLES
@@ -30,28 +31,31 @@ def validate_tables(spark: SparkSession, data_dir: str, expected_rows: Mapping[s
     return compare_named_counts(spark, counts, expected_rows)
 
 
-def check_tables_present(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_tables_present(spark: SparkSession, data_dir: str, camel_case: bool = False) -> DataFrame:
     """Report each declared table of each dump as ok, empty or missing. No expected counts are needed."""
     lines = read_dump_lines(spark, data_dir)
     wanted = lines.select(*FILE).distinct().withColumn("table_name", F.explode(F.lit(TABLE_NAMES)))
-    found = wanted.join(holdings(parse_dumps(lines, TABLES)), FILE_TABLE, "left")
+    found = wanted.join(holdings(parse_dumps(lines, TABLES, shop_naming(camel_case))), FILE_TABLE, "left")
     return found.select(*FILE_TABLE, presence("n_rows").alias("status"))
 
 
-def validate_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_row_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, camel_case: bool = False
+) -> DataFrame:
     """Check every claimed row count against the loadable lines of the very file that it was made for."""
-    return Lake(spark, output_dir).write("row_count_report", _file_report(spark, data_dir))
+    return Lake(spark, output_dir).write("row_count_report", _file_report(spark, data_dir, camel_case))
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_summary(spark: SparkSession, data_dir: str, camel_case: bool = False) -> DataFrame:
     """Give each dump's sender one line: the row counts that were right, those checked, and the failures."""
-    return summarize_checks(_file_report(spark, data_dir), FILE)
+    return summarize_checks(_file_report(spark, data_dir, camel_case), FILE)
 
 
-def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_counts(spark: SparkSession, data_dir: str, camel_case: bool = False) -> DataFrame:
     """Dry-run a load: compare the rows that each source's tables would get with its latest claims."""
-    current = mark_current(_holdings(spark, data_dir)).where("is_current")
-    return compare_counts(current, latest_claims(spark, data_dir), ["source_id", "table_name"])
+    current = mark_current(_holdings(spark, data_dir, camel_case)).where("is_current")
+    claims = with_declared_names(latest_claims(spark, data_dir), camel_case)
+    return compare_counts(current, claims, ["source_id", "table_name"])
 
 
 def latest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +70,15 @@ def claims_for_every_source(lines: DataFrame, expected_rows: Mapping[str, int])
     return latest.select(*FILE, F.explode(counts.cast("map<string,bigint>")).alias("table_name", "expected_rows"))
 
 
-def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdings(parse_dumps(read_dump_lines(spark, data_dir), TABLES))
+def with_declared_names(claims: DataFrame, camel_case: bool) -> DataFrame:
+    """Claims may name a table as the source does."""
+    return claims.withColumn("table_name", shop_naming(camel_case).table(F.col("table_name")))
 
 
-def _file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare_counts(_holdings(spark, data_dir), read_table(spark, data_dir, "expected_counts"), FILE_TABLE)
+def _holdings(spark: SparkSession, data_dir: str, camel_case: bool) -> DataFrame:
+    return holdings(parse_dumps(read_dump_lines(spark, data_dir), TABLES, shop_naming(camel_case)))
+
+
+def _file_report(spark: SparkSession, data_dir: str, camel_case: bool) -> DataFrame:
+    claims = with_declared_names(read_table(spark, data_dir, "expected_counts"), camel_case)
+    return compare_counts(_holdings(spark, data_dir, camel_case), claims, FILE_TABLE)

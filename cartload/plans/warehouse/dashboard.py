@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.money import money_sum
+from cartload.naming import Naming, shop_naming
 from cartload.operators.conform import admit, screen
-from cartload.operators.dumps import IS_GOOD, LINE, Naming, latest_files, parse_dumps, rejected_lines
+from cartload.operators.dumps import IS_GOOD, LINE, latest_files, parse_dumps, rejected_lines
 from cartload.operators.frames import union_all
 from cartload.operators.profiling import HLL_PRECISION
 from cartload.operators.records import bind_columns, split_by_table
 from cartload.operators.sales_model import sales_fact
-from cartload.plans.loading.dump_load import dump_naming
 from cartload.plans.warehouse.star import write_star_model
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.schema import TableSpec
@@ -80,7 +80,7 @@ def dumps_to_dashboard(
     repeated key to `rejected_rows`. The rest becomes the star model, and the panels are read from that alone.
     """
     lake = Lake(spark, output_dir)
-    tables = _load_strictly(latest_files(read_dump_lines(spark, data_dir)), dump_naming(camel_case), lake)
+    tables = _load_strictly(latest_files(read_dump_lines(spark, data_dir)), shop_naming(camel_case), lake)
     fact = write_star_model(tables, lake, _SOURCE)["fact_sales"]
     order = [*_SOURCE, "order_number"]
     panels = (

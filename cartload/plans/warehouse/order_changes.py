@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.dates import month_start
 from cartload.functions.money import money_sum
 from cartload.functions.text import fold
 from cartload.operators import sales_model as model
-from cartload.operators.changes import IS_LIVE, newer_changes, unversioned, validity_periods
-from cartload.operators.frames import union_all
+from cartload.operators.changes import IS_LIVE, VERSION, newer_changes, signed_rows, unversioned, validity_periods
+from cartload.operators.frames import latest_per_key
 from cartload.retail import ORDER_HEADERS
-from cartload.sources.lake import Lake, clustered
-from cartload.sources.scratch import materialize
-from cartload.sources.tables import SourceTables, Tables, read_table
+from cartload.sources.lake import Lake, LakeTable, clustered
+from cartload.sources.lookups import near_keys
+from cartload.sources.scratch import materialize, releasing
+from cartload.sources.tables import SourceTables, read_table
 
 _ORDER = ["order_number"]
 
@@ -53,19 +56,10 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     fact = lake.table("fact_sales_by_month", ["order_month"])
     applied = lake.table("applied_changes", key=_ORDER)
     if not fact.exists():
-        applied.replace(changes.limit(0))
-        fact.replace(clustered(_monthly_fact(tables, tables["order_headers"]), fact.partition_by))
-
-    pending = materialize(newer_changes(applied.read(), changes, _ORDER).drop("replaced"))
-    stored = fact.read()
-    entering = materialize(_monthly_fact(tables, pending.where(IS_LIVE)))
-    leaving = stored.select(*_ORDER, "order_month").distinct().join(pending, _ORDER, "left_semi")
-    months = [month for (month,) in union_all([leaving, entering]).select("order_month").distinct().collect()]
-    if months:
-        staying = stored.where(F.col("order_month").isin(months)).join(pending, _ORDER, "left_anti")
-        fact.replace_partitions(clustered(staying.unionByName(entering), fact.partition_by), months)
-    # Noted last: after a stop before this line, the rerun applies the same changes again, to the same effect.
-    applied.upsert(pending)
+        applied.replace(unversioned(tables["order_headers"]).select(*changes.columns))
+        fact.replace(clustered(_monthly_fact(tables["orderdetails"], tables["order_headers"]), fact.partition_by))
+    with releasing():
+        _apply_to_fact(changes, tables["orderdetails"], fact, applied)
 
     return (
         fact.read()
@@ -81,8 +75,67 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def _monthly_fact(tables: Tables, orders: DataFrame) -> DataFrame:
-    sales = model.sales({"orderdetails": tables["orderdetails"], "order_headers": orders})
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's revenue after the change logs: lines added, removed, edited or moved between months.
+
+    `closing` is `opening` plus `added`, `moved_in` and `edited`, less `removed` and `moved_out`.
+    """
+    tables = SourceTables(spark, data_dir)
+    order_log, line_log = (read_table(spark, data_dir, name) for name in ("order_changes", "line_changes"))
+    months = _before_and_after(tables["order_headers"], order_log, _ORDER, month_start("order_date"))
+    line_log = model.lines({"orderdetails": line_log})
+    lines = _before_and_after(model.lines(tables), line_log, [*_ORDER, "product_key"], F.col("revenue"))
+    # Lines of an order that exist in the same states share their fate, so they are added up before they meet it.
+    alike = lines.groupBy(*_ORDER, F.isnull("before"), F.isnull("after"))
+    joined = alike.agg(F.sum("before").alias("old"), F.sum("after").alias("new")).join(months, _ORDER)
+
+    old, new = F.col("old"), F.col("new")
+    old_month, new_month = F.when(old.isNotNull(), F.col("before")), F.when(new.isNotNull(), F.col("after"))
+    was_here, is_here = F.col("order_month") == old_month, F.col("order_month") == new_month
+    amounts = {
+        "opening": F.when(was_here, old),
+        "added": F.when(old_month.isNull(), new),
+        "removed": F.when(new_month.isNull(), old),
+        "moved_in": F.when(~was_here, new),
+        "moved_out": F.when(~is_here, old),
+        "edited": F.when(was_here & is_here, new - old),
+        "closing": F.when(is_here, new),
+    }
+    return (
+        joined.withColumn("order_month", F.explode(F.array_distinct(F.array(old_month, new_month))))
+        .where("order_month IS NOT NULL")
+        .groupBy("order_month")
+        .agg(*(money_sum(amount).alias(name) for name, amount in amounts.items()))
+    )
+
+
+def _before_and_after(rows: DataFrame, log: DataFrame, key: list[str], value: Column) -> DataFrame:
+    """Each key's value `before` and `after` the log is applied to the rows; null in a state that lacks the key."""
+    logged = log.select(*key, *VERSION, F.when(F.expr(IS_LIVE), value).alias("after"))
+    joined = rows.select(*key, value.alias("before")).join(latest_per_key(logged, key, VERSION), key, "full")
+    return joined.selectExpr(*key, "before", "IF(change_id IS NULL, before, after) AS after")
+
+
+def _apply_to_fact(changes: DataFrame, lines: DataFrame, fact: LakeTable, applied: LakeTable) -> None:
+    """`applied` has every order as the fact shows it, so the months to rewrite are known without reading the fact."""
+    pending = materialize(newer_changes(applied.read(), changes, _ORDER))
+    (months,) = signed_rows(pending).agg(F.collect_set(month_start("order_date").cast("string"))).first()
+    # A run that stopped between its two writes has moved lines to months that `applied` knows nothing of.
+    basis = applied.manifest().version
+    if fact.mark("basis") == basis:
+        months = list({*months, *fact.mark("months")})
+    if months:
+        entering = _monthly_fact(lines.where(near_keys(pending, "order_number")), pending.where(IS_LIVE))
+        in_months = F.col("order_month").isin([date.fromisoformat(month) for month in months])
+        staying = fact.read().where(in_months).join(pending, _ORDER, "left_anti")
+        rewritten = clustered(staying.unionByName(entering), fact.partition_by)
+        fact.replace_partitions(rewritten, months, {"basis": basis, "months": months})
+    # Noted last: after a stop before this line, the rerun applies the same changes again, to the same effect.
+    applied.upsert(pending.drop("replaced"))
+
+
+def _monthly_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    sales = model.sales({"orderdetails": lines, "order_headers": orders})
     line = ["order_number", "product_key", "order_line_number", "quantity_ordered", "price_each", "revenue"]
     order = ["customer_number", "order_date", "shipped_date", "status_key"]
     return sales.select(*line, *order, month_start("order_date").alias("order_month"))

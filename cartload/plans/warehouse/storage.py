@@ -2,44 +2,41 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.dates import month_start
-from cartload.operators.compaction import compact, one_task_per_file
+from cartload.operators.compaction import compact, partition_usage
 from cartload.operators.counts import control_totals
 from cartload.operators.frames import union_all
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.session import concurrently
 from cartload.sources.catalog import Namespace
-from cartload.sources.lake import Lake, LakeTable
-from cartload.sources.tables import SourceTables, read_table
+from cartload.sources.lake import Lake, LakeTable, clustered
+from cartload.sources.tables import SourceTables, Tables, read_table
 
 _BUSINESS_DATES = {"order_headers": "order_date", "payments": "payment_date"}
-_ROWS_PER_LANDING_FILE = 2_000_000
 
 
-def replace_tables(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    namespace: str | None = None,
-    refreshes: int = 2,
-) -> DataFrame:
+def refresh_tables(spark: SparkSession, data_dir: str, output_dir: str, namespace: str | None = None) -> DataFrame:
     """Replace the eight tables in a catalog namespace, and return control totals of what it then holds.
 
-    Definitions and contents are both replaced; other tables in the namespace are left alone. By default the
-    refresh runs twice, so that the totals also show that a rerun leaves nothing old behind.
+    Definitions and contents are both replaced; other tables in the namespace are left alone.
     """
     target = Namespace(Lake(spark, output_dir), namespace)
-    tables = SourceTables(spark, data_dir)
-    for _ in range(refreshes):
-        concurrently(spark, lambda name: target.replace(name, tables[name]), TABLE_NAMES)
+    _refresh(target, SourceTables(spark, data_dir))
     return control_totals({name: target.read(name) for name in TABLE_NAMES}, TABLES)
 
 
+def replace_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """A drill: run `refresh_tables` twice, so that the totals show that a rerun leaves nothing old behind."""
+    target = Namespace(Lake(spark, output_dir), namespace)
+    _refresh(target, SourceTables(spark, data_dir))
+    return refresh_tables(spark, data_dir, target.lake.root, target.name)
+
+
 def lake_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the eight tables to the lake, orders and payments with a folder per year, and count what is stored."""
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
@@ -64,39 +61,42 @@ def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
     landed = Lake(spark, output_dir).table("change_log", ["change_month"])
     land_by_day(read_table(spark, data_dir, "order_changes"), landed)
     compact(landed)
+    listed = [F.lit(part) for month, (n_files, _) in partition_usage(landed).items() for part in (month, n_files)]
+    n_files = F.create_map(*listed).cast("map<string,bigint>")[F.col("change_month").cast("string")]
     return (
         landed.read()
-        .withColumn("file", F.input_file_name())
         .groupBy("change_month")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("change_id").alias("n_changes"),
             F.count_distinct(F.to_date("received_at")).alias("n_receipt_days"),
             F.max("received_at").alias("last_received"),
-            F.count_distinct("file").alias("n_files"),
         )
+        .withColumn("n_files", n_files)
     )
 
 
 def maintain_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Compact the small files of a lake's growing tables, and list the folders that no table uses any more.
+    """Compact the small files of a lake's tables, and list the folders that no table uses any more.
 
-    A table written in one piece stays where it is, because the catalog may point at it. Run this while no other job
-    writes to the lake. The folders listed are left for a retention rule to expire.
+    Run this while no other job uses the lake. The folders listed are left for a retention rule to expire.
     """
     lake = Lake(spark, lake_dir)
     unused = []
     for name in lake.table_names():
-        table = lake.table(name)
-        if len(table.manifest().writes) > 1:
-            compact(table)
-        unused += [(name, folder) for folder in table.unused_folders()]
+        compact(lake.table(name))
+        unused += [(name, folder) for folder in lake.table(name).unused_folders()]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")
 
 
 def land_by_day(changes: DataFrame, landed: LakeTable) -> None:
-    """Store changes by `change_month`, with each day's receipts in files of their own; several on a busy day."""
+    """Store changes by `change_month`, with each day's receipts in a file of their own.
+
+    Spark sizes the tasks: it gives several quiet days to one, and splits a day that is too large for one into parts.
+    """
     dated = changes.withColumns({"change_month": month_start("changed_at"), "day": F.to_date("received_at")})
-    days = dated.groupBy(F.col("day").cast("string")).count().collect()
-    n_files = {day: math.ceil(n_rows / _ROWS_PER_LANDING_FILE) for day, n_rows in days}
-    landed.replace((one_task_per_file(dated, "day", n_files) if n_files else dated).drop("day"))
+    landed.replace(clustered(dated, ["change_month", "day"]), files_by="day")
+
+
+def _refresh(target: Namespace, tables: Tables) -> None:
+    concurrently(target.spark, lambda name: target.replace(name, tables[name]), TABLE_NAMES)

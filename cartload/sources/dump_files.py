@@ -1,13 +1,15 @@
 """SQL dumps as text files.
 
 A dump lies in `.../source_id=<number>/dump_date=<yyyy-MM-dd>/`, as one file or as several parts that follow
-each other in path order. Files outside such folders count as one dump of source 0, dated 1970-01-01.
+each other in path order. A single file outside such folders is the dump of source 0, dated 1970-01-01. Several such
+files are refused, since nothing says whether they are parts of one dump, or whose dumps they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,52 +17,52 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.dump_syntax import header_line, tuple_text
+from cartload.operators.frames import union_all
+from cartload.retail import SCHEMAS
 from cartload.schema import TableSpec
 from cartload.sources import files
-from cartload.sources.scratch import materialize
+from cartload.sources.lookups import near_keys
+from cartload.sources.scratch import materialize, materialize_measured
 from cartload.sources.tables import landing_reader, read_table, stream_table
 
 # Only a line feed ends a line: a bare carriage return may be part of a value.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = ["file_path", "file_block_start"]
+_DUMP = ["source_id", "dump_date"]
+_DUMP_FOLDER = "^(.*/source_id=[^/]+/dump_date=[^/]+)/"
 _TUPLES_PER_STATEMENT = 1_000
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all dumps at `path`: its `dump_lines` table if it has one, or else its text files."""
-    if _has_lines_table(spark, path):
-        return read_table(spark, path, "dump_lines")
-    return as_dump_lines(_with_split(spark.read.options(**_TEXT_OPTIONS).text(path)))
+def read_dump_lines(spark: SparkSession, path: str, table: str = "dump_lines") -> DataFrame:
+    """The lines of all dumps at `path`: its `table` of lines if it has one, or else its text files."""
+    if files.exists(spark, f"{path}/{table}.parquet"):
+        return read_table(spark, path, table)
+    return _read_text(spark, [path])
 
 
-def stream_dumps(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
-    """The dumps that land at `path`, in either form, as a stream. Pass each batch to `as_dump_lines`."""
+def stream_arrivals(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """A stream that names, any number of times, each dump of which a file lands at `path`. See `read_arrived`."""
     if _has_lines_table(spark, path):
-        return stream_table(spark, path, "dump_lines", files_per_batch)
-    return _with_split(landing_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(path))
+        return stream_table(spark, path, "dump_lines", files_per_batch).select(*_DUMP)
+    return landing_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(path).select("_metadata.file_path")
 
 
-def as_dump_lines(scanned: DataFrame) -> DataFrame:
-    """Give scanned text its `source_id`, `dump_date` and `line_no`. Lines that have them pass unchanged.
+def read_arrived(spark: SparkSession, path: str, arrivals: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """All lines of the dumps that a batch of `stream_arrivals` names, but for those already `loaded`.
 
-    Spark cuts a large file into splits. A line's number is its place in its split plus the sizes of the
-    splits before it, so no task reads a whole file.
+    A dump is read whole when the first of its files comes up, however its other files fall into batches.
     """
-    if "line_no" in scanned.columns:
-        return scanned
-    # Where splits begin depends on the size of the cluster, which can change, so the text is scanned only once.
-    lines = materialize(scanned.withColumn("scan_id", F.monotonically_increasing_id()))
-    so_far = Window.partitionBy("source_id", "dump_date").orderBy(*_SPLIT)
-    # Stored, so that the planner knows its size and need not shuffle the lines to join it.
-    splits = materialize(
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("n_lines"), F.max("scan_id").alias("last_scan_id"))
-        .withColumn("source_id", _folder_value("source_id", "0").cast("bigint"))
-        .withColumn("dump_date", _folder_value("dump_date", "1970-01-01").cast("date"))
-        .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_scan_id"))
-    )
-    line_no = F.col("scan_id") + F.col("shift")
-    return lines.join(splits, _SPLIT).select("source_id", "dump_date", line_no.alias("line_no"), "line_bytes")
+    named = materialize(arrivals.distinct(), spark=spark)
+    if "file_path" in named.columns:
+        named = _with_dump(named).withColumn("folder", F.regexp_extract("file_path", _DUMP_FOLDER, 1))
+    new = named if loaded is None else named.join(loaded.where(near_keys(named, "source_id")), _DUMP, "left_anti")
+    if "folder" not in new.columns:
+        return read_table(spark, path, "dump_lines").where(near_keys(new, "source_id")).join(new, _DUMP, "left_semi")
+    # No more than the batch has files, of which Spark holds a list already.
+    folders = [unquote(folder) for (folder,) in new.select("folder").distinct().collect()]
+    if "" in folders:
+        raise ValueError(f"dumps must land in {path} under source_id=<number>/dump_date=<day>/")
+    return _read_text(spark, folders) if folders else spark.createDataFrame([], SCHEMAS["dump_lines"]).limit(0)
 
 
 def dump_folder(root: str, source_id: int, dump_date: date) -> str:
@@ -68,30 +70,64 @@ def dump_folder(root: str, source_id: int, dump_date: date) -> str:
     return f"{root}/source_id={source_id}/dump_date={dump_date}"
 
 
-def write_dump(rows: DataFrame, spec: TableSpec, folder: str) -> None:
-    """Write a table as insert statements under `<folder>/<table>/`, which must not exist yet.
+def write_dump(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], folder: str) -> None:
+    """Write tables as insert statements under `<folder>/table=<name>/`. The folder must not exist yet.
 
-    Every task closes its own statements, so each file can be loaded alone and nothing is shuffled.
+    Every task closes its own statements, so each file can be loaded alone and nothing is shuffled. An empty table gets
+    its header alone, so that loading the dump empties it.
     """
+    parts = (_statements(tables[spec.name], spec).withColumn("table", F.lit(spec.name)) for spec in specs)
+    union_all(parts).write.partitionBy("table").text(folder)
+
+
+def _statements(rows: DataFrame, spec: TableSpec) -> DataFrame:
     opening = header_line(spec) + "\n"
+    if rows.isEmpty():
+        return rows.sparkSession.range(1).select(F.lit(opening + ";").alias("value"))
 
-    def statements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def close_statements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = [*range(0, batch.num_rows, _TUPLES_PER_STATEMENT), batch.num_rows]
             tuples = pa.ListArray.from_arrays(edges, batch.column(0).cast(pa.string()))
             text = pc.binary_join_element_wise(opening, pc.binary_join(tuples, ",\n"), ";", "")
             yield pa.record_batch([text], ["value"])
 
-    rows.select(tuple_text(spec)).mapInArrow(statements, "value string").write.text(f"{folder}/{spec.name}")
+    return rows.select(tuple_text(spec)).mapInArrow(close_statements, "value string")
 
 
 def _has_lines_table(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/dump_lines.parquet")
 
 
-def _with_split(text: DataFrame) -> DataFrame:
-    split = [f"_metadata.{name}" for name in _SPLIT]
-    return text.select(F.col("value").cast("binary").alias("line_bytes"), *split)
+def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Text files as lines with `source_id`, `dump_date` and `line_no`.
+
+    Spark cuts a large file into splits. A line's number is its place in its split plus the sizes of the
+    splits before it, so no task reads a whole file.
+    """
+    text = spark.read.options(**_TEXT_OPTIONS).text(paths)
+    scanned = text.select(F.col("value").cast("binary").alias("line_bytes"), *(f"_metadata.{name}" for name in _SPLIT))
+    # Where splits begin depends on the size of the cluster, which can change, so the text is scanned only once.
+    lines = materialize(scanned.withColumn("scan_id", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy(*_DUMP).orderBy(*_SPLIT)
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("scan_id").alias("last_scan_id"))
+    is_stray = ~F.col("file_path").rlike(_DUMP_FOLDER) & (F.col("file_path") != F.first("file_path").over(so_far))
+    # Stored, so that the planner knows its size and need not shuffle the lines to join it.
+    splits, stray = materialize_measured(
+        _with_dump(sizes)
+        .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_scan_id"))
+        .withColumn("stray", F.when(is_stray, F.col("file_path"))),
+        F.min("stray"),
+    )
+    if stray:
+        raise ValueError(f"{stray} is one of several files outside source_id=<number>/dump_date=<day>/ folders")
+    line_no = F.col("scan_id") + F.col("shift")
+    return lines.join(splits, _SPLIT).select("source_id", "dump_date", line_no.alias("line_no"), "line_bytes")
+
+
+def _with_dump(paths: DataFrame) -> DataFrame:
+    source_id, dump_date = _folder_value("source_id", "0"), _folder_value("dump_date", "1970-01-01")
+    return paths.withColumns({"source_id": source_id.cast("bigint"), "dump_date": dump_date.cast("date")})
 
 
 def _folder_value(name: str, default: str) -> Column:

@@ -1,14 +1,15 @@
-"""Parquet tables that change all at once.
+"""Plain Parquet tables whose changes take effect entirely or not at all.
 
-Spark writes each change to a new folder. A small manifest, created last, lists the folders that make up the table
-from then on:
+    fact_sales/order_year=2024/part-....parquet     the current rows, and nothing else
+    _manifests/fact_sales/00000002.json             the schema, progress marks, and what that version changed
+    _staging/fact_sales/...                         writes that have not taken effect
+    _superseded/fact_sales/...                      files of earlier runs that were replaced
 
-    fact_sales/write_id=00000002-5f1c09ab/order_year=2024/part-....parquet
-    fact_sales/_manifests/00000002.json
+Spark writes a change to the staging folder. Creating its manifest commits it, and then a few renames carry it out. A
+job that stops before the commit changes nothing; after it, whoever opens the table next finishes the renames.
 
-So a job that stops halfway leaves the last finished table readable, and a job may rewrite a table that it is reading.
-Nothing is deleted here; `LakeTable.unused_folders` lists what a retention rule may expire. Each table has one writer
-at a time.
+Replaced files are removed only if this very run wrote them. Those of earlier runs are kept aside, and
+`LakeTable.unused_folders` lists them for a retention rule. One application at a time may use a table that is written to.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from pyspark.sql.types import StructType
 
 from cartload.schema import quote_name
 from cartload.sources import files
-from cartload.sources.scratch import scratch_path
+from cartload.sources.lookups import ROWS_PER_FILE, in_key_order, near_keys
+from cartload.sources.scratch import materialize, releasing, scratch_path
 
 # What Spark calls the folder of the rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,36 +40,42 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Marks = Mapping[str, Any]
 Audit = Callable[[DataFrame], None]
 
+_WHOLE_TABLE = ""
+_PENDING, _DONE = ".pending.json", ".json"
 _ONE_QUERY_AT_A_TIME = threading.Lock()
+_ONE_COMMIT_AT_A_TIME = threading.RLock()
+# The writes after which a table held only files of this run.
+_own_writes: set[str] = set()
 _log = logging.getLogger(__name__)
 
 
 @dataclass
 class Manifest:
-    """One version of a table. `marks` record progress, such as a batch number, together with the rows."""
+    """One version of a table. `marks` record progress, such as a batch number, together with the rows.
+
+    `added` and `removed` are the files or folders, relative to the table's own, that its `write` changed.
+    """
 
     version: int = 0
+    write: str = ""
     schema: dict[str, Any] = field(default_factory=dict)
     partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
+    added: list[str] = field(default_factory=list)
+    removed: list[str] = field(default_factory=list)
 
     @property
     def struct(self) -> StructType:
         """The table's Spark schema."""
         return StructType.fromJson(self.schema)
 
-    @property
-    def writes(self) -> list[str]:
-        """The folders of the writes that contribute rows, oldest first."""
-        return sorted({folder.partition("/")[0] for folder in self.folders})
-
 
 class LakeTable:
     """A table in the lake. `partition_by` and `key` apply to writes; readers learn them from the manifest.
 
-    In a table with a `key`, the rows last written for a key stand for that key. Keys are never null.
+    A table with a `key` has no partitions. It is kept in small files sorted by the key, whose first column is an
+    integer, so that a few keys can be looked up and replaced without reading the rest. Keys are never null.
     """
 
     def __init__(
@@ -79,101 +87,169 @@ class LakeTable:
         self.key = list(key)
 
     def manifest(self) -> Manifest:
-        """The current manifest; version 0 if the table was never written."""
-        name = files.last_matching_name(self.spark, f"{self.path}/_manifests", "*.json")
-        if name is None:
-            return Manifest()
-        return Manifest(**json.loads(files.read_text(self.spark, f"{self.path}/_manifests/{name}")))
+        """The current manifest, once it has been carried out; version 0 if the table was never written."""
+        folder = self._side_folder("manifests")
+        with _ONE_COMMIT_AT_A_TIME:
+            name = files.last_matching_name(self.spark, folder, "*.json")
+            if name is None:
+                return Manifest()
+            manifest = Manifest(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
+            if name.endswith(_PENDING):
+                self._carry_out(manifest)
+            return manifest
 
     def exists(self) -> bool:
-        """Whether a write has ever finished."""
+        """Whether a write has ever been committed."""
         return self.manifest().version > 0
 
     def mark(self, name: str) -> Any:
-        """The value that a finished write left under this name, or None."""
+        """The value that a committed write left under this name, or None."""
         return self.manifest().marks.get(name)
 
     def read(self) -> DataFrame:
-        """The current rows, which later writes do not change."""
+        """The current rows. They may feed the table's next write, but must be read anew after it."""
         manifest = self.manifest()
         if not manifest.version:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._rows(manifest)
+        return self._rows(self.path, manifest)
+
+    def partitions(self) -> dict[str, str]:
+        """The folder name of each value, as text, of the first partition column."""
+        self.manifest()
+        return {unquote(name.partition("=")[2]): name for name in files.matching_names(self.spark, self.path, "*=*")}
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None) -> LakeTable:
+    def replace(
+        self, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None, files_by: str | None = None
+    ) -> LakeTable:
         """Make these rows, with their schema, the whole table. Earlier marks are forgotten.
 
-        `audit` sees the rows as written, before anyone else does. If it raises, the table stays as it was.
+        `audit` sees the rows as written, before anyone else does. If it raises, the table stays as it was. No file
+        mixes values of the column `files_by`, which goes into the files' names instead of the table.
         """
-        return self._write(rows, Manifest(self.manifest().version), marks, audit)
+        current = self.manifest()
+        manifest = self._stage(rows, Manifest(current.version), marks, files_by)
+        if audit:
+            audit(self._rows(self._staged(manifest), manifest))
+        return self._commit(current, manifest, [_WHOLE_TABLE], [_WHOLE_TABLE] if current.version else [])
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> LakeTable:
         """Add rows, leaving earlier files as they are."""
-        return self._write(rows, self.manifest(), marks)
+        return self._swap(rows, [], marks)
 
-    def upsert(self, rows: DataFrame, marks: Marks | None = None, max_writes: int = 16) -> LakeTable:
-        """Replace all stored rows of the keys in `rows`, at a cost that follows the change and not the table.
+    def upsert(self, rows: DataFrame, marks: Marks | None = None, deleted: DataFrame | None = None) -> LakeTable:
+        """Replace all stored rows of the keys in `rows`, and drop those of the keys in `deleted`.
 
-        After `max_writes` the table is rewritten in one piece, which keeps reading cheap.
+        Only the files that hold one of these keys are rewritten, so the cost follows the change and not the table.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        manifest = self.append(rows, marks).manifest()
-        return self.replace(self.read(), manifest.marks) if len(manifest.writes) > max_writes else self
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date | str | None]) -> LakeTable:
+        if not self.exists():
+            return self.append(rows, marks)
+        with releasing():
+            rows = materialize(rows, spark=self.spark)
+            keys = rows.select(*self.key) if deleted is None else rows.select(*self.key).union(deleted.select(*self.key))
+            stored = self.read().where(near_keys(keys, self.key[0])).select(*self.key, "_metadata.file_name")
+            (touched,) = stored.join(keys, self.key, "left_semi").agg(F.collect_set("file_name")).first()
+            if touched:
+                neighbours = self.spark.read.schema(rows.schema).parquet(*(f"{self.path}/{name}" for name in touched))
+                rows = rows.unionByName(neighbours.join(keys, self.key, "left_anti"))
+            return self._swap(rows, touched, marks)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[int | date | str | None], marks: Marks | None = None
+    ) -> LakeTable:
         """Swap the partitions with these values of the first partition column for `rows`.
 
         A partition for which there are no rows ends up empty.
         """
-        kept = self.manifest()
         replaced = {NULL_PARTITION if value is None else str(value) for value in values}
-        kept.folders = [folder for folder in kept.folders if partition_value(folder) not in replaced]
-        return self._write(rows, kept, None)
+        return self._swap(rows, [name for value, name in self.partitions().items() if value in replaced], marks)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished writes. They can go once no running job uses them."""
-        manifest = self.manifest()
-        used_writes, folders = set(manifest.writes), set()
-        for write in files.matching_names(self.spark, self.path, "write_id=*"):
-            folders.update(self._partition_folders(write) if write in used_writes else [write])
-        return [f"{self.path}/{folder}" for folder in sorted(folders.difference(manifest.folders))]
+        """The folders of replaced and unfinished writes. They can go once no job is writing to the table."""
+        self.manifest()
+        sides = map(self._side_folder, ["staging", "superseded"])
+        return [f"{side}/{name}" for side in sides for name in files.matching_names(self.spark, side, "*")]
 
     def publish(self, manifest: Manifest) -> None:
-        """The single step that makes a write visible."""
-        path = f"{self.path}/_manifests/{manifest.version:08d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(manifest)))
+        """Commit a staged write, and carry it out."""
+        with _ONE_COMMIT_AT_A_TIME:
+            if files.exists(self.spark, self._manifest_path(manifest, _DONE)):
+                raise FileExistsError(f"version {manifest.version} of {self.path}")
+            files.create_text(self.spark, self._manifest_path(manifest, _PENDING), json.dumps(asdict(manifest)))
+            self._carry_out(manifest)
         _log.info("published version %d of %s", manifest.version, self.path)
 
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        if not manifest.folders:
-            return self.spark.createDataFrame([], manifest.struct).limit(0)
-        reader = self.spark.read.schema(manifest.struct.add("write_id", "string")).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest.folders))
-        if manifest.key and len(manifest.writes) > 1:
-            upserted = rows.where(F.col("write_id") > manifest.writes[0].removeprefix("write_id="))
-            newest = upserted.groupBy(*manifest.key).agg(F.max("write_id").alias("newest_write")).hint("rebalance")
-            rows = rows.join(newest, manifest.key, "left").where("(newest_write > write_id) IS NOT TRUE")
-        return rows.to(manifest.struct)
-
-    def _write(self, rows: DataFrame, kept: Manifest, marks: Marks | None, audit: Audit | None = None) -> LakeTable:
-        schema = rows.schema.toNullable()
+    def _swap(self, rows: DataFrame, removed: list[str], marks: Marks | None) -> LakeTable:
+        current = self.manifest()
+        manifest = self._stage(rows, current, marks)
+        if not current.version:
+            return self._commit(current, manifest, [_WHOLE_TABLE], [])
+        return self._commit(current, manifest, self._data_files(manifest, len(self.partition_by)), removed)
+
+    def _stage(self, rows: DataFrame, kept: Manifest, marks: Marks | None, files_by: str | None = None) -> Manifest:
+        if not kept.version and files.exists(self.spark, self.path):
+            raise FileExistsError(f"{self.path} exists, but is no table of the lake")
+        schema = StructType([column for column in rows.schema if column.name != files_by]).toNullable()
         layout = schema.simpleString(), self.partition_by, self.key
         if kept.schema and layout != (kept.struct.simpleString(), kept.partition_by, kept.key):
             raise ValueError(f"the schema, partitions or key {layout} differ from those of {self.path}")
-        version = kept.version + 1
-        write = f"write_id={version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
-        folders = kept.folders + (self._partition_folders(write) if self.partition_by else [write])
-        all_marks = {**kept.marks, **(marks or {})}
-        manifest = Manifest(version, schema.jsonValue(), self.partition_by, self.key, folders, all_marks)
-        if audit:
-            audit(self._rows(manifest))
+        version, all_marks = kept.version + 1, {**kept.marks, **(marks or {})}
+        write = f"{version:08d}-{uuid.uuid4().hex}"
+        manifest = Manifest(version, write, schema.jsonValue(), self.partition_by, self.key, all_marks)
+
+        staged, folder_columns = self._staged(manifest), self.partition_by + ([files_by] if files_by else [])
+        writer = in_key_order(rows, self.key).write.option("maxRecordsPerFile", ROWS_PER_FILE) if self.key else rows.write
+        writer.partitionBy(*folder_columns).parquet(staged)
+        if files_by:
+            self._flatten_last_folders(staged, self._data_files(manifest, len(folder_columns)))
+        return manifest
+
+    def _flatten_last_folders(self, staged: str, names: Sequence[str]) -> None:
+        for *outer, last, file in (name.split("/") for name in names):
+            renamed = file.replace("part-", f"part-{last.partition('=')[2]}-", 1)
+            files.move(self.spark, "/".join([staged, *outer, last, file]), "/".join([staged, *outer, renamed]))
+        for emptied in {name.rpartition("/")[0] for name in names}:
+            files.remove(self.spark, f"{staged}/{emptied}")
+
+    def _commit(self, current: Manifest, manifest: Manifest, added: list[str], removed: list[str]) -> LakeTable:
+        manifest.added, manifest.removed = added, removed
         self.publish(manifest)
+        files.remove(self.spark, self._staged(manifest))
+        if current.write in _own_writes:
+            files.remove(self.spark, self._superseded(manifest))
+        if current.write in _own_writes or added == [_WHOLE_TABLE]:
+            _own_writes.add(manifest.write)
+        _own_writes.discard(current.write)
         return self
 
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in files.matching_names(self.spark, f"{self.path}/{write}", "*=*")]
+    def _carry_out(self, manifest: Manifest) -> None:
+        """Each rename is skipped if its target is there, so this can be stopped and repeated at any point."""
+        moves = [(self.path, self._superseded(manifest), name) for name in manifest.removed]
+        moves += [(self._staged(manifest), self.path, name) for name in manifest.added]
+        for origin, target, name in moves:
+            if not files.exists(self.spark, f"{target}/{name}"):
+                files.move(self.spark, f"{origin}/{name}", f"{target}/{name}")
+        files.move(self.spark, self._manifest_path(manifest, _PENDING), self._manifest_path(manifest, _DONE))
+
+    def _rows(self, folder: str, manifest: Manifest) -> DataFrame:
+        return self.spark.read.schema(manifest.struct).parquet(folder).to(manifest.struct)
+
+    def _data_files(self, manifest: Manifest, depth: int) -> list[str]:
+        return files.matching_names(self.spark, self._staged(manifest), "*=*/" * depth + "part-*")
+
+    def _manifest_path(self, manifest: Manifest, ending: str) -> str:
+        return f"{self._side_folder('manifests')}/{manifest.version:08d}{ending}"
+
+    def _staged(self, manifest: Manifest) -> str:
+        return f"{self._side_folder('staging')}/{manifest.write}"
+
+    def _superseded(self, manifest: Manifest) -> str:
+        return f"{self._side_folder('superseded')}/{manifest.write}"
+
+    def _side_folder(self, kind: str) -> str:
+        root, _, name = self.path.rpartition("/")
+        return f"{root}/_{kind}/{name}"
 
 
 class Lake:
@@ -189,7 +265,7 @@ class Lake:
 
     def table_names(self) -> list[str]:
         """The finished tables."""
-        names = files.matching_names(self.spark, self.root, "*")
+        names = files.matching_names(self.spark, f"{self.root}/_manifests", "*")
         return [name for name in names if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
@@ -215,11 +291,6 @@ class Lake:
             return self.spark.sql(query, args=dict(parameters or {}))
 
 
-def partition_value(folder: str) -> str:
-    """The partition value of one of a manifest's folders, as text; '' in a table without partitions."""
-    return unquote(folder.partition("/")[2].partition("=")[2])
-
-
 def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrame:
     """Gather each partition's rows for writing: few files for a small one, many tasks for a large one.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.sources.lake import Lake, LakeTable, clustered
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import materialize, releasing
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
@@ -43,10 +43,10 @@ class Batch:
         if self._is_new_to(table):
             table.append(clustered(rows, table.partition_by, sort_by), self._marks)
 
-    def upsert(self, table: LakeTable, rows: DataFrame) -> None:
-        """Replace the rows of some keys."""
+    def upsert(self, table: LakeTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Replace the rows of some keys, and drop those of others."""
         if self._is_new_to(table):
-            table.upsert(rows, self._marks)
+            table.upsert(rows, self._marks, deleted)
 
     def fold_in(self, table: LakeTable, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a small summary table by the summary of its own rows and the new ones."""
@@ -88,18 +88,19 @@ def drain(
     lake: Lake,
     name: str,
     write: Callable[[Batch], None],
-    stateful: bool = False,
+    stored: bool = True,
     output_mode: str = "append",
 ) -> None:
     """Pass everything that has landed since the last run to `write`, batch by batch.
 
-    The batches of a `stateful` stream are stored first, so that its state advances exactly once for each, however
-    often `write` reads the rows.
+    Unless `write` sees to that itself, each batch is `stored` first, so that a stream's state advances exactly once for
+    it however often its rows are read. What a batch has materialized is released when it is done.
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The stream's own session has adaptive execution off; the caller's can split hot keys in later joins.
-        write(Batch(name, number, materialize(rows, spark=lake.spark) if stateful else rows))
+        with releasing():
+            write(Batch(name, number, materialize(rows, spark=lake.spark) if stored else rows))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(availableNow=True)
     with _ONE_START_AT_A_TIME, _state_defaults(lake.spark):

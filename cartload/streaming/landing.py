@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartload.naming import shop_naming
 from cartload.operators.conform import screen
-from cartload.operators.dumps import FILE_TABLE, IS_GOOD, LINE, holdings, mark_current, parse_dumps, rejected_lines
+from cartload.operators.dumps import (
+    FILE,
+    FILE_TABLE,
+    IS_GOOD,
+    LINE,
+    holdings,
+    mark_current,
+    parse_dumps,
+    rejected_lines,
+)
 from cartload.operators.frames import join_summary, union_all
 from cartload.operators.records import bind_columns, split_by_table, staged_records
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.schema import TableSpec
 from cartload.session import concurrently
-from cartload.sources.dump_files import as_dump_lines, stream_dumps
+from cartload.sources.dump_files import read_arrived, stream_arrivals
 from cartload.sources.lake import Lake
 from cartload.sources.scratch import materialize
 from cartload.sources.tables import stream_table
@@ -20,27 +30,34 @@ from cartload.streaming.batches import Batch, drain, first_deliveries
 
 
 def stream_dump_loads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    camel_case: bool = False,
 ) -> DataFrame:
     """Load dumps as they land, so that each source's tables show its newest dump even when older ones come late.
 
-    A dump must land whole; set `files_per_batch` only if each is a single file. Loading only ever appends, and
-    `current_dump_rows` reads the rows that count. The result sums up each source's tables.
+    A dump must land whole, in any number of files. Loading only ever appends, and `current_dump_rows` reads the rows
+    that count. The result sums up each source's tables.
     """
     lake = Lake(spark, output_dir)
     held, rows = lake.table("arrived_holdings"), lake.table("arrived_rows", ["table_name"])
+    loaded = lake.table("arrived_dumps", key=FILE)
 
     def write(batch: Batch) -> None:
-        parsed = materialize(parse_dumps(as_dump_lines(batch.rows), TABLES), spark=spark)
+        lines = read_arrived(spark, data_dir, batch.rows, loaded.read() if loaded.exists() else None)
+        parsed = materialize(parse_dumps(lines, TABLES, shop_naming(camel_case)))
         batch.append(lake.table("arrived_rejects"), rejected_lines(parsed))
         arrived = holdings(parsed)
         known = arrived.unionByName(held.read()) if held.exists() else arrived
         winning = _in_current_files(parsed.where(IS_GOOD), known)
         batch.append(rows, winning.select(*LINE, "table_name", "column_names", "raw_values"), sort_by=LINE)
-        # Written last, because this is what switches readers over to the new rows.
+        # The holdings switch readers over to the new rows, and only then do the dumps count as loaded.
         batch.append(held, arrived)
+        batch.append(loaded, lines.select(*FILE).distinct())
 
-    drain(stream_dumps(spark, data_dir, files_per_batch), lake, "dump_loads", write)
+    drain(stream_arrivals(spark, data_dir, files_per_batch), lake, "dump_loads", write, stored=False)
     stored = rows.read().groupBy(*FILE_TABLE).count()
     return (
         mark_current(held.read())
@@ -79,7 +96,7 @@ def stream_quality_gate(
         batch.append(quarantine, union_all([*concurrently(spark, pass_valid_rows, TABLES), unknown]))
 
     staged = stream_table(spark, data_dir, "staged_rows", files_per_batch)
-    drain(staged_records(staged, TABLES), lake, "quality_gate", write)
+    drain(staged_records(staged, TABLES), lake, "quality_gate", write, stored=False)
     passed = [
         lake.read(name).selectExpr("row_id", f"{name!r} AS table_name", "'valid' AS verdict") for name in TABLE_NAMES
     ]
@@ -97,7 +114,7 @@ def stream_change_landing(
         .withColumn("change_date", F.to_date("changed_at"))
         .withColumn("is_late", F.expr("received_at > changed_at + INTERVAL 24 HOURS"))
     )
-    drain(changes, lake, "change_landing", lambda batch: batch.append(landed, batch.rows), stateful=True)
+    drain(changes, lake, "change_landing", lambda batch: batch.append(landed, batch.rows))
     return landed.read().select("change_id", "order_number", "op", "status", "changed_at", "change_date", "is_late")
 
 

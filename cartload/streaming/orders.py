@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.text import fold
-from cartload.operators.changes import IS_LIVE, VERSION, newer_changes, unversioned
+from cartload.operators.changes import IS_LIVE, VERSION, newer_changes, signed_rows, unversioned
 from cartload.operators.frames import join_summary, overall
 from cartload.operators.sales_model import with_country
 from cartload.operators.sessions import with_session_number
 from cartload.sources.lake import Lake
+from cartload.sources.lookups import in_key_order, near_keys
 from cartload.sources.scratch import materialize
-from cartload.sources.tables import SourceTables, Tables, stream_table
+from cartload.sources.tables import SourceTables, stream_table
 from cartload.streaming.batches import Batch, drain, first_deliveries
 
 _ORDER = ["order_number"]
+_CUSTOMER = ["customer_number"]
 _BOARD_GROUP = ["status_key", "country_key"]
 
 
@@ -46,7 +48,7 @@ def stream_order_upsert(
     def write(batch: Batch) -> None:
         batch.upsert(current, batch.rows)
 
-    drain(updates, lake, "order_upsert", write, stateful=True, output_mode="update")
+    drain(updates, lake, "order_upsert", write, output_mode="update")
     return current.read()
 
 
@@ -66,7 +68,7 @@ def stream_daily_order_intake(
     def write(batch: Batch) -> None:
         batch.add_to_totals(intake, with_country(batch.rows, tables).drop("customer_number"), group)
 
-    drain(inserts, lake, "daily_order_intake", write, stateful=True)
+    drain(inserts, lake, "daily_order_intake", write)
     return intake.read()
 
 
@@ -79,20 +81,22 @@ def stream_status_board(
     """
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
     board, states = lake.table("status_board"), lake.table("status_board_orders", key=_ORDER)
+    customers = materialize(in_key_order(tables["customers"].select(*_CUSTOMER, "country"), _CUSTOMER))
+    columns = [*_ORDER, "status", "shipped_date", *_CUSTOMER]
     if not board.exists():
-        orders = tables["order_headers"].select(*_ORDER, "status", "shipped_date", "customer_number")
-        states.replace(unversioned(orders))
-        board.replace(_board_counts(states.read().withColumn("sign", F.lit(1)), tables))
+        states.replace(unversioned(tables["order_headers"].select(*columns)))
+        board.replace(_board_counts(states.read().withColumn("sign", F.lit(1)), customers))
 
     def write(batch: Batch) -> None:
         newer = materialize(newer_changes(states.read(), batch.rows, _ORDER))
-        put_on, taken_off = newer.drop("replaced"), newer.where("replaced IS NOT NULL").select("replaced.*")
-        signed = put_on.withColumn("sign", F.lit(1)).unionByName(taken_off.withColumn("sign", F.lit(-1)))
+        signed = signed_rows(newer)
+        counts = _board_counts(signed, customers.where(near_keys(signed, "customer_number")))
         # The board goes first: a repeated batch must still find the old rows if the board lacks it.
-        batch.add_to_totals(board, _board_counts(signed, tables), _BOARD_GROUP)
-        batch.upsert(states, put_on)
+        batch.add_to_totals(board, counts, _BOARD_GROUP)
+        batch.upsert(states, newer.drop("replaced"))
 
-    drain(stream_table(spark, data_dir, "order_changes", files_per_batch), lake, "status_board", write)
+    changes = stream_table(spark, data_dir, "order_changes", files_per_batch)
+    drain(changes.select(*columns, "op", *VERSION), lake, "status_board", write)
     return board.read()
 
 
@@ -109,7 +113,7 @@ def stream_shipment_watch(
     are kept, and the orders that a batch touches are matched again.
     """
     lake = Lake(spark, output_dir)
-    events, clock = lake.table("shipment_events"), lake.table("shipment_clock")
+    events, clock = lake.table("shipment_events", key=[*_ORDER, "changed_at"]), lake.table("shipment_clock")
     watch = lake.table("shipment_watch", key=_ORDER)
     deadline = F.col("placed_at") + F.lit(timedelta(hours=deadline_hours))
 
@@ -117,7 +121,7 @@ def stream_shipment_watch(
         is_shipment = (F.col("op") == "U") & (fold("status") == "shipped")
         arrived = batch.rows.where((F.col("op") == "I") | is_shipment).select(*_ORDER, "op", "changed_at")
         batch.append(events, arrived.distinct())
-        history = _rows_of_keys(events.read(), arrived, _ORDER)
+        history = _rows_of_keys(events.read().where(near_keys(arrived, "order_number")), arrived, _ORDER)
         placed = history.where("op = 'I'").groupBy(*_ORDER).agg(F.min("changed_at").alias("placed_at"))
         in_time = (F.col("op") == "U") & F.col("changed_at").between(F.col("placed_at"), deadline)
         shipped_at = F.min(F.when(in_time, F.col("changed_at"))).alias("shipped_at")
@@ -126,7 +130,8 @@ def stream_shipment_watch(
         times = batch.rows.selectExpr("changed_at AS now")
         batch.fold_in(clock, times, lambda seen: seen.agg(F.max("now").alias("now")))
 
-    drain(stream_table(spark, data_dir, "order_changes", files_per_batch), lake, "shipment_watch", write)
+    changes = stream_table(spark, data_dir, "order_changes", files_per_batch)
+    drain(changes.select(*_ORDER, "op", "status", "changed_at"), lake, "shipment_watch", write)
     outcome = (
         F.when(F.col("shipped_at").isNotNull(), "shipped")
         .when(overall(clock.read(), F.max("now")) > deadline, "overdue")
@@ -144,34 +149,52 @@ def stream_order_sessions(
 ) -> DataFrame:
     """Group each customer's new orders into buying sessions, which a gap of over `gap_minutes` separates.
 
-    A late order can extend a session or unite two, so the sessions of the customers in a batch are built again.
+    A late order can extend a session or unite two, so the sessions that come near a batch in time are built again for
+    its customers. Placements and sessions are sorted by time, and those of other times are not read.
     """
-    lake, customer = Lake(spark, output_dir), ["customer_number"]
-    placements, sessions = lake.table("order_placements"), lake.table("order_sessions", key=customer)
+    lake, gap = Lake(spark, output_dir), timedelta(minutes=gap_minutes)
+    placements = lake.table("order_placements", key=["minute", *_ORDER])
+    sessions = lake.table("order_sessions", key=["first_minute", *_CUSTOMER, "session_start"])
 
     def write(batch: Batch) -> None:
         batch.append(placements, batch.rows.distinct())
-        history = _rows_of_keys(placements.read(), batch.rows, customer)
-        numbered = with_session_number(history, "customer_number", "changed_at", timedelta(minutes=gap_minutes))
-        rebuilt = numbered.groupBy(*customer, "session_no").agg(
+        first, last = (minute or 0 for minute in batch.rows.agg(F.min("minute"), F.max("minute")).first())
+        spans, outdated = batch.rows.selectExpr(*_CUSTOMER, "minute AS first_minute", "minute AS last_minute"), None
+        if sessions.exists():
+            is_near = f"last_minute >= {first - gap_minutes} AND first_minute <= {last + gap_minutes}"
+            outdated = _rows_of_keys(sessions.read().where(is_near), batch.rows, _CUSTOMER)
+            spans = spans.unionByName(outdated.select(*spans.columns))
+        numbered = with_session_number(_placements_within(placements.read(), spans), *_CUSTOMER, "changed_at", gap)
+        rebuilt = numbered.groupBy(*_CUSTOMER, "session_no").agg(
             F.min("changed_at").alias("session_start"),
             F.max("changed_at").alias("session_end"),
             F.count_distinct("order_number").alias("n_orders"),
+            F.min("minute").alias("first_minute"),
+            F.max("minute").alias("last_minute"),
         )
-        batch.upsert(sessions, rebuilt.drop("session_no"))
+        batch.upsert(sessions, rebuilt.drop("session_no"), outdated)
 
     inserts = stream_table(spark, data_dir, "order_changes", files_per_batch).where("op = 'I'")
-    drain(inserts.select(*customer, *_ORDER, "changed_at"), lake, "order_sessions", write)
-    return sessions.read()
+    minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', changed_at) AS minute")
+    drain(inserts.select(*_CUSTOMER, *_ORDER, "changed_at", minute), lake, "order_sessions", write)
+    return sessions.read().drop("first_minute", "last_minute")
+
+
+def _placements_within(placements: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each customer's placements from the first minute of any of their spans to the last."""
+    ends = F.min("first_minute").alias("first_minute"), F.max("last_minute").alias("last_minute")
+    candidates = placements.where(F.col("minute").between(*map(F.lit, spans.agg(*ends).first())))
+    bounded = join_summary(candidates, spans.groupBy(*_CUSTOMER).agg(*ends), _CUSTOMER, "inner")
+    return materialize(bounded.where("minute BETWEEN first_minute AND last_minute").select(*placements.columns))
 
 
 def _rows_of_keys(stored: DataFrame, arrived: DataFrame, key: list[str]) -> DataFrame:
     return materialize(join_summary(stored, arrived.select(*key).distinct(), key, "left_semi"))
 
 
-def _board_counts(signed_orders: DataFrame, tables: Tables) -> DataFrame:
+def _board_counts(signed_orders: DataFrame, customers: DataFrame) -> DataFrame:
     return (
-        with_country(signed_orders.where(IS_LIVE), tables)
+        with_country(signed_orders, {"customers": customers})
         .withColumn("status_key", fold("status"))
         .groupBy(*_BOARD_GROUP)
         .agg(F.sum("sign").alias("n_orders"), F.sum(F.expr("IF(shipped_date IS NULL, sign, 0)")).alias("n_unshipped"))

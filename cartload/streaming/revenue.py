@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cartload.functions.dates import month_start
 from cartload.functions.money import money_sum
 from cartload.operators import sales_model as model
+from cartload.operators.pairs import tiled_join
 from cartload.sources.lake import Lake
+from cartload.sources.lookups import in_key_order, near_keys
+from cartload.sources.scratch import materialize
 from cartload.sources.tables import SourceTables, stream_table
 from cartload.streaming.batches import Batch, drain
 
@@ -16,16 +19,22 @@ from cartload.streaming.batches import Batch, drain
 def stream_sales_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep monthly sales by product line and country up to date as order lines land, however old their month."""
+    """Keep monthly sales by product line and country up to date as order lines land, however old their month.
+
+    Each run sorts the month and country of every order by order number, and a batch reads only the part that it needs.
+    """
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
     dashboard, group = lake.table("monthly_sales"), ["line_key", "country_key", "order_month"]
+    orders = model.with_country(tables["order_headers"], tables).withColumn("order_month", month_start("order_date"))
+    orders = materialize(in_key_order(orders.select("order_number", "country_key", "order_month"), ["order_number"]))
+    product_hash = F.xxhash64("product_key").alias("product_hash")
+    products = model.products(tables).select(product_hash, "product_key", "line_key")
+    products = materialize(in_key_order(products, ["product_hash"]))
 
     def write(batch: Batch) -> None:
-        # The batch meets its orders first, so that the other orders go no further than their scan.
-        sold = model.sales({"orderdetails": batch.rows, "order_headers": tables["order_headers"]})
         sales = (
-            model.with_country(model.with_product_line(sold, tables), tables)
-            .withColumn("order_month", month_start("order_date"))
+            batch.rows.join(orders.where(near_keys(batch.rows, "order_number")), "order_number")
+            .join(products.where(near_keys(batch.rows.select(product_hash), "product_hash")), "product_key", "left")
             .groupBy(*group)
             .agg(
                 F.count("*").alias("n_lines"),
@@ -35,7 +44,8 @@ def stream_sales_dashboard(
         )
         batch.add_to_totals(dashboard, sales, group)
 
-    drain(stream_table(spark, data_dir, "orderdetails", files_per_batch), lake, "sales_dashboard", write)
+    lines = model.lines({"orderdetails": stream_table(spark, data_dir, "orderdetails", files_per_batch)})
+    drain(lines.select("order_number", "product_key", "quantity_ordered", "revenue"), lake, "sales_dashboard", write)
     return dashboard.read()
 
 
@@ -48,25 +58,50 @@ def stream_double_payments(
 ) -> DataFrame:
     """Flag pairs of payments that look booked twice: same customer, same positive amount, a few days apart.
 
-    Time is cut into periods of a few days, and each payment waits in the join's state under the one or two periods in
-    which a later twin could fall. So a customer who pays the same amount every week is never compared with their
-    whole history.
+    Payments are kept sorted by day, and a batch is compared only with the stored ones of the days around its own.
     """
     lake = Lake(spark, output_dir)
-    suspects, same = lake.table("double_payments"), ["customer_number", "amount"]
-    payments = stream_table(spark, data_dir, "payments", files_per_batch).where("amount > 0")
+    suspects, seen = lake.table("double_payments"), lake.table("seen_payments", key=["day", "customer_number"])
+
+    def write(batch: Batch) -> None:
+        payments = batch.rows.withColumn("is_new", F.lit(True))
+        if seen.exists():
+            days = batch.rows.selectExpr(f"explode(sequence(day - {max_days_apart}, day + {max_days_apart})) AS day")
+            around = seen.read().where(near_keys(days, "day"))
+            payments = payments.unionByName(around.withColumn("is_new", F.lit(False)))
+        batch.append(suspects, new_twins(payments, max_days_apart))
+        # Written last, so that a repeated batch does not find itself among the earlier payments.
+        batch.append(seen, batch.rows)
+
+    arriving = stream_table(spark, data_dir, "payments", files_per_batch).where("amount > 0")
+    drain(arriving.withColumn("day", F.unix_date("payment_date")), lake, "double_payments", write)
+    return suspects.read()
+
+
+def new_twins(payments: DataFrame, max_days_apart: int) -> DataFrame:
+    """Of payments with a `day` number: the pairs that look booked twice, and of which at least one `is_new`.
+
+    Time is cut into periods of a few days, and a payment meets those of the one or two periods in which a later twin
+    could fall. So a customer who pays the same amount every week is never compared with their whole history.
+    """
 
     def period(days_later: int) -> Column:
-        return F.floor((F.unix_date("payment_date") + days_later) / (max_days_apart + 1))
-
-    earlier = payments.withColumn("period", F.explode(F.sequence(period(0), period(max_days_apart))))
-    later = payments.withColumn("period", period(0))
-    pairs = (
-        earlier.withColumnsRenamed({"check_number": "first_check", "payment_date": "first_date"})
-        .join(later.withColumnRenamed("check_number", "second_check"), [*same, "period"])
-        .withColumn("days_apart", F.datediff("payment_date", "first_date"))
-        .where(F.col("days_apart").between(1, max_days_apart) | F.expr("days_apart = 0 AND first_check < second_check"))
-        .select("customer_number", "first_check", "second_check", "amount", "days_apart")
+        return F.floor((F.col("day") + days_later) / (max_days_apart + 1))
+
+    def side(name: str, periods: Column) -> DataFrame:
+        payment = F.struct("day", "check_number", "is_new").alias(name)
+        slot = F.struct("customer_number", "amount", "period").alias("slot")
+        return payments.withColumn("period", periods).select(slot, payment)
+
+    earlier = side("first", F.explode(F.sequence(period(0), period(max_days_apart))))
+    return (
+        tiled_join(earlier, side("second", period(0)), "slot")
+        .where(f"first < second AND second.day - first.day <= {max_days_apart} AND (first.is_new OR second.is_new)")
+        .selectExpr(
+            "slot.customer_number",
+            "first.check_number AS first_check",
+            "second.check_number AS second_check",
+            "slot.amount",
+            "second.day - first.day AS days_apart",
+        )
     )
-    drain(pairs, lake, "double_payments", lambda batch: batch.append(suspects, batch.rows), stateful=True)
-    return suspects.read()

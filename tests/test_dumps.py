@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from cartload.operators.counts import ReconciliationError
 from cartload.operators.dumps import definition_lines, parse_dumps
 from cartload.plans.loading import dump_text
-from cartload.plans.loading.dump_load import load_and_validate, load_dumps, load_restart
-from cartload.plans.loading.dump_text import dump_export, dump_ingest, dump_rejects
+from cartload.plans.loading.dump_load import load_and_validate, load_dumps, load_restart, resume_load
+from cartload.plans.loading.dump_text import dump_export, dump_ingest, dump_rejects, dump_schema_drift, dump_snapshot_diff
+from cartload.plans.quality.row_counts import check_tables_present
 from cartload.plans.reports.sales import sales_by_country
 from cartload.retail import TABLE_NAMES, TABLES
 from cartload.sources.dump_files import read_dump_lines, write_dump
@@ -107,15 +108,15 @@ def test_one_camel_case_file_is_loaded_validated_and_reported_on(spark, tmp_path
 def test_a_restart_redoes_only_the_half_written_table(spark, awkward_dir, output_dir):
     lake = Lake(spark, output_dir)
     with crash_before_publishing("payments"):
-        load_restart(spark, awkward_dir, output_dir, stop_after=0)
+        resume_load(spark, awkward_dir, output_dir)
     assert lake.table("payments").unused_folders() and not lake.table("payments").exists()
 
-    assert_matches_sql(load_restart(spark, awkward_dir, output_dir, stop_after=0), "load_restart", awkward_dir)
+    assert_matches_sql(resume_load(spark, awkward_dir, output_dir), "load_restart", awkward_dir)
     assert {lake.table(name).manifest().version for name in [*TABLE_NAMES, "parsed_lines"]} == {1}
 
 
 def test_tables_of_an_earlier_load_are_not_taken_for_finished(spark, sample_dir, awkward_dir, output_dir):
-    load_restart(spark, sample_dir, output_dir, stop_after=0)
+    resume_load(spark, sample_dir, output_dir)
     assert_matches_sql(load_restart(spark, awkward_dir, output_dir, stop_after=7), "load_restart", awkward_dir)
 
 
@@ -133,6 +134,51 @@ def test_an_export_loads_back_without_loss(spark, awkward_dir, tmp_path, output_
 
 
 def test_an_export_that_changes_a_value_fails(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(dump_text, "write_dump", lambda rows, spec, folder: write_dump(rows.fillna(""), spec, folder))
+    def write_without_nulls(tables, specs, folder):
+        write_dump({name: rows.fillna("") for name, rows in tables.items()}, specs, folder)
+
+    monkeypatch.setattr(dump_text, "write_dump", write_without_nulls)
     with pytest.raises(ReconciliationError, match="customers"):
         dump_export(spark, awkward_dir)
+
+
+def test_an_emptied_table_and_a_binary_blob_survive_export_and_reload(spark, awkward_dir, tmp_path, output_dir):
+    export, line = tmp_path / "export", {"product_line": "Trams", "image": b"\xff\x00'\n"}
+    dump_export(spark, awkward_dir, str(export), 4, date(2025, 1, 1))
+    later = dump_export(spark, write_tables(tmp_path / "shop", {"productlines": [line]}, 3), str(export), 4, date(2025, 1, 2))
+    assert rows_of(later) == [("productlines", "('Trams',NULL,NULL,0xFF00270A)")]
+    for text in (path.read_bytes() for path in export.rglob("part-*")):
+        assert text.startswith(b"insert into `") and text.endswith(b";\n")
+    load_dumps(spark, str(export), output_dir, hex_values=True)
+    assert read_table(spark, output_dir, "payments").isEmpty()
+    assert read_table(spark, output_dir, "productlines").first().image == line["image"]
+    assert Lake(spark, output_dir).read("parsed_lines").where("raw_values IS NOT NULL").count() == 1
+
+
+def test_unrelated_files_in_a_flat_folder_are_refused(spark, tmp_path):
+    (tmp_path / "a.sql").write_text("insert into `t`(`v`) values\n(1);\n")
+    (tmp_path / "b.sql").write_text("(2);\n")
+    with pytest.raises(ValueError, match="b.sql is one of several files"):
+        dump_ingest(spark, str(tmp_path))
+
+
+def test_inserts_in_another_layout_are_reported(spark, tmp_path, output_dir, caplog):
+    statement = "INSERT INTO `payments` VALUES (1,'a'),(2,'b');"
+    load_dumps(spark, one_file(tmp_path, "insert into `offices`(`city`) values", "('Oslo');", statement), output_dir)
+    assert rows_of(Lake(spark, output_dir).read("unread_inserts").select("line_no", "opening")) == [(3, statement)]
+    assert "1 insert lines were not read" in caplog.text
+
+
+def test_dump_checks_understand_camel_case_and_bare_nullable_columns(spark, tmp_path):
+    definition = "CREATE TABLE `orders` (\n  `orderNumber` bigint NOT NULL,\n  `comments` text,\n  `status` varchar(15)\n);\n"
+    for day, price in ((1, "0.70"), (2, "0.75")):
+        folder = tmp_path / "source_id=1" / f"dump_date=2025-01-0{day}"
+        folder.mkdir(parents=True)
+        one_file(folder, definition + CAMEL_CASE_DUMP.replace("0.70", price))
+    changes = dump_snapshot_diff(spark, str(tmp_path), camel_case=True)
+    assert [row[2:] for row in rows_of(changes)] == [("orderdetails", "2|t-1", "update", "price_each")]
+    of_orders = "table_name = 'order_headers' AND dump_date = '2025-01-02'"
+    assert check_tables_present(spark, str(tmp_path), camel_case=True).where(of_orders).first().status == "ok"
+    drift = dump_schema_drift(spark, str(tmp_path), camel_case=True).where(of_orders).select("column_name", "drift")
+    dropped = dict.fromkeys(["order_date", "required_date", "shipped_date", "customer_number"], "dropped")
+    assert dict(drift.collect()) == dropped | {"status": "changed"}

@@ -1,18 +1,19 @@
 """Lake tables, upserts, compaction, the catalog and the shared scratch folder."""
 
 import os
-from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartload.operators.compaction import compact, partition_usage
 from cartload.plans.warehouse.storage import maintain_lake
+from cartload.sources import files
 from cartload.sources.catalog import Namespace
 from cartload.sources.lake import Lake
-from cartload.sources.scratch import materialize, scratch_path
-from tests.support import crash_before_publishing, rows_of
+from cartload.sources.scratch import materialize, releasing, scratch_path
+from tests.support import as_a_new_run, crash_before_publishing, rows_of
 
 
 @pytest.fixture
@@ -31,17 +32,37 @@ def test_an_unfinished_write_is_invisible(spark, lake):
     assert (rows_of(table.read()), table.mark("batch"), len(table.unused_folders())) == ([(1, 1)], 1, 1)
 
 
-def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(spark, lake):
+def test_a_table_can_be_rewritten_from_itself_and_its_folder_shows_only_the_new_rows(spark, lake):
     before = lake.write("t", numbers(spark, (1, 1)))
     after = lake.write("t", before.selectExpr("value + 1 AS other"))
-    assert (rows_of(before), rows_of(after), after.columns) == ([(1, 1)], [(2,)], ["other"])
+    assert (rows_of(after), after.columns) == ([(2,)], ["other"])
+    assert rows_of(spark.read.parquet(f"{lake.root}/t")) == [(2,)] and not lake.table("t").unused_folders()
 
 
-def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, lake):
+def test_replacing_partitions_leaves_the_others_and_keeps_an_earlier_runs_files_aside(spark, lake):
     table = lake.table("t", ["part"]).replace(numbers(spark, (1, 1), (2, 2), (3, 3), (12, 12)))
-    table.replace_partitions(numbers(spark, (1, 10)), [1, 2])
+    with as_a_new_run():
+        table.replace_partitions(numbers(spark, (1, 10)), [1, 2])
     assert sorted(rows_of(table.read())) == [(1, 10), (3, 3), (12, 12)]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=1", "part=2"]
+    (kept_aside,) = table.unused_folders()
+    assert rows_of(spark.read.parquet(kept_aside)) == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("n_moves", range(4))
+def test_a_commit_that_stops_between_its_renames_is_finished_by_the_next_reader(spark, lake, output_dir, n_moves):
+    table = lake.table("t", ["part"]).replace(numbers(spark, (1, 1), (2, 2), (3, 3)))
+    outcomes = [*[mock.DEFAULT] * n_moves, OSError("made-up crash")]
+    with mock.patch.object(files, "move", wraps=files.move, side_effect=outcomes), pytest.raises(OSError):
+        table.replace_partitions(numbers(spark, (1, 10), (2, 20)), [1, 2])
+    assert sorted(rows_of(lake.read("t"))) == [(1, 10), (2, 20), (3, 3)]
+    assert sorted(pq.read_table(f"{output_dir}/t")["value"].to_pylist()) == [3, 10, 20]
+
+
+def test_a_folder_that_is_no_lake_table_is_left_alone(spark, lake):
+    spark.range(3).write.parquet(f"{lake.root}/t")
+    with pytest.raises(FileExistsError):
+        lake.write("t", spark.range(1))
+    assert spark.read.parquet(f"{lake.root}/t").count() == 3
 
 
 def test_misuse_is_refused(spark, lake):
@@ -55,14 +76,15 @@ def test_misuse_is_refused(spark, lake):
         table.publish(table.manifest())
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_from_time_to_time(spark, lake):
+def test_upserts_replace_all_rows_of_a_key(spark, lake):
     keyed = lake.table("t", key=["part"])
     expected = []
     for step, pairs in enumerate([[(1, 1), (1, 2), (2, 3)], [(1, 4)], [(3, 5), (1, 6), (1, 7)], [(2, 8)], [(1, 9)]]):
-        keyed.upsert(numbers(spark, *pairs), {"step": step}, max_writes=3)
+        keyed.upsert(numbers(spark, *pairs), {"step": step})
         expected = sorted([pair for pair in expected if pair[0] not in dict(pairs)] + pairs)
         assert (rows_of(lake.read("t")), keyed.mark("step")) == (expected, step)
-    assert len(keyed.manifest().writes) == 2
+    keyed.upsert(numbers(spark), deleted=numbers(spark, (1, 0), (3, 0)))
+    assert rows_of(spark.read.parquet(keyed.path)) == [(2, 8)]
 
 
 def test_compaction_sizes_files_by_partition_and_survives_a_crash(spark, lake):
@@ -90,16 +112,21 @@ def test_maintenance_keeps_rows_and_marks_of_every_kind_of_table(spark, lake):
         table.append(rows).append(rows, {"batch": 2})
     before = [rows_of(table.read()) for table in tables]
 
-    unused = [row.unused_folder for row in maintain_lake(spark, lake.root).collect()]
+    with as_a_new_run():
+        unused = [row.unused_folder for row in maintain_lake(spark, lake.root).collect()]
     assert [rows_of(table.read()) for table in tables] == before
     assert [len(table.read().inputFiles()) for table in tables] == [1, 1, 3, 4]
     assert all(table.mark("batch") == 2 for table in tables)
-    assert unused and not any(f"{table.path}/{used}" in unused for table in tables for used in table.manifest().folders)
+    assert unused and not any(folder.startswith(table.path) for table in tables for folder in unused)
 
 
-def test_maintenance_does_not_retire_a_folder_that_the_catalog_points_at(spark, lake):
-    Namespace(lake).replace("t", spark.range(8, numPartitions=4))
-    assert maintain_lake(spark, lake.root).isEmpty()
+def test_a_catalog_table_keeps_its_entry_through_a_refresh_and_maintenance(spark, lake):
+    namespace = Namespace(lake)
+    namespace.replace("t", spark.range(3))
+    spark.sql(f"COMMENT ON TABLE {namespace.name}.t IS 'kept'")
+    namespace.replace("t", spark.range(8, numPartitions=4))
+    maintain_lake(spark, lake.root)
+    assert (namespace.read("t").count(), spark.catalog.getTable(f"{namespace.name}.t").description) == (8, "kept")
 
 
 def test_sql_sees_every_finished_table_and_takes_parameters_as_values(spark, lake):
@@ -136,6 +163,13 @@ def test_scratch_data_lies_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_block_releases_only_what_it_materialized(spark):
+    before = materialize(spark.range(1))
+    with releasing():
+        inside = materialize(spark.range(1)).inputFiles()[0]
+    assert before.count() == 1 and not files.exists(spark, inside)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

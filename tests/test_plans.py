@@ -9,10 +9,12 @@ from cartload.jobs import JOB_GROUPS
 from cartload.operators.dumps import latest_files, parse_dumps
 from cartload.operators.frames import join_summary
 from cartload.operators.sales_model import sales_fact
+from cartload.plans.loading.dump_text import dump_ingest
 from cartload.plans.quality.row_counts import table_row_counts, validate_tables, validation_summary
 from cartload.plans.reports.sales import sales_by_country
 from cartload.plans.warehouse.star import serve_sql
 from cartload.retail import TABLES
+from cartload.streaming.revenue import new_twins
 from tests.support import final_plan, settings
 
 # As on a cluster where nothing is small enough to broadcast, with the skew thresholds scaled down to the test's rows.
@@ -55,6 +57,11 @@ def test_counting_dump_lines_decodes_no_values(spark, sample_dir):
     assert "raw_values" not in final_plan(validation_summary(spark, sample_dir))
 
 
+def test_ingesting_decodes_each_tuple_once(spark, sample_dir):
+    optimized = dump_ingest(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("split(replace(" in step for step in optimized.splitlines()) == 1
+
+
 @pytest.mark.parametrize("job", JOB_GROUPS["Checks"] + JOB_GROUPS["Profiles"] + JOB_GROUPS["Reports"])
 def test_no_nested_loops_and_no_python_in_the_plan(spark, awkward_dir, job):
     options = {"expected_rows": {"offices": 4}} if job is validate_tables else {}
@@ -89,3 +96,10 @@ def test_one_huge_dump_is_parsed_by_many_tasks(spark):
     with settings(spark, AT_SCALE):
         parsed = parse_dumps(latest_files(lines), TABLES, lines_per_slice=500).where("raw_values IS NOT NULL")
         assert parsed.count() == 79_999 and largest_share(parsed) < 0.15
+
+
+def test_the_twins_of_one_crowded_amount_are_found_by_several_tasks(spark):
+    payment = ["7L AS customer_number", "10 AS amount", "0 AS day", "string(id) AS check_number", "true AS is_new"]
+    with settings(spark, AT_SCALE):
+        pairs = new_twins(spark.range(2_500).selectExpr(*payment), 3)
+        assert pairs.count() == 2_500 * 2_499 // 2 and largest_share(pairs) < 0.4

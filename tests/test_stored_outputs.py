@@ -19,7 +19,7 @@ from cartload.retail import TABLE_NAMES, TABLES
 from cartload.sources.lake import Lake
 from cartload.sources.tables import read_table
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_matches_sql, crash_before_publishing, duck, land, rows_of, write_tables
+from tests.support import as_a_new_run, assert_matches_sql, crash_before_publishing, duck, land, rows_of, write_tables
 
 
 @pytest.mark.parametrize("job", [conform_schema, coerce_lenient])
@@ -44,8 +44,9 @@ def test_a_strict_load_keeps_old_rows_and_quarantines_raw_cells(spark, awkward_d
 
 
 def test_upserting_the_same_rows_again_changes_nothing(spark, awkward_dir, output_dir):
-    first, second = (upsert_customers(spark, awkward_dir, output_dir) for _ in range(2))
-    assert rows_of(second.drop("outcome")) == rows_of(first.drop("outcome"))
+    first = rows_of(upsert_customers(spark, awkward_dir, output_dir).drop("outcome"))
+    second = upsert_customers(spark, awkward_dir, output_dir)
+    assert rows_of(second.drop("outcome")) == first
     assert rows_of(second.select("outcome").distinct()) == [("unchanged",)]
 
 
@@ -59,8 +60,11 @@ def test_a_refresh_replaces_old_definitions_and_spares_other_tables(spark, awkwa
 
 def test_a_rerun_replaces_the_star_model(spark, sample_dir, awkward_dir, output_dir):
     etl_sales_lake(spark, sample_dir, output_dir)
-    fact = etl_sales_lake(spark, awkward_dir, output_dir)
+    with as_a_new_run():
+        fact = etl_sales_lake(spark, awkward_dir, output_dir)
     assert_matches_sql(fact, "etl_sales_lake", awkward_dir)
+    by_another_engine = duck(awkward_dir, f"SELECT {', '.join(fact.columns)} FROM '{output_dir}/fact_sales/**/*.parquet'")
+    assert rows_of(by_another_engine) == rows_of(fact)
     assert {Path(path).parent.name for path in fact.inputFiles()} == {f"order_year={y}" for y in range(2022, 2026)}
     for name in ("dim_customers", "dim_products", "dim_dates"):
         assert_matches_sql(query_lake(spark, output_dir, f"SELECT * FROM {name}"), name, awkward_dir)
@@ -108,10 +112,11 @@ def test_changes_may_come_newest_first_repeat_and_be_interrupted(spark, awkward_
     newer = write_tables(tmp_path / "newer", tables | {"order_changes": changes[200:]})
     older = write_tables(tmp_path / "older", tables | {"order_changes": changes[:250]})
 
-    after_first_run = job(spark, newer, output_dir)
+    assert_matches_sql(job(spark, newer, output_dir), job.__name__, newer)
+    after_first_run = rows_of(Lake(spark, output_dir).read(table))
     with crash_before_publishing(table):
         job(spark, older, output_dir)
-    assert_matches_sql(after_first_run, job.__name__, newer)
+    assert rows_of(Lake(spark, output_dir).read(table)) == after_first_run
     assert_matches_sql(job(spark, older, output_dir), job.__name__, awkward_dir)
     assert_matches_sql(job(spark, newer, output_dir), job.__name__, awkward_dir)
 
@@ -126,7 +131,7 @@ def test_a_refresh_rewrites_only_the_months_that_an_order_leaves_or_enters(spark
     data_dir = write_tables(tmp_path / "shop", tables)
     etl_incremental_refresh(spark, data_dir, output_dir)
     fact = Lake(spark, output_dir).table("fact_sales_by_month")
-    january, _ = fact.manifest().folders
+    january, _ = sorted(fact.read().inputFiles())
 
     moment = datetime(2025, 1, 1)
     move_to_march = {"change_id": 1, "op": "U", "changed_at": moment, "received_at": moment} | order(2, 3)
@@ -134,7 +139,7 @@ def test_a_refresh_rewrites_only_the_months_that_an_order_leaves_or_enters(spark
     totals = etl_incremental_refresh(spark, data_dir, output_dir)
     assert sorted(row.order_month.month for row in totals.collect()) == [1, 3]
     refreshed = fact.manifest()
-    assert january in refreshed.folders
+    assert january in fact.read().inputFiles()
     etl_incremental_refresh(spark, data_dir, output_dir)
     assert fact.manifest() == refreshed
 
@@ -146,13 +151,15 @@ def test_landing_makes_a_file_per_month_and_day_of_receipt(spark, sample_dir, ou
     assert len(landed.read().inputFiles()) == days.num_rows
 
 
-def test_compaction_leaves_one_file_per_small_month_and_every_row(spark, any_dir):
+def test_compaction_leaves_one_file_per_small_month_and_every_row(spark, any_dir, output_dir):
     expected = """
         SELECT date_trunc('month', changed_at)::DATE, count(*), count(DISTINCT change_id),
                count(DISTINCT received_at::DATE), max(received_at), 1
         FROM order_changes GROUP BY 1
     """
-    assert rows_of(lake_compaction(spark, any_dir)) == rows_of(duck(any_dir, expected))
+    months = rows_of(lake_compaction(spark, any_dir, output_dir))
+    assert months == rows_of(duck(any_dir, expected))
+    assert len(list(Path(output_dir).rglob("*.parquet"))) == len(months)
 
 
 def test_the_cascade_leaves_no_orphan_and_loses_no_row(spark, awkward_dir, output_dir):

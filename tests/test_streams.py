@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the arrival order, across restarts, and after a crash in mid-batch."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from cartload.jobs import JOBS
 from cartload.sources.lake import Lake
 from cartload.streaming.landing import current_dump_rows, stream_dump_loads
 from tests.awkward_shop import awkward_tables
-from tests.dump_samples import write_as_text_files
+from tests.dump_samples import CAMEL_CASE_DUMP, write_as_text_files
 from tests.support import assert_matches_sql, crash_before_publishing, duck, land, rows_of, write_tables
 
 # Each stream, its feed, and the table that it writes last in a batch: a crash there leaves the batch half done.
@@ -22,7 +23,8 @@ STREAMS = [
     ("stream_shipment_watch", "order_changes", "shipment_watch"),
     ("stream_order_sessions", "order_changes", "order_sessions"),
     ("stream_sales_dashboard", "orderdetails", "monthly_sales"),
-    ("stream_double_payments", "payments", "double_payments"),
+    ("stream_double_payments", "payments", "seen_payments"),
+    ("stream_credit_holds", "line_changes", "credit_orderdetails"),
 ]
 
 
@@ -83,3 +85,35 @@ def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, awkward_dir):
     before = spark.conf.getAll
     JOBS["stream_change_landing"](spark, awkward_dir)
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_a_dump_in_several_parts_is_loaded_whole_at_any_batch_size(spark, tmp_path, files_per_batch):
+    folder = tmp_path / "the landing" / "source_id=3" / "dump_date=2025-01-02"
+    folder.mkdir(parents=True)
+    cut = CAMEL_CASE_DUMP.index("(2,'2024-01-03'")
+    (folder / "part-0.sql").write_text(CAMEL_CASE_DUMP[:cut])
+    (folder / "part-1.sql").write_text(CAMEL_CASE_DUMP[cut:])
+    summary = stream_dump_loads(spark, str(tmp_path / "the landing"), None, files_per_batch, camel_case=True)
+    assert rows_of(summary.select("table_name", "n_files", "n_rows", "n_rejected")) == [
+        ("customers", 1, 2, 0),
+        ("order_headers", 1, 2, 0),
+        ("orderdetails", 1, 2, 0),
+        ("payments", 1, 0, 0),
+    ]
+
+
+def test_an_interrupted_log_is_finished_before_the_others_go_on(spark, tmp_path, output_dir):
+    tables, name = awkward_tables(), "stream_credit_holds"
+    data_dir = write_tables(tmp_path / "landing", tables | {"order_changes": []})
+    with crash_before_publishing("credit_order_values", after_writes=1):
+        JOBS[name](spark, data_dir, output_dir)
+    land(data_dir, "order_changes", tables["order_changes"])
+    assert_matches_sql(JOBS[name](spark, data_dir, output_dir), name, data_dir)
+
+
+def test_finished_batches_leave_no_intermediate_results(spark, awkward_dir, output_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("cartload/step-*"))
+    JOBS["stream_double_payments"](spark, awkward_dir, output_dir, files_per_batch=2)
+    assert set(shared.glob("cartload/step-*")) == before
