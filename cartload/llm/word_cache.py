@@ -57,9 +57,11 @@ def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     kinds = np.frombuffer(content.translate(_BYTE_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[text_starts] = True
-    is_cut[:-2] |= (before == _SPACE) & (after >= _VISIBLE)
+    is_cut[:-2] = (before == _SPACE) & (after >= _VISIBLE)
+    # What follows a text's last byte belongs to another text, and is no reason to cut.
+    is_cut[text_starts - 1] = False
     is_cut[1:-1] |= (before == _LETTER) & (after == _MARK)
+    is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(content))
     return words, np.searchsorted(cuts, text_starts)
