@@ -87,17 +87,20 @@ class _Stock:
         self.sizes = sorted(self.counts)
         self.capacity = capacity
         self.steps_left = steps
+        self._in_stock = sum(1 << size for size in self.sizes)
 
     def take(self, items: Bin) -> None:
         for size in items:
             self.counts[size] -= 1
             if not self.counts[size]:
                 del self.sizes[bisect_left(self.sizes, size)]
+                self._in_stock ^= 1 << size
 
     def put_back(self, items: Bin) -> None:
         for size in items:
             if not self.counts[size]:
                 insort(self.sizes, size)
+                self._in_stock |= 1 << size
             self.counts[size] += 1
 
     def fillings(self, most_waste: int) -> Iterator[Bin]:
@@ -121,28 +124,33 @@ class _Stock:
         n_leaving_room = bisect_right(sizes, high - sizes[0], hi=n_too_small)
         for place in chain(reversed(range(n_too_small, n_fitting)), reversed(range(n_leaving_room))):
             size = sizes[place]
-            self.steps_left -= 1
-            if self.steps_left <= 0 or high // sizes[0] * size < low:
-                return
             for n in range(min(self._n_free(size), high // size), 0, -1):
+                self.steps_left -= 1
+                if self.steps_left <= 0 or high // sizes[0] * size < low:
+                    return
                 if n * size >= low:
                     yield [size] * n
-                for rest in self._subsets(low - n * size, high - n * size, place):
-                    yield [size] * n + rest
+                if place and high - n * size >= sizes[0]:
+                    yield from ([size] * n + rest for rest in self._subsets(low - n * size, high - n * size, place))
 
     def _is_dominated(self, others: Bin, room: int) -> bool:
-        """Whether one item left out could join these, or replace some of them that are together no larger."""
-        slack = room - sum(others)
-        totals, of_several = set(), set()
+        """Whether one item left out could join these, or replace some of them that are together no larger.
+
+        Sets of sizes and of totals are the bits of integers here.
+        """
+        left_out, singles, totals_of_several = self._in_stock, 0, 0
+        for size, n_used in Counter([self.sizes[-1], *others]).items():
+            if n_used == self.counts[size]:
+                left_out ^= 1 << size
         for size in others:
-            of_several.update([total + size for total in totals])
-            totals |= of_several | {size}
-        spans = chain(((n + 1, n + slack) for n in {0, *others}), ((n, n + slack) for n in of_several))
-        return any(
-            self._n_free(self.sizes[place]) > others.count(self.sizes[place])
-            for low, high in spans
-            for place in range(bisect_left(self.sizes, low), bisect_right(self.sizes, high))
-        )
+            totals_of_several |= (totals_of_several | singles) << size
+            singles |= 1 << size
+        slack = room - sum(others)
+        replacements, reach = (1 | singles | totals_of_several) << 1 if slack else 0, 1
+        while reach < slack:
+            replacements |= replacements << min(reach, slack - reach)
+            reach *= 2
+        return bool((replacements | totals_of_several) & left_out)
 
     def _n_free(self, size: int) -> int:
         """The items of a size, without the largest item, around which the bin is built."""
