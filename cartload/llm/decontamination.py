@@ -2,7 +2,7 @@
 
 A window as long as an item slides over each document, one word at a time. Its SimHash is looked up among those of the
 items of that length, and each item within the Hamming radius is verified by the weighted Jaccard similarity of the two
-bags of shingles. A shingle weighs less the more items share it, so a benchmark's stock phrases prove little.
+bags of shingles. An item's shingle weighs less the more items share it, so a benchmark's stock phrases prove little.
 
 Words are runs of letters and digits, compared without case after NFKC; shingles are compared by 64-bit hashes. A window
 is not fingerprinted if too much of it occurs nowhere in the benchmark, since then it cannot be similar to any item.
@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from cartload.sources.scratch import materialize
 
 _WORD = re.compile(r"[^\W_]+")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_WEIGHT_UNIT = 100
+_FULL_WEIGHT = 100
 _SHARE_UNIT = 10_000
 _FILTER_BITS = 22
 _CELLS_AT_ONCE = 1 << 16
@@ -45,13 +45,13 @@ class Matching:
 
     A verbatim copy has the item's own fingerprint and is always found. A window of similarity 0.8 differs in 10 bits
     on average, so the default radius reaches nearly all of those too. The benchmark is indexed in blocks of at most
-    `block_chars` characters, or one longer item; that bounds each broadcast, and the corpus is read once per block.
+    `block_shingles` shingles, or one longer item; that bounds each broadcast, and the corpus is read once per block.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 15
-    block_chars: int = 16 << 20
+    block_shingles: int = 2_000_000
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -59,17 +59,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     `benchmark` has `item_id` and `text`. Null and wordless texts match nothing. A document shorter than an item is
     compared whole. A text of fewer words than a shingle is one shingle, so it matches only those very words and not
-    every document that contains them. Of equally good windows the first counts. Weights are per block of items.
+    every document that contains them. Of equally good windows the first counts.
     """
 
-    def search(items: Sequence[Row]) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(items, matching))
+    def search(block: Sequence[Row]) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(block, matching))
         matches = map_texts(whole_text(), lambda texts: index.value.search(texts), _MATCHES)
         found = materialize(docs.select(doc_key(), F.inline_outer(matches)).where("similarity IS NOT NULL"))
         index.unpersist()
         return found
 
-    return union_all(map(search, _blocks(benchmark, matching.block_chars)))
+    items = _weighted_items(benchmark, matching.shingle_words)
+    return union_all(map(search, _blocks(items, matching.block_shingles)))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -95,23 +96,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return drop_documents(docs, benchmark_matches(docs, benchmark, matching))
 
 
-class ItemIndex:
+class _ItemIndex:
     """A block of items: the weights of their shingles, and their fingerprints by length."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching) -> None:
+    def __init__(self, items: Sequence[Row], matching: Matching) -> None:
         self._matching = matching
-        self._item_ids = [item_id for item_id, _ in items]
-        texts = pa.array([text for _, text in items], pa.string())
-        self._shingles, self._offsets = _hashed_shingles(_word_hasher()(texts), matching.shingle_words)
-        starts, lengths = self._offsets[:-1], np.diff(self._offsets)
-
-        self._known, places = np.unique(self._shingles, return_inverse=True)
-        in_items = np.unique(places * len(items) + np.repeat(np.arange(len(items)), lengths))
-        self._weights = _weight(len(items), np.bincount(in_items // max(len(items), 1)))
+        self._item_ids = [item.item_id for item in items]
+        self._shingles = np.fromiter(chain.from_iterable(item.shingles for item in items), np.int64).view(np.uint64)
+        weights = np.fromiter(chain.from_iterable(item.weights for item in items), np.int64)
+        lengths = np.array([len(item.shingles) for item in items], np.int64)
+        self._offsets = starts = offsets_of(lengths)
+
+        self._known, first_places = np.unique(self._shingles, return_index=True)
+        self._weights = weights[first_places]
         self._may_be_known = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_known[_filter_slots(self._known)] = True
 
-        weights, self._by_length = self._weights[places], {}
+        self._by_length = {}
         for length in np.unique(lengths[lengths > 0]).tolist():
             members = np.flatnonzero(lengths == length)
             parts = _in_parts(starts[members], length)
@@ -120,7 +121,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[list[tuple[int | None, float, int]]]:
         """For each text, the items that it holds, with the similarity and start of the best window."""
-        shingles, offsets = _hashed_shingles(_shared_word_hasher()(texts), self._matching.shingle_words)
+        shingles, offsets = _hashed_shingles(texts, self._matching.shingle_words)
         weights, is_known = self._weigh(shingles)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
         for length, starts, stops, owners in self._windows(weights, is_known, offsets):
@@ -129,14 +130,14 @@ class ItemIndex:
                 windows, found = index.search(_simhashes(shingles, weights, starts[part], stops[part]))
                 for window, item in zip(part[windows], members[found].tolist()):
                     span, owner = slice(starts[window], stops[window]), owners[window]
-                    similarity = self._similarity(shingles[span], weights[span], item)
+                    similarity = self._similarity(shingles[span], item)
                     if similarity >= self._matching.min_similarity and similarity > best[owner].get(item, (0, 0))[0]:
                         best[owner][item] = similarity, int(span.start - offsets[owner])
         return [[(self._item_ids[item], *match) for item, match in matches.items()] for matches in best]
 
     def _weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each shingle's weight, and whether any item has it. One that none has weighs like one that is unique."""
-        weights, is_known = np.full(len(shingles), _weight(len(self._item_ids), 1)), np.zeros(len(shingles), bool)
+        weights, is_known = np.full(len(shingles), _FULL_WEIGHT), np.zeros(len(shingles), bool)
         maybe = np.flatnonzero(self._may_be_known[_filter_slots(shingles)])
         places = self._known[:-1].searchsorted(shingles[maybe])
         is_known[maybe] = self._known[places] == shingles[maybe]
@@ -163,27 +164,50 @@ class ItemIndex:
             yield length, starts[qualifies], stops[qualifies], owners[qualifies]
             starts = starts[fits & (best_ahead[stops] >= surplus[starts])]
 
-    def _similarity(self, shingles: np.ndarray, weights: np.ndarray, item: int) -> float:
-        item_shingles = self._shingles[self._offsets[item] : self._offsets[item + 1]]
-        item_weights = self._weights[self._known.searchsorted(item_shingles)]
-        in_window = Counter(zip(shingles.tolist(), weights.tolist()))
-        in_item = Counter(zip(item_shingles.tolist(), item_weights.tolist()))
-        shared = sum(weight * n for (_, weight), n in (in_window & in_item).items())
-        return shared / (int(weights.sum() + item_weights.sum()) - shared)
+    def _similarity(self, window: np.ndarray, item: int) -> float:
+        """The weight that a window shares with an item, over that of both. What only the window has weighs in full."""
+        shingles, in_item = np.unique(self._shingles[self._offsets[item] : self._offsets[item + 1]], return_counts=True)
+        weights, window = self._weights[self._known.searchsorted(shingles)], np.sort(window)
+        in_both = np.minimum(in_item, window.searchsorted(shingles, side="right") - window.searchsorted(shingles))
+        return float(weights @ in_both / (weights @ in_item + _FULL_WEIGHT * (len(window) - in_both.sum())))
+
+
+def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """For each item with words: its `item_id`, its `shingles` in order, and their `weights` in the whole benchmark."""
+
+    def shingles_of(texts: pa.Array) -> pa.ListArray:
+        shingles, offsets = _hashed_shingles(texts, shingle_words)
+        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+    shingles = map_texts(whole_text(), shingles_of, pa.list_(pa.int64()))
+    numbered = benchmark.select(F.monotonically_increasing_id(), F.col("item_id").cast("long"), shingles)
+    items = materialize(numbered.toDF("item_no", "item_id", "shingles"))
+    weight = F.ceil(_FULL_WEIGHT / F.sqrt(F.count("*"))).alias("weight")
+    weights = items.select(F.explode(F.array_distinct("shingles")).alias("shingle")).groupBy("shingle").agg(weight)
+    placed = items.select("item_no", "item_id", F.posexplode("shingles").alias("place", "shingle"))
+    return materialize(
+        join_summary(placed, weights, ["shingle"])
+        .groupBy("item_no", "item_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "shingle", "weight"))).alias("parts"))
+        .selectExpr("item_id", "parts.shingle AS shingles", "parts.weight AS weights")
+    )
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    block, n_chars = [], 0
-    for item in benchmark.select(F.col("item_id").cast("long"), whole_text()).where("text <> ''").toLocalIterator():
-        if block and n_chars + len(item.text) > block_chars:
+def _blocks(items: DataFrame, block_shingles: int) -> Iterator[list[Row]]:
+    block, n_shingles = [], 0
+    for item in items.toLocalIterator():
+        if block and n_shingles + len(item.shingles) > block_shingles:
             yield block
-            block, n_chars = [], 0
+            block, n_shingles = [], 0
         block.append(item)
-        n_chars += len(item.text)
+        n_shingles += len(item.shingles)
     yield block
 
 
+@cache
 def _word_hasher() -> WordCache:
+    """The hasher of a Python worker, which keeps it from task to task."""
+
     def hash_words(parts: list[str]) -> list[list[int]]:
         folded = (unicodedata.normalize("NFKC", part).casefold() for part in parts)
         return [[xxh64_intdigest(word.encode()) for word in _WORD.findall(part)] for part in folded]
@@ -191,15 +215,9 @@ def _word_hasher() -> WordCache:
     return WordCache(hash_words, pa.uint64())
 
 
-@cache
-def _shared_word_hasher() -> WordCache:
-    """The hasher of a Python worker, which keeps it from task to task."""
-    return _word_hasher()
-
-
-def _hashed_shingles(words: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """From each text's word hashes: the hashes of all shingles, and the `offsets_of` the texts among them."""
-    hashes, offsets = unpack_lists(words)
+def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the shingles of all texts, and the `offsets_of` the texts among them."""
+    hashes, offsets = unpack_lists(_word_hasher()(texts))
     n_words = np.diff(offsets)
     n_shingles = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
     padded = np.insert(hashes, np.repeat(offsets[1:], width), 0)
@@ -208,7 +226,7 @@ def _hashed_shingles(words: pa.ListArray, width: int) -> tuple[np.ndarray, np.nd
         rolled += padded[place : place + len(rolled)]
         rolled *= _ODD_MULTIPLIER
     rolled ^= rolled >> 32
-    return rolled[ranges(offsets[:-1] + width * np.arange(len(words)), n_shingles)], offsets_of(n_shingles)
+    return rolled[ranges(offsets[:-1] + width * np.arange(len(texts)), n_shingles)], offsets_of(n_shingles)
 
 
 def _simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -226,10 +244,6 @@ def _covered(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return ranges(fresh, stops - fresh)
 
 
-def _weight(n_items: int, n_holding: np.ndarray | int) -> np.ndarray:
-    return np.ceil(_WEIGHT_UNIT * np.log1p(max(n_items, 1) / n_holding)).astype(np.int64)
-
-
 def _filter_slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> 64 - _FILTER_BITS).view(np.int64)
 

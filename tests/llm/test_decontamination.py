@@ -6,12 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cartload.llm import queries
-from cartload.llm.decontamination import ItemIndex, Matching, drop_contaminated, flag_contaminated
+from cartload.llm.decontamination import Matching, benchmark_matches, drop_contaminated, flag_contaminated
 from cartload.llm.hamming_index import HammingIndex
 from tests.llm.corpora import benchmark_of, frame_of, prose, texts_in
 from tests.support import rows_of
@@ -28,12 +27,12 @@ def shingles_of(text):
 
 def best_similarity(text, item, items):
     def total(bag):
-        return sum(n * math.ceil(100 * math.log1p(len(items) / (n_holding[shingle] or 1))) for shingle, n in bag.items())
+        return sum(n * math.ceil(100 / math.sqrt(n_holding[shingle])) for shingle, n in bag.items())
 
     n_holding = Counter(shingle for other in items for shingle in set(shingles_of(other)))
     shingles, wanted = shingles_of(text), Counter(shingles_of(item))
     windows = (Counter(shingles[n : n + wanted.total()]) for n in range(max(len(shingles) - wanted.total(), 0) + 1))
-    return max(total(window & wanted) / total(window | wanted) for window in windows)
+    return max(total(window & wanted) / (total(wanted) + 100 * (window - wanted).total()) for window in windows)
 
 
 @pytest.mark.parametrize("radius", [0, 7, 15, 24])
@@ -46,7 +45,7 @@ def test_index_finds_everything_within_the_radius(radius):
 
 
 @pytest.mark.parametrize("radius, least_recall", [(Matching().radius, 0.95), (64, 1)])
-def test_matches_are_those_of_comparing_every_window(radius, least_recall):
+def test_matches_are_those_of_comparing_every_window(spark, radius, least_recall):
     rng = random.Random(3)
     items = ["Which of the following is true of " * (n % 2) + prose(n, 12 + 9 * n) for n in range(8)]
     texts = []
@@ -55,8 +54,10 @@ def test_matches_are_those_of_comparing_every_window(radius, least_recall):
         if n % 3 == 0:
             words[rng.randrange(len(words))] = "changed"
         texts.append(" ".join([prose(f"a{n}", rng.choice([0, 9])), *words, prose(f"b{n}", rng.choice([0, 9]))]))
-    matches = ItemIndex(list(enumerate(items)), Matching(radius=radius)).search(pa.array(texts))
-    found = {(n, item): similarity for n, held in enumerate(matches) for item, similarity, _ in held}
+    docs = frame_of(spark, list(enumerate(texts)))
+    benchmark = spark.createDataFrame(benchmark_of(list(enumerate(items))))
+    matches = benchmark_matches(docs, benchmark, Matching(radius=radius, block_shingles=200)).collect()
+    found = {(match.doc_key.doc_id, match.item_id): match.similarity for match in matches}
     exact = {(n, n % 8): best_similarity(text, items[n % 8], items) for n, text in enumerate(texts)}
     expected = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.8}
     assert 40 < len(expected) < len(texts)
@@ -80,7 +81,7 @@ def test_case_punctuation_and_blocks_of_items_make_no_difference(spark):
     one, other = prose("one", 30), prose("other", 30)
     benchmark = spark.createDataFrame(benchmark_of([(1, one), (1, one), (2, other), (3, "Yes")]))
     rows = [(1, "!! ".join(one.upper().split())), (2, f"{other} and {one}"), (3, "Yes it is so, he said"), (4, "yes.")]
-    docs, in_blocks = frame_of(spark, rows), Matching(block_chars=300)
+    docs, in_blocks = frame_of(spark, rows), Matching(block_shingles=40)
     assert rows_of(flag_contaminated(docs, benchmark, in_blocks)) == [
         (1, True, [1], 1.0),
         (2, True, [1, 2], 1.0),
