@@ -8,12 +8,13 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from cartload.jobs import JOB_GROUPS, JOBS, Job
+from cartload.jobs import JOB_GROUPS, Job
 from cartload.session import build_session
 from cartload.sources.database import Database
 from cartload.sources.scratch import materialize
@@ -21,10 +22,14 @@ from cartload.sources.scratch import materialize
 _FOLDERS = {"data_dir": "the folder that holds the input", "lake_dir": "the output folder of earlier jobs"}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    groups: Mapping[str, Sequence[Job]] = JOB_GROUPS,
+) -> int:
     """Run one job and show its result. The exit status is 1 if that is a report with a check not `passed`."""
-    options = vars(build_parser().parse_args(arguments))
-    job, n_shown, result_path = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
+    options = vars(build_parser(groups).parse_args(arguments))
+    job, n_shown, result_path = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartload").setLevel(logging.INFO)
     spark = spark or build_session()
@@ -44,17 +49,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return int(is_report and not result.where("NOT passed").isEmpty())
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(groups: Mapping[str, Sequence[Job]] = JOB_GROUPS) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
     overview = "\n\n".join(
         "\n".join([f"{group}:", *(f"  {job.__name__:30}{summary(job)}" for job in jobs)])
-        for group, jobs in JOB_GROUPS.items()
+        for group, jobs in groups.items()
     )
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("cartload", epilog=overview, formatter_class=as_written)
-    commands = parser.add_subparsers(dest="job", metavar="job", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=as_written)
+    commands = parser.add_subparsers(metavar="job", required=True, help="one of the jobs below")
+    for job in chain.from_iterable(groups.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=as_written)
+        command.set_defaults(job=job)
         types = get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name in _FOLDERS:

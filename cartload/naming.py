@@ -47,7 +47,7 @@ class Naming:
 
 
 def shop_naming(camel_case: bool) -> Naming:
-    """Shops that write `customerNumber` for `customer_number` also write `MSRP`, and call the order headers `orders`."""
+    """Shops that write `customerNumber` for `customer_number` also write `MSRP`, and `orders` for `order_headers`."""
     return Naming(True, {"orders": "order_headers"}, {"MSRP": "msrp"}) if camel_case else Naming()
 
 

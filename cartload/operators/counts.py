@@ -82,7 +82,7 @@ def summarize_checks(report: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def control_totals(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec], by: Sequence[str] = ()) -> DataFrame:
-    """For each column, of each group if `by` is given, its position, rows, nulls and a total that a lossy copy would change.
+    """For each column, and group if `by` is given: its position, rows, nulls and a total that any loss would change.
 
     Numbers add up as they are, dates as days since 1970, and text and blobs by their length.
     """

@@ -46,7 +46,7 @@ def cross_predict_labels(documents: DataFrame, fallback: str | None, n_folds: in
 
     Documents are dealt into folds by id, and each fold is predicted by a model fitted on the other folds. So no
     prediction has seen its own label. Where those have no labels at all, the prediction is `fallback`. The model is
-    complement naive Bayes, which does not let large classes crowd out small ones. It is only counts, so it stays a table,
+    complement naive Bayes, which does not let large classes crowd out small ones. Its counts stay in a table,
     and every term takes part however many there are.
     """
     fold = F.pmod(F.xxhash64("id"), F.lit(n_folds)).alias("fold")
@@ -66,6 +66,7 @@ def cross_predict_labels(documents: DataFrame, fallback: str | None, n_folds: in
     matched = materialize(occurrences.join(weights, ["fold", "term"]).select("id", "term", "predicted", "gain"))
     n_known = matched.groupBy("id").agg(F.count_distinct("term").alias("n_known"))
     gains = matched.groupBy("id", "predicted").agg(F.sum("gain").alias("gain"))
-    scored = join_summary(documents, n_known, ["id"]).join(classes, "fold", "left").join(gains, ["id", "predicted"], "left")
+    choices = join_summary(documents, n_known, ["id"]).join(classes, "fold", "left")
+    scored = choices.join(gains, ["id", "predicted"], "left")
     best = F.expr("min_by(predicted, (-coalesce(n_known, 0) * per_term - coalesce(gain, 0), per_term, predicted))")
     return scored.groupBy("id", "label").agg(F.coalesce(best, F.lit(fallback)).alias("predicted"))

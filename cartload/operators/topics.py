@@ -37,7 +37,7 @@ def cluster_wordings(wordings: DataFrame, n_clusters: int) -> DataFrame:
             .agg(F.expr("max_by(cluster, (cosine, -cluster)) AS cluster"), F.max("cosine").alias("cosine"))
         )
         placed = wordings.join(nearest, "id", "left")
-        return placed.selectExpr("id", f"coalesce(cluster, {n_clusters:d}) AS cluster", "double(cosine) * weight AS fit")
+        return placed.selectExpr("id", "cluster", "double(cosine) * weight AS fit").fillna(n_clusters, "cluster")
 
     members, fit = materialize_measured(assign(_seeds(vectors, n_clusters)), F.sum("fit"))
     fit_before = 0.0
@@ -58,4 +58,5 @@ def _seeds(vectors: DataFrame, n_clusters: int) -> DataFrame:
 
 def _normalized(entries: DataFrame, vector: str) -> DataFrame:
     lengths = entries.groupBy(vector).agg(F.expr("sqrt(sum(value * value)) AS length"))
-    return join_summary(entries, lengths, [vector], "inner").withColumn("value", F.expr("value / length")).drop("length")
+    measured = join_summary(entries, lengths, [vector], "inner")
+    return measured.withColumn("value", F.expr("value / length")).drop("length")

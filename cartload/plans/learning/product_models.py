@@ -102,7 +102,7 @@ def product_line_classifier(spark: SparkSession, data_dir: str, n_folds: int = 5
 def _seasonal_factors(totals: dict[int, float], n_months: int) -> list[float]:
     """From total revenue by month (-1 is the latest), each of the next months as a multiple of last year's mean.
 
-    The logarithm of revenue is fitted by a trend and an effect for each month of the year. A month weighs as much as its
+    The logarithm of revenue is fitted by a trend and an effect for each month of the year. A month is weighted by its
     revenue, so a first, partial one does not bend the season, and one without revenue says nothing of it.
     """
     months = np.array(sorted(month for month, revenue in totals.items() if revenue > 0), int)

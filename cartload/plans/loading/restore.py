@@ -31,7 +31,7 @@ def restore_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Restore each source's latest dump as its own definitions describe it, and catalogue what was stored.
 
     A table's last definition counts, and values are typed non-strictly. Sources that define a table alike share one
-    lake table, which `export_catalogue` names as `stored_as`, beside every column's type and keys. Tuples that cannot be
+    lake table, which `export_catalogue` names as `stored_as` beside each column's type and keys. Tuples that cannot be
     loaded go to `export_rejects`. The result is the catalogue with the control totals of the stored rows.
     """
     lake = Lake(spark, output_dir)
@@ -98,7 +98,7 @@ def _catalogue(tables: DataFrame) -> DataFrame:
 
 
 def _restore_table(lake: Lake, name: str, columns: Sequence[Row], records: DataFrame) -> DataFrame:
-    """Store one table and give each source's control totals. Until then its columns go by number, which no name can upset."""
+    """Store one table and give each source's control totals. Columns go by number in between, as names may be odd."""
     numbered = (ColumnSpec(f"c{n}", declared_type(c.column_type), c.required) for n, c in enumerate(columns))
     # The line number makes this a valid table even if the definition has no column.
     spec = TableSpec(name, ("line_no",), (*numbered, ColumnSpec("line_no", "bigint")))

@@ -9,7 +9,7 @@ Spark writes a change to the staging folder. Creating its manifest commits it, a
 job that stops before the commit changes nothing; after it, whoever opens the table next finishes the renames.
 
 Replaced files are removed only if this very run wrote them. Those of earlier runs are kept aside, and
-`LakeTable.unused_folders` lists them for a retention rule. One application at a time may use a table that is written to.
+`LakeTable.unused_folders` lists them for a retention rule. While an application writes a table, no other may use it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartload.operators.frames import union_all
 from cartload.schema import quote_name
 from cartload.sources import files
 from cartload.sources.lookups import ROWS_PER_FILE, in_key_order, near_keys
@@ -147,7 +148,7 @@ class LakeTable:
             return self.append(rows, marks)
         with releasing():
             rows = materialize(rows, spark=self.spark)
-            keys = rows.select(*self.key) if deleted is None else rows.select(*self.key).union(deleted.select(*self.key))
+            keys = union_all(part.select(*self.key) for part in (rows, deleted) if part is not None)
             stored = self.read().where(near_keys(keys, self.key[0])).select(*self.key, "_metadata.file_name")
             (touched,) = stored.join(keys, self.key, "left_semi").agg(F.collect_set("file_name")).first()
             if touched:
@@ -199,7 +200,9 @@ class LakeTable:
         manifest = Manifest(version, write, schema.jsonValue(), self.partition_by, self.key, all_marks)
 
         staged, folder_columns = self._staged(manifest), self.partition_by + ([files_by] if files_by else [])
-        writer = in_key_order(rows, self.key).write.option("maxRecordsPerFile", ROWS_PER_FILE) if self.key else rows.write
+        writer = rows.write
+        if self.key:
+            writer = in_key_order(rows, self.key).write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.partitionBy(*folder_columns).parquet(staged)
         if files_by:
             self._flatten_last_folders(staged, self._data_files(manifest, len(folder_columns)))

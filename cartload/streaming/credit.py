@@ -84,7 +84,8 @@ class CreditBooks:
         newer = materialize(newer_changes(self.states[spec].read(), batch.rows, spec.key))
         signed = entries = signed_rows(newer)
         if spec != PAYMENTS:
-            partners = self.order_values.read() if spec == ORDER_HEADERS else self.states[ORDER_HEADERS].read().where(IS_LIVE)
+            live_orders = self.states[ORDER_HEADERS].read().where(IS_LIVE)
+            partners = self.order_values.read() if spec == ORDER_HEADERS else live_orders
             entries = signed.join(partners.where(near_keys(newer, "order_number")), "order_number").where(NOT_CANCELLED)
         _add_signed(batch, self.balances, entries)
         if spec == ORDER_DETAILS:

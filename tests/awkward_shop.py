@@ -57,7 +57,8 @@ def awkward_tables(seed=7):
     tables["dump_lines"], tables["expected_counts"] = _dumps(draw)
     for rows in tables.values():
         draw.shuffle(rows)
-    tables["line_changes"] = _edits(draw, tables["orderdetails"][-90:] + _lines(draw)[-60:], "product_code", "price_each")
+    edited_lines = tables["orderdetails"][-90:] + _lines(draw)[-60:]
+    tables["line_changes"] = _edits(draw, edited_lines, "product_code", "price_each")
     tables["payment_changes"] = _edits(draw, tables["payments"][:40] + _payments(draw)[:30], "check_number", "amount")
     notes = ({"order_number": draw.randint(1, 300), "note_text": draw.choice([None, *TEXTS])} for _ in range(60))
     tables["order_notes"] = [note | {"note_id": number} for number, note in enumerate(notes)]

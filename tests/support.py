@@ -1,6 +1,7 @@
 """Helpers to build input folders, to run DuckDB over them, and to compare results."""
 
 import math
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -136,3 +137,25 @@ def crash_before_publishing(table_name, after_writes=0):
 def as_a_new_run():
     """Let the jobs inside see the lake's files as those of an earlier run."""
     return mock.patch("cartload.sources.lake._own_writes", set())
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget its shuffle output again and again, as if executors were being lost."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def keep_losing_the_executor():
+        # The pauses grow, so that the jobs get through on a machine of any speed.
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    saboteur = threading.Thread(target=keep_losing_the_executor)
+    saboteur.start()
+    try:
+        yield
+        assert saboteur.is_alive()
+    finally:
+        finished.set()
+        saboteur.join()

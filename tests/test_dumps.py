@@ -10,7 +10,13 @@ from cartload.operators.counts import ReconciliationError
 from cartload.operators.dumps import definition_lines, parse_dumps
 from cartload.plans.loading import dump_text
 from cartload.plans.loading.dump_load import load_and_validate, load_dumps, load_restart, resume_load
-from cartload.plans.loading.dump_text import dump_export, dump_ingest, dump_rejects, dump_schema_drift, dump_snapshot_diff
+from cartload.plans.loading.dump_text import (
+    dump_export,
+    dump_ingest,
+    dump_rejects,
+    dump_schema_drift,
+    dump_snapshot_diff,
+)
 from cartload.plans.quality.row_counts import check_tables_present
 from cartload.plans.reports.sales import sales_by_country
 from cartload.retail import TABLE_NAMES, TABLES
@@ -145,7 +151,8 @@ def test_an_export_that_changes_a_value_fails(spark, awkward_dir, monkeypatch):
 def test_an_emptied_table_and_a_binary_blob_survive_export_and_reload(spark, awkward_dir, tmp_path, output_dir):
     export, line = tmp_path / "export", {"product_line": "Trams", "image": b"\xff\x00'\n"}
     dump_export(spark, awkward_dir, str(export), 4, date(2025, 1, 1))
-    later = dump_export(spark, write_tables(tmp_path / "shop", {"productlines": [line]}, 3), str(export), 4, date(2025, 1, 2))
+    emptied = write_tables(tmp_path / "shop", {"productlines": [line]}, n_files=3)
+    later = dump_export(spark, emptied, str(export), 4, date(2025, 1, 2))
     assert rows_of(later) == [("productlines", "('Trams',NULL,NULL,0xFF00270A)")]
     for text in (path.read_bytes() for path in export.rglob("part-*")):
         assert text.startswith(b"insert into `") and text.endswith(b";\n")
@@ -170,7 +177,8 @@ def test_inserts_in_another_layout_are_reported(spark, tmp_path, output_dir, cap
 
 
 def test_dump_checks_understand_camel_case_and_bare_nullable_columns(spark, tmp_path):
-    definition = "CREATE TABLE `orders` (\n  `orderNumber` bigint NOT NULL,\n  `comments` text,\n  `status` varchar(15)\n);\n"
+    columns = "  `orderNumber` bigint NOT NULL,\n  `comments` text,\n  `status` varchar(15)"
+    definition = f"CREATE TABLE `orders` (\n{columns}\n);\n"
     for day, price in ((1, "0.70"), (2, "0.75")):
         folder = tmp_path / "source_id=1" / f"dump_date=2025-01-0{day}"
         folder.mkdir(parents=True)

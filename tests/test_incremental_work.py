@@ -15,9 +15,9 @@ ROWS_PER_FILE = 100
 def shop(numbers):
     """One order, line and payment for each number, ten on each day, and the changes that inserted them."""
     days = {n: date(2020, 1, 1) + timedelta(n // 10) for n in numbers}
-    orders = [{"order_number": n, "order_date": days[n], "status": "On Hold", "customer_number": n % 5} for n in numbers]
+    orders = [{"order_number": n, "order_date": days[n], "status": "Open", "customer_number": n % 5} for n in numbers]
     lines = [{"order_number": n, "product_code": "P", "quantity_ordered": 1, "price_each": Decimal(1)} for n in numbers]
-    payments = [{"customer_number": n, "check_number": "c", "payment_date": days[n], "amount": Decimal(1)} for n in numbers]
+    payments = [{"customer_number": n, "payment_date": days[n], "amount": Decimal(1)} for n in numbers]
     changes = [{"change_id": n, "op": "I", "changed_at": datetime(2020, 1, 1) + timedelta(hours=n)} for n in numbers]
     order_changes = [change | order for change, order in zip(changes, orders)]
     return {"order_headers": orders, "orderdetails": lines, "payments": payments, "order_changes": order_changes}

@@ -210,9 +210,10 @@ def shop_of(folder, sales, **tables):
 
 
 def test_a_forecast_learns_from_a_sixth_year_and_reaches_a_thirteenth_month(spark, tmp_path):
-    months = [date(year, month, 1) for year in range(2018, 2025) for month in range(1, 13) if (year, month) != (2023, 3)]
+    months = {date(year, month, 1) for year in range(2018, 2025) for month in range(1, 13)} - {date(2023, 3, 1)}
     sales = [(1, month, "P", 400 if month == date(2018, 7, 1) else 100) for month in months]
-    forecast = dict(product_line_forecast(spark, shop_of(tmp_path, sales), n_months=14)["order_month", "forecast"].collect())
+    result = product_line_forecast(spark, shop_of(tmp_path, sales), n_months=14)
+    forecast = dict(result.select("order_month", "forecast").collect())
     assert forecast[date(2025, 7, 1)] > 1.2 * forecast[date(2025, 8, 1)] > 0
 
 
@@ -220,7 +221,8 @@ def test_one_shared_order_of_rare_products_outweighs_a_bestseller(spark, tmp_pat
     day = date(2024, 1, 1)
     sales = [(1, day, "AB", 1), (2, day, "A", 1), *((n, day, "Z", 1) for n in range(3, 60))]
     data_dir = shop_of(tmp_path, sales, customers=[{"customer_number": n} for n in range(60)])
-    assert product_recommendations(spark, data_dir).where("customer_number = 2 AND position = 1").first().product_code == "B"
+    best = product_recommendations(spark, data_dir).where("customer_number = 2 AND position = 1")
+    assert best.first().product_code == "B"
 
 
 def test_ninety_days_to_ship_are_not_the_same_as_forty(spark, tmp_path):

@@ -1,29 +1,12 @@
 """Jobs that number rows, sample range bounds or loop give the same result when their stages have to run again."""
 
-import threading
-
 from cartload.jobs import JOBS
 from cartload.session import concurrently
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 AT_RISK = ["payment_allocation", "products_bought_together", "customer_identity_clusters", "dump_export"]
 
 
 def test_results_survive_the_loss_of_shuffle_output(spark, sample_dir):
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def keep_losing_the_executor():
-        # The pauses grow, so that the jobs get through on a machine of any speed.
-        pause = 0.2
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.1
-
-    saboteur = threading.Thread(target=keep_losing_the_executor)
-    saboteur.start()
-    try:
+    with losing_shuffle_output(spark):
         concurrently(spark, lambda name: assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir), AT_RISK)
-        assert saboteur.is_alive()
-    finally:
-        finished.set()
-        saboteur.join()

@@ -60,7 +60,8 @@ def test_tables_are_typed_and_catalogued_by_their_last_definition(spark, tmp_pat
         (22, 1, "no_definition"),
     ]
     stored_as = lake.read("export_catalogue").where("parent_column = 'no'").first().stored_as
-    assert (0, "é�", b"\xff\x00", Decimal("99.99"), date(1970, 1, 11)) in [row[:5] for row in rows_of(lake.read(stored_as))]
+    stored = [row[:5] for row in rows_of(lake.read(stored_as))]
+    assert (0, "é\N{REPLACEMENT CHARACTER}", b"\xff\x00", Decimal("99.99"), date(1970, 1, 11)) in stored
 
     assert restore_exports(spark, one_file(tmp_path, "-- nothing is left"), output_dir).isEmpty()
     assert lake.read(stored_as).isEmpty()
@@ -89,11 +90,13 @@ def test_row_counts_are_those_of_reading_each_file_in_order(spark, sample_dir):
         elif found := re.match(r"  `(\w+)` \S", line):
             opened.get(source, set()).add(found[1])
         elif found := re.match(r"(?i)insert +into `(\w+)` ?(\([^)]*\))? *values *", line):
-            headers[source] = found[1], found[2].count(",") + 1 if found[2] else len(columns.get((source, found[1]), ()))
+            listed = found[2].split(",") if found[2] else columns.get((source, found[1]), ())
+            headers[source] = found[1], len(listed)
             line = line[found.end() :]
         (table, n_columns), place = headers.get(source, (None, 0)), 0
         while found := one_tuple.match(line, place):
             n_rows[source, table] += len(re.findall(value, found[0], re.DOTALL)) == n_columns
             place = found.end()
     expected = {(*table, name, n_rows[table]) for table, names in columns.items() for name in names}
-    assert set(rows_of(restore_exports(spark, sample_dir)["source_id", "table_name", "column_name", "n_rows"])) == expected
+    result = restore_exports(spark, sample_dir).select("source_id", "table_name", "column_name", "n_rows")
+    assert set(rows_of(result)) == expected

@@ -63,7 +63,7 @@ def test_a_rerun_replaces_the_star_model(spark, sample_dir, awkward_dir, output_
     with as_a_new_run():
         fact = etl_sales_lake(spark, awkward_dir, output_dir)
     assert_matches_sql(fact, "etl_sales_lake", awkward_dir)
-    by_another_engine = duck(awkward_dir, f"SELECT {', '.join(fact.columns)} FROM '{output_dir}/fact_sales/**/*.parquet'")
+    by_another_engine = duck(awkward_dir, f"FROM '{output_dir}/fact_sales/**/*.parquet'").select(fact.columns)
     assert rows_of(by_another_engine) == rows_of(fact)
     assert {Path(path).parent.name for path in fact.inputFiles()} == {f"order_year={y}" for y in range(2022, 2026)}
     for name in ("dim_customers", "dim_products", "dim_dates"):
