@@ -67,7 +67,7 @@ class AddressableCodes:
         return numbers
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        """The numbers from `start` up to `stop`. They are neighbours in every level, so one rank per level is enough."""
+        """The numbers from `start` up to `stop`. They are neighbours in every level, so each takes only one rank."""
         if not 0 <= start <= stop <= len(self):
             raise IndexError(f"the range must lie within 0 to {len(self)}")
         return self._read(0, start, stop - start)

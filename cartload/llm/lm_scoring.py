@@ -7,6 +7,8 @@ looked up where the text is read; they would be the hot keys of a join. All the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,19 +46,21 @@ def score_documents(
     """
     rows = docs.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
     partial_counts = map_batches(rows.drop("doc_id"), _count_words, "word string, count long")
-    totals = F.struct(F.sum("count"), F.count_if(F.col("count") > 0), F.sum(F.when(F.col("word") == END, F.col("count"))))
+    totals = F.struct(F.sum("count"), F.expr("count_if(count > 0)"), F.expr(f"sum(IF(word = '{END}', count, 0))"))
     counts, measured = materialize_measured(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), totals)
     n_train, n_distinct, n_ends = (total or 0 for total in measured)
 
     model = PieceModel.from_file(vocabulary_path, counts)
     shared_model = docs.sparkSession.sparkContext.broadcast(model)
-    score = map_texts(F.col("word"), lambda words: map(shared_model.value.log10_probability, words.to_pylist()), pa.float64())
+
+    def score_words(words: pa.Array) -> Iterator[float]:
+        return map(shared_model.value.log10_probability, words.to_pylist())
 
     def measures(count: Column, score: Column) -> dict[str, Column]:
         base_score = F.log10((count + 1) / (n_train + n_distinct + 1))
         return {"n_known": (count > 0).cast("double"), "base_score": base_score, "score": score}
 
-    words = materialize(counts.withColumn("score", score))
+    words = materialize(counts.withColumn("score", map_texts(F.col("word"), score_words, pa.float64())))
     of_word = measures(F.col("count"), F.col("score"))
     of_end = measures(F.lit(n_ends), F.lit(model.log10_probability(END)))
     partial = _sum_frequent(rows, _frequent_words(words, broadcast_words).withColumns(of_word).drop("count"))

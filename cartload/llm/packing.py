@@ -40,7 +40,7 @@ class Packing:
     pieces: DataFrame
 
     def sequences(self) -> DataFrame:
-        """Each `sequence_id` with its unpadded `ids`, and the `doc_ids` and `offsets` of its pieces for attention masks."""
+        """Each `sequence_id` with its unpadded `ids`, and its pieces' `doc_ids` and `offsets` for attention masks."""
         placed = self.layout.join(self.pieces.select("piece_id", "ids"), "piece_id")
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
         return (

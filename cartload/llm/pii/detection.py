@@ -95,7 +95,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     # Cutting bytes takes constant time, whereas finding a code point means reading the text from its start.
     redacted = """concat_ws('',
         transform(cuts, cut -> concat(
-            string(substring(content, cut.covered + 1, greatest(cut.byte_start - cut.covered, 0))), '<', cut.kind, '>')),
+            string(substring(content, cut.covered + 1, greatest(cut.byte_start - cut.covered, 0))),
+            '<', cut.kind, '>')),
         string(substring(content, coalesce(last_end, 0) + 1)))"""
     return contents.join(spans, KEY, "left").selectExpr(
         f"{KEY}.doc_id", "coalesce(spans, array()) AS spans", f"{redacted} AS redacted"

@@ -58,7 +58,7 @@ N_EXAMPLES = 6_000
 
 
 def labelled_examples(spark: SparkSession, n_examples: int = N_EXAMPLES) -> DataFrame:
-    """Always the same rows of `doc_id`, `text`, and the `spans` of personal data in it, with `kind`, `start` and `end`."""
+    """Always the same rows of `doc_id`, `text` and its `spans` of personal data, with `kind`, `start` and `end`."""
     cases = [("", shape, "") for shape in _HARMLESS]
     for shapes, is_telling in ((_TELLING, True), (_PLAIN, False)):
         for kind, shape in ((kind, shape) for kind in shapes for shape in shapes[kind]):

@@ -52,7 +52,7 @@ class PieceModel:
         return cls(vocabulary, np.log(counts / counts.sum()).tolist())
 
     def log10_probability(self, word: str) -> float:
-        """The forward recursion over the word's lattice, in log space. Characters without a piece are spelled in bytes."""
+        """The forward recursion over the word's lattice, in log space. Bytes spell a character that has no piece."""
         if word == END:
             return self._end / math.log(10)
         text, lookup, impossible = _WORD_START + word, self._pieces.get, -math.inf

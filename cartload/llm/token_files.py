@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from itertools import chain
 from urllib.parse import quote
 
@@ -53,7 +54,8 @@ def write_token_store(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder
         .repartitionByRange(shuffle_partitions(spark), by_id)
         .sortWithinPartitions(by_id, "text")
     )
-    written = map_batches(ordered, lambda rows: _write_file(rows, tokenizer, end_id, folder), f"{SLICE} long, {_SEGMENT}")
+    write = partial(_write_file, tokenizer=tokenizer, end_id=end_id, folder=folder)
+    written = map_batches(ordered, write, f"{SLICE} long, {_SEGMENT}")
     placed = Ordering([], [SLICE, "byte_offset"]).running_sums(materialize(written), stop=F.col("n_tokens"))
     manifest = placed.withColumn("start", F.col("stop") - F.col("n_tokens")).drop(SLICE, "stop")
     manifest.write.parquet(f"{folder}/manifest")

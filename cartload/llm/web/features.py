@@ -83,7 +83,7 @@ class Outline:
             in_furniture.append(in_furniture[parent] or is_furniture or is_page_header)
             in_marked.append(in_marked[parent] or marks[number] >= _Mark.NAMED_CONTENT)
 
-        usable = [mark if prose and not out else _Mark.NONE for mark, prose, out in zip(marks, self._prose, in_furniture)]
+        usable = [mark if self._prose[n] and not in_furniture[n] else _Mark.NONE for n, mark in enumerate(marks)]
         surest = max(usable)
         regions = [Region.OUTSIDE if surest >= _Mark.NAMED_CONTENT else Region.UNMARKED]
         for number, parent in enumerate(self.parents[1:], start=1):

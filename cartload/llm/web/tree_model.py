@@ -1,7 +1,7 @@
 """A conditional random field over element trees, in which each element is content or not.
 
 An element that is content has a potential with its parent: exp of the sum of its features' weights, with one set of
-weights under a parent that is not content and another under one that is. An element that is not content has potential 1.
+weights under a parent that is not content and another under one that is. Any other element has potential 1.
 Sum-product messages, upward and then downward, give exact marginals, for all trees of a batch level by level.
 """
 
@@ -65,7 +65,7 @@ class ContentModel:
 
     @classmethod
     def fit(cls, forest: Forest, is_content: np.ndarray) -> ContentModel:
-        """Maximise the likelihood of the labels by adaptive gradient steps, under a Gaussian prior around `untrained`."""
+        """Maximise the labels' likelihood by adaptive gradient steps, under a Gaussian prior around `untrained`."""
         prior = cls.untrained().weights
         parent_is_content = np.append(is_content, False)[forest.parents]
         observed = np.stack([is_content & ~parent_is_content, is_content & parent_is_content])

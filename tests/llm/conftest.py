@@ -8,8 +8,8 @@ from tests.llm.corpora import odd_rows, prose, write_corpus
 
 
 @pytest.fixture(scope="session")
-def small_corpus(sample_dir):
-    return os.path.join(os.path.dirname(sample_dir), "sf0.001")
+def small_corpus(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -26,15 +26,17 @@ def prose(seed, n_words, lang="en"):
 def odd_rows():
     """Tuples of id, text and language, with nulls everywhere, ties, repeated rows and ids, and very long texts."""
     rows = [(n, prose(n, 5 + 37 * (n % 9), lang), lang) for n, lang in enumerate(list(SYLLABLES) * 10)]
-    texts = [None, "", " \t\r\n", "12 34 !!", "One", "one  TWO", "a\x0bb\x0cc d", "ÉCOLE Σ İ 😀 東京 x\x00y", "<|endoftext|>"]
+    texts = [None, "", " \t\r\n", "12 34 !!", "One", "one  TWO", "a\x0bb\x0cc d"]
+    texts += ["ÉCOLE Σ İ 😀 東京 x\x00y", "<|endoftext|>"]
     texts += [rows[3][1], rows[3][1].replace(" ", " \n"), rows[8][1] + " x", prose("long", 40_000), "z" * 30_000]
     rows += [(100 + n, text, None if n % 2 else "en") for n, text in enumerate(texts)]
-    return rows + [rows[4], rows[4], (5, "same id, other text", "en"), (None, rows[6][1], None), (None, "no id", "en"), (-7, "", "de")]
+    rows += [rows[4], rows[4], (5, "same id, other text", "en")]
+    return rows + [(None, rows[6][1], None), (None, "no id", "en"), (-7, "", "de")]
 
 
 def table_of(rows, clashing=True):
     ids, texts, langs = ([row[place] if place < len(row) else None for row in rows] for place in range(3))
-    columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string()), "lang": pa.array(langs, pa.string())}
+    columns = {"doc_id": pa.array(ids, "int64"), "text": pa.array(texts, "string"), "lang": pa.array(langs, "string")}
     return pa.table(columns | {name: pa.array(["x"] * len(rows), pa.string()) for name in CLASHING if clashing})
 
 

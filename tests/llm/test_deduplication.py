@@ -95,7 +95,8 @@ def test_longer_chains_prune_what_equal_segments_let_through():
 @pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
 def test_one_whole_row_of_each_group_stays(spark, drop):
     a, b, c = (prose(seed, 50) for seed in "abc")
-    docs = frame_of(spark, [(2, a, "de"), (2, a, "de"), (3, a), (None, a), (2, b), (None, c), (None, c), (8, None), (9, "")])
+    staying = [(2, a, "de"), (2, b, None), (None, c, None), (8, None, None)]
+    docs = frame_of(spark, [(2, a, "de"), (3, a), (None, a), (None, c), (9, ""), *staying])
     kept = drop(docs)
     assert kept.columns == docs.columns
-    assert [row[:3] for row in rows_of(kept)] == in_order([(2, a, "de"), (2, b, None), (None, c, None), (8, None, None)])
+    assert [row[:3] for row in rows_of(kept)] == in_order(staying)

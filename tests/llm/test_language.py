@@ -3,8 +3,6 @@
 import re
 from collections import Counter
 
-import pytest
-
 from cartload.llm import queries
 from cartload.llm.language import LanguageProfiles, drop_unidentified
 from tests.llm.corpora import frame_of, is_in_fold, odd_rows, prose
@@ -35,7 +33,8 @@ def test_predictions_are_those_of_plain_profiles_without_the_held_out_labels(spa
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    judged = queries.language_id(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    judged = queries.language_id(spark, sample_dir).join(labels, "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.97
 
 

@@ -47,7 +47,8 @@ def test_marginals_are_those_of_enumerating_all_labellings():
 
     def weight(labels):
         above = [*labels, 0]
-        return math.exp(sum(model.weights[above[forest.parents[n]], forest.features[n]].sum() for n in labels.nonzero()[0]))
+        content = np.flatnonzero(labels)
+        return math.exp(sum(model.weights[above[forest.parents[n]], forest.features[n]].sum() for n in content))
 
     expected = np.average(labellings, axis=0, weights=list(map(weight, labellings)))
     assert model.marginals(forest) == pytest.approx(expected)
@@ -81,7 +82,9 @@ def test_articles_of_unseen_pages_are_found_without_any_markup(model, sample_dir
     assert np.mean([text == plain_article(page) for text, page in zip(main_texts(bare, model), pages)]) >= 0.9
 
 
-@pytest.mark.parametrize("wrapper", ["<article>{}</article>", "<main>{}</main>", "<div id=post>{}</div>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    "wrapper", ["<article>{}</article>", "<main>{}</main>", "<div id=post>{}</div>", "<div>{}</div>"]
+)
 def test_other_layouts_lose_their_furniture(model, wrapper):
     page = LAYOUT.format(wrapper.format(BODY.format(*PARAGRAPHS)), prose("comment", 60))
     assert [list(main_texts([page], one)) for one in (model, ContentModel.untrained())] == [[ARTICLE]] * 2

@@ -58,7 +58,8 @@ def test_base_spans_follow_the_rules_in_any_jumble(spark, classifier):
     rng = random.Random(0)
     parts = [*"@@..--  +_()aé😀\n", "1", "25", "256", "007", "4111111111111111", "1.2.3.4", "x@y.z", "+1 555 010 0199"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randrange(25)))) for n in range(1_500)]
-    rows += [(-1, "a@b.c_d@e.f"), (-2, "1" * 3_000 + " 1" * 20_000), (-3, "a@b" + ".c" * 20_000), (-4, "a@b.c " * 5_000)]
+    extreme = ["a@b.c_d@e.f", "1" * 3_000 + " 1" * 20_000, "a@b" + ".c" * 20_000, "a@b.c " * 5_000]
+    rows += enumerate(extreme, start=len(rows))
     found = {row.doc_id: row.spans for row in find_personal_data(frame_of(spark, rows), classifier).collect()}
     for doc_id, text in rows:
         assert sorted((s.kind, s.start, s.end) for s in found[doc_id] if s.is_base) == sorted(base_spans(text))
