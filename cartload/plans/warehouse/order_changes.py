@@ -16,10 +16,11 @@ from cartload.operators.frames import latest_per_key
 from cartload.retail import ORDER_HEADERS
 from cartload.sources.lake import Lake, LakeTable, clustered
 from cartload.sources.lookups import near_keys
-from cartload.sources.scratch import materialize, releasing
+from cartload.sources.scratch import materialize, materialize_measured, releasing
 from cartload.sources.tables import SourceTables, read_table
 
 _ORDER = ["order_number"]
+_APPLIED_COLUMNS = [*_ORDER, "order_date", "shipped_date", "status", "customer_number", "op", *VERSION]
 
 
 def merge_order_changes(
@@ -52,11 +53,11 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     month, or arrives after them. The result is the stored fact's totals by month and status.
     """
     lake, tables = Lake(spark, output_dir), SourceTables(spark, data_dir)
-    changes = read_table(spark, data_dir, "order_changes").drop("received_at", "comments")
+    changes = read_table(spark, data_dir, "order_changes")
     fact = lake.table("fact_sales_by_month", ["order_month"])
     applied = lake.table("applied_changes", key=_ORDER)
     if not fact.exists():
-        applied.replace(unversioned(tables["order_headers"]).select(*changes.columns))
+        applied.replace(unversioned(tables["order_headers"]).select(*_APPLIED_COLUMNS))
         fact.replace(clustered(_monthly_fact(tables["orderdetails"], tables["order_headers"]), fact.partition_by))
     with releasing():
         _apply_to_fact(changes, tables["orderdetails"], fact, applied)
@@ -117,8 +118,15 @@ def _before_and_after(rows: DataFrame, log: DataFrame, key: list[str], value: Co
 
 
 def _apply_to_fact(changes: DataFrame, lines: DataFrame, fact: LakeTable, applied: LakeTable) -> None:
-    """`applied` has every order as the fact shows it, so the months to rewrite are known without reading the fact."""
-    pending = materialize(newer_changes(applied.read(), changes, _ORDER))
+    """`applied` has every order as the fact shows it, so the months to rewrite are known without reading the fact.
+
+    It also notes the files of the log that it has seen, and the scan skips those.
+    """
+    log_file = F.expr("xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)")
+    seen_files = applied.mark("log_files") or []
+    unseen = changes.where(~log_file.isin(seen_files)).select(*_APPLIED_COLUMNS, log_file.alias("log_file"))
+    unseen, new_files = materialize_measured(unseen, F.collect_set("log_file"))
+    pending = materialize(newer_changes(applied.read(), unseen, _ORDER))
     (months,) = signed_rows(pending).agg(F.collect_set(month_start("order_date").cast("string"))).first()
     # A run that stopped between its two writes has moved lines to months that `applied` knows nothing of.
     basis = applied.manifest().version
@@ -131,7 +139,7 @@ def _apply_to_fact(changes: DataFrame, lines: DataFrame, fact: LakeTable, applie
         rewritten = clustered(staying.unionByName(entering), fact.partition_by)
         fact.replace_partitions(rewritten, months, {"basis": basis, "months": months})
     # Noted last: after a stop before this line, the rerun applies the same changes again, to the same effect.
-    applied.upsert(pending.drop("replaced"))
+    applied.upsert(pending.drop("replaced"), {"log_files": seen_files + new_files})
 
 
 def _monthly_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def test_the_model_can_do_without_staff_tables_but_not_without_products(spark, a
 
 
 def test_served_queries_take_other_text_and_parameters(spark, awkward_dir):
-    query = "SELECT count(*) FROM fact_sales WHERE order_year = :year"
+    query = "SELECT count(*) FROM order_lines WHERE order_year = :year"
     answer = serve_sql(spark, awkward_dir, query=query, parameters={"year": 2023})
     assert rows_of(answer) == rows_of(duck(awkward_dir, "SELECT count(*) FROM {sold_lines} WHERE order_year = 2023"))
 
