@@ -59,7 +59,7 @@ def test_counting_dump_lines_decodes_no_values(spark, sample_dir):
 
 def test_ingesting_decodes_each_tuple_once(spark, sample_dir):
     optimized = dump_ingest(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert sum("split(replace(" in step for step in optimized.splitlines()) == 1
+    assert sum("split(replace(" in step for step in optimized.split("+- ")) == 1
 
 
 @pytest.mark.parametrize("job", JOB_GROUPS["Checks"] + JOB_GROUPS["Profiles"] + JOB_GROUPS["Reports"])
