@@ -14,7 +14,7 @@ from cartload.llm.exact_dedup import drop_exact_duplicates
 from cartload.llm.language import drop_unidentified
 from cartload.llm.near_dedup import drop_near_duplicates
 from cartload.llm.queries import language_profiles, sequence_layout
-from cartload.sources.scratch import materialize
+from cartload.sources.scratch import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages. Each result is written to the shared folder and read again."""
     rows = read_input(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        consumed, rows = rows, materialize(stage(spark, rows, sf_dir))
+        release(consumed)
     return rows
