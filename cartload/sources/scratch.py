@@ -56,7 +56,7 @@ def advance(state: DataFrame, following: DataFrame, measure: Column) -> tuple[Da
 
 
 def release(stored: DataFrame) -> None:
-    """Remove the files of a result of `materialize` that nothing will read again."""
+    """Remove the files of a result of `materialize` that nothing will read again. Any other frame is left alone."""
     if path := _folders.pop(stored, None):
         files.remove(stored.sparkSession, path)
 
