@@ -6,9 +6,8 @@ are fitted by Newton steps on the logistic loss, as in Chen and Guestrin, "XGBoo
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
@@ -26,6 +25,13 @@ class Tree:
     limits: Sequence[int]
     leaves: Sequence[float]
 
+    @property
+    def literal(self) -> str:
+        """The tree as a SQL constant."""
+        lists = {"asked": self.asked, "limits": self.limits, "leaves": [f"{leaf!r}D" for leaf in self.leaves]}
+        fields = (f"array({', '.join(map(str, values))}) AS {name}" for name, values in lists.items())
+        return f"struct({', '.join(fields)})"
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -58,15 +64,18 @@ class BoostedTrees:
 
     def margin(self, features: Column) -> Column:
         """The log odds for an array of features."""
+        trees = F.expr(f"array({', '.join(tree.literal for tree in self.trees)})")
 
-        def add_leaf(total: Column, tree: Column) -> Column:
+        def leaf(values: Column, tree: Column) -> Column:
             levels = range(len(self.trees[0].asked))
-            answers = ((features[tree["asked"][i]] > tree["limits"][i]).cast("int") * 2**i for i in levels)
-            return total + tree["leaves"][sum(answers)]
+            answers = ((values[tree["asked"][i]] > tree["limits"][i]).cast("int") * 2**i for i in levels)
+            return tree["leaves"][sum(answers)]
+
+        def all_leaves(values: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(values, tree))
 
-        schema = "array<struct<asked: array<int>, limits: array<int>, leaves: array<double>>>"
-        trees = F.from_json(F.lit(json.dumps([asdict(tree) for tree in self.trees])), schema)
-        return F.aggregate(trees, F.lit(0.0), add_leaf)
+        # As a lambda's argument the features are computed once. Spark would copy a plain column into every question.
+        return F.transform(F.array(features), all_leaves)[0]
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -77,7 +77,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     they overlap. Another stays if it reaches its threshold and lies inside no other; of two in the same place the
     likelier wins. A null or empty text has no spans. Texts are shuffled only if `redacted` is selected.
     """
-    scored = propose(docs).withColumn("probability", classifier.probability(F.col("features")))
+    # As a generator the classifier runs once; as a plain column, the filter would get a copy of its own.
+    scored = propose(docs).withColumn("probability", F.explode(F.array(classifier.probability(F.col("features")))))
     accepted = scored.where(F.col("is_base") | (F.col("probability") >= classifier.threshold(F.col("kind"))))
     by_start = Window.partitionBy(KEY).orderBy("start", F.desc("end"), F.desc("is_base"), F.desc("probability"), "kind")
     covered = F.max("byte_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
