@@ -53,13 +53,15 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of each document whose `KEY` is among the chosen. The texts are shuffled once."""
-    return _keyed(docs).join(chosen, KEY, "left_semi").dropDuplicates([KEY]).select("row.*")
+    return _join_keys(docs, chosen, "left_semi").dropDuplicates([KEY]).select("row.*")
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """All rows whose `KEY` is not among the rejected."""
-    return _keyed(docs).join(rejected, KEY, "left_anti").select("row.*")
+    return _join_keys(docs, rejected, "left_anti").select("row.*")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_key(), F.struct("*").alias("row"))
+def _join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    # A stored key's fields are nullable. If the join had to cast to that type, no later step could use its shuffle.
+    key = doc_key().cast(keys.schema[KEY].dataType).alias(KEY)
+    return docs.select(key, F.struct("*").alias("row")).join(keys, KEY, how)

@@ -17,7 +17,7 @@ from cartload.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from cartload.llm.near_dedup import drop_near_duplicates
 from cartload.llm.pigeonring import ring_chains, spanning_links
 from tests.llm.corpora import frame_of, prose, texts_in
-from tests.support import in_order, rows_of, settings
+from tests.support import final_plan, in_order, rows_of, settings
 
 
 def plain_fingerprint(text):
@@ -100,3 +100,6 @@ def test_one_whole_row_of_each_group_stays(spark, drop):
     kept = drop(docs)
     assert kept.columns == docs.columns
     assert [row[:3] for row in rows_of(kept)] == in_order(staying)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        by_key = re.findall(r"Exchange hashpartitioning\((?:cast\()?doc_key", final_plan(kept.select("*")))
+    assert len(by_key) == 2, "the documents and the chosen keys are each shuffled once"
