@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.llm.batches import map_texts
-from cartload.llm.corpus import KEY, doc_key, single_spaced, whole_text
+from cartload.llm.corpus import KEY, doc_key, keep_documents, single_spaced, whole_text
 from cartload.llm.tokenizer import Tokenizer
 from cartload.operators.frames import join_summary
 from cartload.sources import files
@@ -52,9 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_dir: str) -> DataF
     distinct = digests.groupBy("content_digest").agg(F.min(KEY).alias(KEY))
     misses, n_misses = materialize_measured(distinct.join(cache.read(), "content_digest", "left_anti"), F.count("*"))
     if n_misses:
-        texts = docs.select(doc_key(), whole_text()).join(misses, KEY)
-        n_tokens = map_texts(F.col("text"), lambda part: tokenizer.encode(part).value_lengths(), pa.int64())
-        cache.append(texts.select("content_digest", n_tokens.alias("n_tokens")))
+        n_tokens = map_texts(whole_text(), lambda part: tokenizer.encode(part).value_lengths(), pa.int64())
+        cache.append(keep_documents(docs.select("doc_id", "text"), misses).select(digest, n_tokens.alias("n_tokens")))
 
     counts = cache.read().groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
     return join_summary(digests, counts, ["content_digest"]).select(f"{KEY}.doc_id", "n_bytes", "n_tokens")
