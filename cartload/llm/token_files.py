@@ -35,6 +35,7 @@ from cartload.sources.scratch import materialize
 
 _MAGIC = int.from_bytes(b"TOKDAC01", "little")
 _HEADER_WORDS = 4
+_SPLITTER_CHARS = 64
 _SEGMENT = "file string, byte_offset long, n_bytes long, n_tokens long"
 
 
@@ -49,9 +50,10 @@ def write_token_store(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder
         raise FileExistsError(folder)
     folder = files.qualified(spark, folder)
     by_id = F.asc_nulls_last("doc_id")
+    # The opening of the text lets the rows of a much-used id, null for example, spread over many ranges.
     ordered = (
         docs.select(doc_id(), whole_text())
-        .repartitionByRange(shuffle_partitions(spark), by_id)
+        .repartitionByRange(shuffle_partitions(spark), by_id, F.substring("text", 1, _SPLITTER_CHARS))
         .sortWithinPartitions(by_id, "text")
     )
     write = partial(_write_file, tokenizer=tokenizer, end_id=end_id, folder=folder)

@@ -63,6 +63,13 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert count(WORD_BPE, ["a b", "a \n b"]) == 5
 
 
+def test_a_repeated_row_is_encoded_once(spark, tmp_path):
+    docs = frame_of(spark, [(1, "a b"), (None, "a b c")] * 30)
+    counts = count_tokens(docs, Tokenizer(spark, vocabulary_path(BYTE_BPE)), str(tmp_path / "cache"))
+    assert rows_of(counts) == in_order([(1, 3, 2), (None, 5, 3)] * 30)
+    assert len(pq.read_table(tmp_path / "cache")) == 2
+
+
 @pytest.mark.parametrize("n_numbers, n_bits", [(0, 1), (1, 32), (511, 3), (512, 16), (5_000, 32), (5_000, 1)])
 def test_codes_give_any_number_and_any_range(n_numbers, n_bits):
     rng = np.random.default_rng(n_numbers)
@@ -90,6 +97,14 @@ def test_files_read_back_in_order_of_id(spark, any_corpus):
     assert rows_of(queries.token_files(spark, any_corpus)) == in_order(expected)
 
 
+def test_documents_without_an_id_are_written_by_several_tasks_in_order_of_text(spark, tmp_path):
+    texts, tokenizer = [prose(n, 30) for n in range(200)], Tokenizer(spark, vocabulary_path(WORD_BPE))
+    store = write_token_store(frame_of(spark, [(None, text) for text in texts]), tokenizer, 2, str(tmp_path / "store"))
+    assert store.manifest.select("file").distinct().count() >= 6
+    written = [np.frombuffer(row.ids, "<u4").tolist() for row in store.documents().orderBy("start").collect()]
+    assert written == [[*library_ids(WORD_BPE, text), 2] for text in sorted(texts)]
+
+
 def test_a_trainer_can_address_any_token_and_ignores_unlisted_files(spark, tmp_path):
     rows, folder = [(n, prose(n, 40)) for n in range(60)], tmp_path / "token store"
     tokenizer = Tokenizer(spark, vocabulary_path(WORD_BPE))
