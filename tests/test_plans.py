@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartload.jobs import JOB_GROUPS
+from cartload.operators import baskets, similarity
 from cartload.operators.dumps import latest_files, parse_dumps
 from cartload.operators.frames import join_summary
+from cartload.operators.pairs import tiled_join
 from cartload.operators.sales_model import sales_fact
 from cartload.plans.loading.dump_text import dump_ingest
 from cartload.plans.quality.row_counts import table_row_counts, validate_tables, validation_summary
@@ -33,9 +35,13 @@ def a_third_hot(spark, *columns):
     return spark.range(90_000, numPartitions=12).withColumn("hot", F.expr("IF(id % 3 = 0, 0, id)")).selectExpr(*columns)
 
 
+def rows_by_task(rows):
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def largest_share(rows):
     """The share of the rows that the busiest task produces."""
-    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = rows_by_task(rows)
     return max(sizes) / sum(sizes)
 
 
@@ -103,3 +109,35 @@ def test_the_twins_of_one_crowded_amount_are_found_by_several_tasks(spark):
     with settings(spark, AT_SCALE):
         pairs = new_twins(spark.range(2_500).selectExpr(*payment), 3)
         assert pairs.count() == 2_500 * 2_499 // 2 and largest_share(pairs) < 0.4
+
+
+def names_with_one_opening(spark):
+    names = spark.range(200).selectExpr("id", "0 AS block", "concat(repeat('x', 16), md5(string(id))) AS text")
+    return similarity.close_texts(names, max_distance=2)
+
+
+def buyers_of_one_bestseller(spark):
+    return similarity.similar_sets(spark.range(200).selectExpr("id AS owner", "'x' AS item"), 0.2, min_size=1)
+
+
+def bundles_in_one_wide_order(spark):
+    """Each of five hubs is ordered once with each of 200 other items, and one more order holds everything."""
+    narrow = spark.range(1_000).selectExpr("id AS basket", "explode(array(-1 - id % 5, id DIV 5)) AS name")
+    return baskets.frequent_sets(narrow.union(spark.range(-5, 200).selectExpr("-1", "id")), 2, min_percent=0)
+
+
+@pytest.mark.parametrize("crowded", [names_with_one_opening, buyers_of_one_bestseller, bundles_in_one_wide_order])
+def test_the_matches_of_a_crowded_key_are_found_by_many_tasks(spark, monkeypatch, crowded):
+    joins = []
+
+    def join_in_small_tiles(left, right, key, rows_per_tile=None):
+        with settings(spark, AT_SCALE):
+            matches = tiled_join(left, right, key, rows_per_tile=16)
+            joins.append(rows_by_task(matches))
+        return matches
+
+    for module in (baskets, similarity):
+        monkeypatch.setattr(module, "tiled_join", join_in_small_tiles)
+    crowded(spark)
+    largest = max(joins, key=sum)
+    assert sum(largest) >= 30_000 and max(largest) < 0.15 * sum(largest)
