@@ -10,32 +10,27 @@ is not fingerprinted if too much of it occurs nowhere in the benchmark, since th
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from cartload.llm.batches import map_texts, offsets_of, ranges, unpack_lists
+from cartload.llm.batches import map_texts, offsets_of, ranges, slices
 from cartload.llm.corpus import KEY, doc_key, drop_documents, whole_text
 from cartload.llm.hamming_index import HammingIndex
-from cartload.llm.word_cache import WordCache
+from cartload.llm.shingles import hashed_shingles
 from cartload.operators.frames import join_summary, union_all
 from cartload.sources.scratch import materialize
 
-_WORD = re.compile(r"[^\W_]+")
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FULL_WEIGHT = 100
 _SHARE_UNIT = 10_000
 _FILTER_BITS = 22
 _CELLS_AT_ONCE = 1 << 16
+_SEARCHED_BYTES = 2 << 20
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())]))
 
 
@@ -121,7 +116,10 @@ class _ItemIndex:
 
     def search(self, texts: pa.Array) -> list[list[tuple[int | None, float, int]]]:
         """For each text, the items that it holds, with the similarity and start of the best window."""
-        shingles, offsets = _hashed_shingles(texts, self._matching.shingle_words)
+        return [matches for part in slices(texts, _SEARCHED_BYTES) for matches in self._search_slice(texts[part])]
+
+    def _search_slice(self, texts: pa.Array) -> list[list[tuple[int | None, float, int]]]:
+        shingles, offsets = hashed_shingles(texts, self._matching.shingle_words)
         weights, is_known = self._weigh(shingles)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
         for length, starts, stops, owners in self._windows(weights, is_known, offsets):
@@ -176,7 +174,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """For each item with words: its `item_id`, its `shingles` in order, and their `weights` in the whole benchmark."""
 
     def shingles_of(texts: pa.Array) -> pa.ListArray:
-        shingles, offsets = _hashed_shingles(texts, shingle_words)
+        shingles, offsets = hashed_shingles(texts, shingle_words)
         return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
 
     shingles = map_texts(whole_text(), shingles_of, pa.list_(pa.int64()))
@@ -204,31 +202,6 @@ def _blocks(items: DataFrame, block_shingles: int) -> Iterator[list[Row]]:
     yield block
 
 
-@cache
-def _word_hasher() -> WordCache:
-    """The hasher of a Python worker, which keeps it from task to task."""
-
-    def hash_words(parts: list[str]) -> list[list[int]]:
-        folded = (unicodedata.normalize("NFKC", part).casefold() for part in parts)
-        return [[xxh64_intdigest(word.encode()) for word in _WORD.findall(part)] for part in folded]
-
-    return WordCache(hash_words, pa.uint64())
-
-
-def _hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the shingles of all texts, and the `offsets_of` the texts among them."""
-    hashes, offsets = unpack_lists(_word_hasher()(texts))
-    n_words = np.diff(offsets)
-    n_shingles = np.maximum(n_words - width + 1, np.minimum(n_words, 1))
-    padded = np.insert(hashes, np.repeat(offsets[1:], width), 0)
-    rolled = np.zeros(max(len(padded) - width, 0), np.uint64)
-    for place in range(width):
-        rolled += padded[place : place + len(rolled)]
-        rolled *= _ODD_MULTIPLIER
-    rolled ^= rolled >> 32
-    return rolled[ranges(offsets[:-1] + width * np.arange(len(texts)), n_shingles)], offsets_of(n_shingles)
-
-
 def _simhashes(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The weighted SimHash of each window, from running sums of the votes of the shingles that any of them covers."""
     covered = _covered(starts, stops)
