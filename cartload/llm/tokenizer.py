@@ -55,12 +55,13 @@ class Tokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         self.version = hashlib.sha256(f"{tokenizers.__version__}\n{definition}".encode()).hexdigest()
         settings = json.loads(definition)
-        self.ignores_spacing = _works_word_by_word(settings) and _steps(settings) == _SPACE_DROPPING_STEPS
+        self._by_word = _works_word_by_word(settings)
+        self.ignores_spacing = self._by_word and _steps(settings) == _SPACE_DROPPING_STEPS
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The unsigned 32-bit ids of each non-null text."""
-        return _encoder(self._definition.value)(texts)
+        return _encoder(self._definition.value, self._by_word)(texts)
 
     def encode_stream(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts with `end_id` after each, and the `offsets_of` the texts among them."""
@@ -75,7 +76,7 @@ def id_runs(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
     """The encoder of a Python worker, which keeps it from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = tokenizers.Tokenizer.from_str(definition)
@@ -85,7 +86,7 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if _works_word_by_word(json.loads(definition)):
+    if by_word:
         return WordCache(encode, pa.uint32())
     return lambda texts: pa.array((encode([text])[0] for text in texts.to_pylist()), pa.list_(pa.uint32()))
 

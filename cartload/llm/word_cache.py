@@ -17,7 +17,8 @@ PUNCTUATION = '!"#$%&()*,.:;?'
 SPECIAL_START = "<"
 
 _CACHE_BYTES = 32 << 20
-_BYTES_PER_CALL = 128 << 10
+_BYTES_PER_LOOKUP = 4 << 20
+_BYTES_PER_CALL = 16 << 10
 
 
 class WordCache:
@@ -34,18 +35,34 @@ class WordCache:
         self._clear()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        parts = [self._look_up(texts[part]) for part in slices(texts, _BYTES_PER_LOOKUP)]
+        # A worker outlives its task, and both allocators would hold on to the working memory that is free again.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return pa.chunked_array(parts, self._list_type).combine_chunks()
+
+    def _look_up(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = split_words(texts)
-        # The known words come first, so they keep their places in the dictionary and the new ones follow.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        places, unknown = coded.indices[len(self._words) :], coded.dictionary[len(self._words) :]
-        converted = (self._convert(unknown[part].to_pylist()) for part in slices(unknown, _BYTES_PER_CALL))
-        self._numbers = pa.concat_arrays([self._numbers, *(pa.array(part, self._list_type) for part in converted)])
-        self._words = coded.dictionary
-        by_word = self._numbers.take(places)
+        coded = words.dictionary_encode()
+        places = self._enter(coded.dictionary)
+        by_word = self._numbers.take(places).take(coded.indices)
         if self._words.nbytes + self._numbers.nbytes > _CACHE_BYTES:
             self._clear()
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
+    def _enter(self, distinct: pa.StringArray) -> np.ndarray:
+        """Convert and remember the new ones among some words, and give the place of each in the cache."""
+        # The known words are looked up among these few, since a hash table of them would dwarf the cache itself.
+        found = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        converted = (self._convert(unknown[part].to_pylist()) for part in slices(unknown, _BYTES_PER_CALL))
+        self._numbers = pa.concat_arrays([self._numbers, *(pa.array(part, self._list_type) for part in converted)])
+        self._words = pa.concat_arrays([self._words, unknown])
+        return places
+
     def _clear(self) -> None:
         self._words, self._numbers = pa.array([], pa.string()), pa.array([], self._list_type)
 
