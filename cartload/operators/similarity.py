@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.frames import join_summary
 from cartload.operators.ordered import Ordering
-from cartload.operators.pairs import ROWS_PER_TILE, tiled_join
+from cartload.operators.pairs import ROWS_PER_TILE, count_matches, tiled_join
+from cartload.operators.parcels import by_first_of_pair, count_equal_rows
 from cartload.sources.scratch import materialize
 
+_DUE_PER_PART = 32
+_LONGEST_LIST = 4_096
+
 
 def close_texts(rows: DataFrame, max_distance: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """For rows of `id`, `block` and `text`: all pairs `id_a` < `id_b` of a block within an edit `distance`.
@@ -68,11 +73,12 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     This is prefix filtering (Xiao et al., 2008; Wang et al., 2012). Each set is sorted with its rarest item first.
     If two sets need k common items, the first third of those has the other two thirds behind it in both sets. So
     only items with enough behind them are joined, which spares the commonest, and a pair needs that third of matches
-    before `n_shared` is counted. No set is ever gathered into one row or task.
+    before `n_shared` is counted. Nearly all matches are chance, so they are counted in compressed parcels. No large
+    set is ever gathered into one row or task.
     """
     threshold = Fraction(str(min_similarity))
     members = materialize(members)
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = materialize(members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
     popularity = members.groupBy("item").agg(F.count("*").alias("n_owners"))
     items = materialize(popularity.withColumn("item_no", F.monotonically_increasing_id()))
     rarest_first = Ordering(["owner"], ["n_owners", "item_no"])
@@ -90,7 +96,7 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     small = placed.where(f"behind >= {later_two_thirds(needed('2 * size'))}")
     large = placed.where(f"behind >= {later_two_thirds(needed('size', threshold))}")
     n_needed = needed("small_size + large_size")
-    candidates = (
+    matches = (
         tiled_join(
             small.toDF("item_no", "small", "small_size", "small_behind"),
             large.toDF("item_no", "large", "large_size", "large_behind"),
@@ -98,15 +104,19 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
         )
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"least(small_behind, large_behind) >= {later_two_thirds(n_needed)}")
-        .groupBy("small", "large", "small_size", "large_size")
-        .count()
-        .where(f"count >= {n_needed} - {later_two_thirds(n_needed)}")
+        .selectExpr("small", "large", f"int({n_needed} - {later_two_thirds(n_needed)}) AS n_due")
+    )
+    by = by_first_of_pair("small", "large", F.expr(f"n_due DIV {_DUE_PER_PART} + 1"))
+    # Each pair is wanted in one direction only.
+    n_matches = count_matches(small, large, "item_no") // 2
+    candidates = materialize(
+        count_equal_rows(matches, n_matches, by, pc.field("count") >= pc.field("n_due"))
+        .select("small", "large")
+        .join(sizes.toDF("small", "small_size"), "small")
+        .join(sizes.toDF("large", "large_size"), "large")
     )
     return (
-        candidates.join(placed.selectExpr("owner AS small", "item_no"), "small")
-        .join(placed.selectExpr("owner AS large", "item_no"), ["large", "item_no"], "left_semi")
-        .groupBy("small", "large", "small_size", "large_size")
-        .agg(F.count("*").alias("n_shared"))
+        _with_overlap(candidates, placed)
         .where(f"n_shared >= {n_needed}")
         .selectExpr(
             "least(small, large) AS owner_a",
@@ -115,3 +125,24 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
             "n_shared / (small_size + large_size - n_shared) AS similarity",
         )
     )
+
+
+def _with_overlap(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `n_shared`. Short sets meet as two lists in one row, and longer ones item by item."""
+    lists = members.where(F.col("size") <= _LONGEST_LIST).groupBy("owner").agg(F.collect_list("item_no"))
+    is_short = F.col("large_size") <= _LONGEST_LIST
+    short = (
+        pairs.where(is_short)
+        .join(lists.toDF("small", "small_items"), "small")
+        .join(lists.toDF("large", "large_items"), "large")
+        .selectExpr(*pairs.columns, "bigint(size(array_intersect(small_items, large_items))) AS n_shared")
+    )
+    long = pairs.where(~is_short)
+    if long.isEmpty():
+        return short
+    return short.unionByName(
+        long.join(members.selectExpr("owner AS small", "item_no"), "small")
+        .join(members.selectExpr("owner AS large", "item_no"), ["large", "item_no"], "left_semi")
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_shared"))
+    )

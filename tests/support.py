@@ -2,6 +2,7 @@
 
 import math
 import threading
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -159,3 +160,18 @@ def losing_shuffle_output(spark):
     finally:
         finished.set()
         saboteur.join()
+
+
+def rows_shuffled(spark, action, broadcast_up_to="-1"):
+    """Run the action as if its tables were too large to broadcast, and return the shuffled rows of each stage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage).shuffleReadRecords() for stage in stages if tracker.getStageInfo(stage)]
