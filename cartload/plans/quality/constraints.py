@@ -10,8 +10,11 @@ from cartload.operators import constraints
 from cartload.operators.cleaning import with_keys_and_labels
 from cartload.operators.records import staged_records
 from cartload.retail import TABLES
+from cartload.session import shuffle_partitions
 from cartload.sources.tables import SourceTables, read_table
 
+_ORDERS_PER_TASK = 400_000
+
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged rows that lack a value, for every required column."""
@@ -49,27 +52,32 @@ def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders that fit the schema but make no sense, with one row for each rule that they break."""
     tables = SourceTables(spark, data_dir)
+    n_tasks = max(shuffle_partitions(spark), tables["order_headers"].count() // _ORDERS_PER_TASK)
+    # One bit for each line number, so that an order's lines shrink to a single row before they are shuffled.
+    taken = "bit_or(shiftleft(1L, coalesce(order_line_number & 63, 0)))"
     line_findings = (
         tables["orderdetails"]
-        .groupBy("order_number", "order_line_number")
+        .groupBy("order_number", F.shiftright("order_line_number", 6))
         .agg(
-            F.count("*").alias("n_lines"),
+            F.expr(f"count(*) > bit_count({taken})").alias("repeated"),
             F.bool_or(F.expr("quantity_ordered <= 0 OR price_each <= 0")).alias("nonpositive"),
         )
+        .repartition(n_tasks, "order_number")
         .groupBy("order_number")
-        .agg(F.max("n_lines").alias("most_per_number"), F.bool_or("nonpositive").alias("nonpositive"))
+        .agg(F.bool_or("repeated").alias("repeated"), F.bool_or("nonpositive").alias("nonpositive"))
     )
     rules = {
         "shipped_before_ordered": F.col("shipped_date") < F.col("order_date"),
         "required_before_ordered": F.col("required_date") < F.col("order_date"),
         "shipped_without_date": (fold("status") == "shipped") & F.col("shipped_date").isNull(),
-        "no_lines": F.col("most_per_number").isNull(),
-        "repeated_line_number": F.col("most_per_number") > 1,
+        "no_lines": F.col("repeated").isNull(),
+        "repeated_line_number": F.col("repeated"),
         "nonpositive_line": F.col("nonpositive"),
     }
     broken = F.explode(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
     return (
         tables["order_headers"]
+        .repartition(n_tasks, "order_number")
         .join(line_findings, "order_number", "left")
         .select("order_number", broken.alias("rule"), "customer_number")
         .where("rule IS NOT NULL")
