@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cartload.functions.dates import each_day, month_start
 from cartload.functions.money import money, money_sum
 from cartload.functions.text import fold
+from cartload.sources.scratch import materialize
 from cartload.sources.tables import Tables
 
 NOT_CANCELLED = "status_key != 'cancelled'"
@@ -60,6 +61,26 @@ def sales(tables: Tables) -> DataFrame:
     return lines(tables).join(orders(tables), "order_number")
 
 
+def product_sales(tables: Tables) -> DataFrame:
+    """Each line of `sales` together with its product, but without the columns of its order.
+
+    Nearly every line has exactly one order, so only the order numbers for which that fails are joined to the lines.
+    They then stream past a hash table of their partition's products, so no task has to hold or sort them.
+    """
+    numbers = tables["orderdetails"].selectExpr("order_number", "0 AS n_orders")
+    numbers = numbers.unionByName(tables["order_headers"].selectExpr("order_number", "1 AS n_orders"))
+    irregular = numbers.groupBy("order_number").agg(F.expr("int(sum(n_orders)) AS n_orders")).where("n_orders != 1")
+    return (
+        lines(tables)
+        .where("order_number IS NOT NULL")
+        .join(materialize(irregular), "order_number", "left")
+        .withColumn("copy", F.expr("explode(array_repeat(0, coalesce(n_orders, 1)))"))
+        .drop("copy", "n_orders", "product_code", "revenue")
+        .join(products(tables).hint("shuffle_hash"), "product_key")
+        .withColumn("revenue", F.expr("quantity_ordered * price_each"))
+    )
+
+
 def valued_orders(tables: Tables, exclude_statuses: Sequence[str] = ()) -> DataFrame:
     """Orders with `order_value`, which is 0 without lines, and `n_lines` and `units`, which are then null."""
     totals = (

@@ -104,8 +104,7 @@ def margin_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show gross margin, the share of list price achieved and the lines sold at a loss, by vendor and line."""
     tables = SourceTables(spark, data_dir)
     return (
-        model.sales(tables)
-        .join(model.products(tables), "product_key")
+        model.product_sales(tables)
         .groupBy("vendor_key", "line_key")
         .agg(
             money_sum("revenue").alias("revenue"),
