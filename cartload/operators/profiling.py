@@ -1,7 +1,7 @@
 """Explore an unfamiliar source.
 
-The exact profiles stack all columns of all tables into one frame and group it by column and value. That is one
-plan for any number of columns, and a value that fills a third of a table shrinks before the shuffle.
+The exact profiles stack many columns into one frame and group it by column and value. That is one aggregate for any
+number of columns, and a value that fills a third of a table shrinks before the shuffle.
 """
 
 from __future__ import annotations
@@ -27,20 +27,35 @@ Columns = Sequence[tuple[TableSpec, ColumnSpec]]
 
 
 def exact_profile(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
-    """The nulls, distinct values, minimum and maximum of every column, with values compared as stored."""
+    """The nulls, distinct values, minimum and maximum of every column, with values compared as stored.
+
+    Only a table's columns of one type are stacked together. So keys are narrow, and no task has to hold its share of
+    the distinct values of all tables at once.
+    """
     columns = _columns(specs)
-    stacked = _stack(tables, columns, lambda column: column.identifier)
-    slots = stacked.columns[1:]
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    stacks: dict[tuple[str, str], dict[int, str]] = {}
+    for no, (spec, column) in enumerate(columns):
+        slot_type = _slot_type(column)
+        stacks.setdefault((spec.name, slot_type), {})[no] = f"{no}, CAST({column.identifier} AS {slot_type})"
 
-    def extreme(name: str) -> str:
-        as_text = ", ".join(f"make_valid_utf8(CAST({name}({slot}) AS STRING))" for slot in slots)
-        return f"coalesce({as_text}) AS {name}_value"
+    def measures(no: int) -> str:
+        own = f"IF(column_no = {no}, value, NULL)"
+        extremes = (f"make_valid_utf8(CAST({name}({own}) AS STRING)) AS {name}_value" for name in ("min", "max"))
+        return (
+            f"struct({no} AS column_no, sum(IF(column_no = {no} AND value IS NULL, count, 0)) AS n_null, "
+            f"count({own}) AS n_distinct, {', '.join(extremes)})"
+        )
 
-    measures = [f"sum(IF({is_null}, count, 0)) AS n_null", f"count_if(NOT ({is_null})) AS n_distinct"]
-    values = stacked.groupBy(*stacked.columns).count()
-    profile = values.groupBy("column_no").agg(*map(F.expr, [*measures, extreme("min"), extreme("max")]))
-    named = _names(stacked, columns).join(profile, "column_no", "left")
+    profile = union_all(
+        tables[name]
+        .selectExpr(f"stack({len(rows)}, {', '.join(rows.values())}) AS (column_no, value)")
+        .groupBy("column_no", "value")
+        .count()
+        .selectExpr(f"array({', '.join(map(measures, rows))}) AS profile")
+        .selectExpr("inline(profile)")
+        for (name, _), rows in stacks.items()
+    )
+    named = _names(profile, columns).join(profile, "column_no", "left")
     return named.drop("column_no").fillna(0, ["n_null", "n_distinct"])
 
 
@@ -154,17 +169,17 @@ def _names(stacked: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
-def _stack(tables: Tables, columns: Columns, value_sql: Callable[[ColumnSpec], str]) -> DataFrame:
-    """One row per value: its `column_no`, then one slot for each type, of which only its own is filled."""
+def _slot_type(column: ColumnSpec) -> str:
+    return "bigint" if column.kind == "integer" else column.spark_type
 
-    def slot_type(column: ColumnSpec) -> str:
-        return "bigint" if column.kind == "integer" else column.spark_type
 
-    types = sorted({slot_type(column) for _, column in columns})
+def _stack(tables: Tables, columns: Columns, value_sql: Callable[[ColumnSpec], str]) -> DataFrame:
+    """One row per value: its `column_no`, then one slot for each type, of which only its own is filled."""
+    types = sorted({_slot_type(column) for _, column in columns})
     slots = ", ".join(f"slot_{no}" for no in range(len(types)))
     entries: dict[str, list[str]] = {}
     for no, (spec, column) in enumerate(columns):
-        values = (f"CAST({value_sql(column) if slot_type(column) == name else 'NULL'} AS {name})" for name in types)
+        values = (f"CAST({value_sql(column) if _slot_type(column) == name else 'NULL'} AS {name})" for name in types)
         entries.setdefault(spec.name, []).append(f"{no}, {', '.join(values)}")
     return union_all(
         tables[name].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (column_no, {slots})")
