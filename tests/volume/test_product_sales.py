@@ -25,7 +25,7 @@ def test_missing_repeated_and_null_orders_count_as_in_a_join(spark, tmp_path):
     assert rows_of(model.product_sales(tables).select("order_number", "revenue")) == [(1, 4), (2, 4), (2, 4)]
 
 
-@pytest.mark.parametrize("name", ["margin_by_vendor"])
+@pytest.mark.parametrize("name", ["margin_by_vendor", "price_elasticity"])
 def test_lines_are_shuffled_once(spark, tmp_path, name):
     data_dir = shop(tmp_path, range(1, 3_000), [*range(3_000)] * 10)
     shuffled = rows_shuffled(spark, lambda: JOBS[name](spark, data_dir).collect(), broadcast_up_to="1k")
