@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartload.operators.frames import join_summary, overall
-from cartload.operators.learning import EXACT_SCORE
-from cartload.sources.scratch import advance, materialize, materialize_measured
+from cartload.operators.frames import overall
+from cartload.sources.scratch import advance, materialize, materialize_measured, release
 
 _LEAST_GAIN = 0.01
+_BILLION = 1e9
+# The most numbers that are sent to every task for the commonest words.
+_MOST_BROADCAST = 500_000
 
 
 def cluster_wordings(wordings: DataFrame, n_clusters: int) -> DataFrame:
@@ -18,45 +20,100 @@ def cluster_wordings(wordings: DataFrame, n_clusters: int) -> DataFrame:
     A wording counts as often as its weight says, in the words' frequencies and in the centres. Those that share no
     word with any centre join the last cluster. Passes go on while they improve the fit by a hundredth.
     """
-    occurrences = wordings.select("id", "weight", F.explode("words").alias("word"))
-    vocabulary = occurrences.groupBy("word").agg(
-        F.sum("weight").alias("frequency"), F.expr("max_by(id, (weight, id)) AS commonest")
-    )
-    rarity = F.log1p(overall(wordings, F.sum("weight")) / F.col("frequency"))
-    weighted = join_summary(occurrences, vocabulary.withColumn("value", rarity), ["word"], "inner")
-    vectors = materialize(_normalized(weighted, "id"))
-
-    def assign(members: DataFrame) -> DataFrame:
-        total = F.sum(F.expr("weight * value").cast("decimal(28,9)")).cast("double").alias("value")
-        centres = _normalized(vectors.join(members, "id").groupBy("cluster", "word").agg(total), "cluster")
-        nearest = (
-            join_summary(vectors, centres.selectExpr("cluster", "word", "value AS at_centre"), ["word"], "inner")
-            .groupBy("id", "cluster")
-            .agg(F.sum(F.expr("value * at_centre").cast(EXACT_SCORE)).alias("cosine"))
-            .groupBy("id")
-            .agg(F.expr("max_by(cluster, (cosine, -cluster)) AS cluster"), F.max("cosine").alias("cosine"))
+    by_weight = wordings.select("id", "weight", "words").orderBy("weight", "id")
+    numbered = materialize(by_weight.withColumn("wording", F.monotonically_increasing_id()))
+    occurrences = numbered.select("wording", "weight", F.explode("words").alias("word"))
+    vocabulary, has_rare = _vocabulary(occurrences, overall(wordings, F.sum("weight")), _MOST_BROADCAST // n_clusters)
+
+    def look_up(entries: DataFrame, about_words: DataFrame, key: str) -> DataFrame:
+        """Join without moving the entries of common words, which are nearly all."""
+        common = about_words.where("is_common")
+        found = entries.join(F.broadcast(common), key)
+        others = entries.join(F.broadcast(common.select(key)), key, "left_anti")
+        return found.unionByName(others.join(about_words.where("NOT is_common"), key)) if has_rare else found
+
+    vectors = materialize(_vectors(look_up(occurrences, vocabulary, "word")))
+    clusters = range(1, n_clusters + 1)
+
+    def assign(centres: DataFrame) -> DataFrame:
+        cosines = F.array(*(_exact_sum(f"value * at_{cluster}") for cluster in clusters))
+        return (
+            look_up(vectors.selectExpr("wording", "weight", "inline(entries)"), centres, "word_no")
+            .groupBy("wording", "weight")
+            .agg(cosines.alias("cosines"))
+            .selectExpr(
+                "wording",
+                "int(array_position(cosines, array_max(cosines))) AS cluster",
+                "array_max(cosines) * weight AS fit",
+            )
         )
-        placed = wordings.join(nearest, "id", "left")
-        return placed.selectExpr("id", "cluster", "double(cosine) * weight AS fit").fillna(n_clusters, "cluster")
 
-    members, fit = materialize_measured(assign(_seeds(vectors, n_clusters)), F.sum("fit"))
+    def with_cluster(rows: DataFrame, members: DataFrame) -> DataFrame:
+        return rows.join(members, "wording", "left").fillna(n_clusters, "cluster")
+
+    centres = _centres(vectors.join(_seeds(vectors, numbered, n_clusters), "wording"), vocabulary, clusters)
+    members, fit = materialize_measured(assign(centres), F.sum("fit"))
     fit_before = 0.0
     while fit and fit > (1 + _LEAST_GAIN) * fit_before:
-        fit_before = fit
-        members, fit = advance(members, assign(members), F.sum("fit"))
-    return members.drop("fit")
+        release(centres)
+        centres, fit_before = _centres(with_cluster(vectors, members), vocabulary, clusters), fit
+        members, fit = advance(members, assign(centres), F.sum("fit"))
+    return with_cluster(numbered, members).select("id", "cluster")
+
+
+def _vocabulary(occurrences: DataFrame, total_weight: Column, n_common: int) -> tuple[DataFrame, bool]:
+    """Each word's number, rarity and `commonest` wording, and whether there are more than the `n_common` commonest."""
+    words = materialize(
+        occurrences.groupBy("word")
+        .agg(F.sum("weight").alias("frequency"), F.max("wording").alias("commonest"))
+        .withColumns({"word_no": F.monotonically_increasing_id(), "value": F.log1p(total_weight / F.col("frequency"))})
+    )
+    common = words.orderBy(F.desc("frequency"), "word").limit(n_common).selectExpr("word_no", "true AS is_common")
+    marked = words.join(common, "word_no", "left").fillna(False, "is_common")
+    return materialize_measured(marked, F.expr("count_if(NOT is_common) > 0"))
 
 
-def _seeds(vectors: DataFrame, n_clusters: int) -> DataFrame:
+def _vectors(weighted: DataFrame) -> DataFrame:
+    """Each wording's `entries`, of length 1, and the `own_share` of words that no commoner wording has."""
+    share = f"IF(e.is_own, floor((e.value / length) * (e.value / length) * {_BILLION}D + 0.5), 0)"
+    return (
+        weighted.groupBy("wording", "weight")
+        .agg(F.expr("collect_list(struct(word_no, value, wording = commonest AS is_own)) AS entries"))
+        .withColumn("length", F.expr("sqrt(aggregate(entries.value, 0D, (total, value) -> total + value * value))"))
+        .selectExpr(
+            "wording",
+            "weight",
+            f"aggregate(entries, 0L, (total, e) -> total + {share}) / {_BILLION}D AS own_share",
+            "transform(entries, e -> struct(e.word_no AS word_no, e.value / length AS value)) AS entries",
+        )
+    )
+
+
+def _seeds(vectors: DataFrame, numbered: DataFrame, n_clusters: int) -> DataFrame:
     """The first centres: common wordings, as far as they are not made of the words of still commoner ones."""
-    own_share = F.sum(F.expr("IF(id = commonest, value * value, 0)").cast(EXACT_SCORE)).cast("double")
     best_first = [F.desc("merit"), F.asc("id")]
-    merits = vectors.groupBy("id", "weight").agg((F.col("weight") * own_share**2).alias("merit"))
-    chosen = merits.orderBy(*best_first).limit(n_clusters)
-    return chosen.select("id", F.row_number().over(Window.orderBy(*best_first)).alias("cluster"))
+    merits = vectors.select("wording", (F.col("weight") * F.col("own_share") ** 2).alias("merit"))
+    chosen = merits.join(numbered.select("wording", "id"), "wording").orderBy(*best_first).limit(n_clusters)
+    return chosen.select("wording", F.row_number().over(Window.orderBy(*best_first)).alias("cluster"))
+
+
+def _centres(members: DataFrame, vocabulary: DataFrame, clusters: range) -> DataFrame:
+    """One stored row for each word, with its value `at_1`, `at_2` and so on; null at a centre that lacks it."""
+    entries = members.selectExpr("cluster", "weight", "inline(entries)")
+    totals, lengths = materialize_measured(
+        entries.groupBy("cluster", "word_no").agg(_exact_sum("weight * value").alias("value")),
+        F.expr(f"struct({', '.join(f'sqrt(sum(IF(cluster = {n}, value * value, NULL)))' for n in clusters)})"),
+    )
+    values = (
+        F.expr(f"max(IF(cluster = {n}, value, NULL)) / {length or 1!r}D AS at_{n}")
+        for n, length in zip(clusters, lengths)
+    )
+    centres = totals.groupBy("word_no").agg(*values).join(vocabulary.select("word_no", "is_common"), "word_no")
+    stored = materialize(centres)
+    release(totals)
+    return stored
 
 
-def _normalized(entries: DataFrame, vector: str) -> DataFrame:
-    lengths = entries.groupBy(vector).agg(F.expr("sqrt(sum(value * value)) AS length"))
-    measured = join_summary(entries, lengths, [vector], "inner")
-    return measured.withColumn("value", F.expr("value / length")).drop("length")
+def _exact_sum(value: str) -> Column:
+    """Aggregate: a sum that does not depend on the order of its terms, since they are added as whole billionths."""
+    return F.expr(f"sum(floor({value} * {_BILLION}D + 0.5)) / {_BILLION}D")
