@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +25,30 @@ from cartload.sources.scratch import materialize
 
 _ORIGIN = [*LINE, "tuple_no"]
 _IS_RESTORED = "restored"
+# The time that Spark takes to plan a job grows faster than the number of tables that it reads.
+_TABLES_PER_JOB = 8
 _TOTALS = "source_id long, stored_as string, position int, n_rows long, n_null long, total decimal(38,2)"
 
 
 def restore_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore each source's latest dump as its own definitions describe it, and catalogue what was stored.
 
-    A table's last definition counts, and values are typed non-strictly. Sources that define a table alike share one
-    lake table, which `export_catalogue` names as `stored_as` beside each column's type and keys. Tuples that cannot be
-    loaded go to `export_rejects`. The result is the catalogue with the control totals of the stored rows.
+    A table's last definition counts, and values are typed non-strictly. Sources that give a table the same columns,
+    in whatever order, share one lake table, which `export_catalogue` names as `stored_as` beside each column's
+    position, type and keys. Tuples that cannot be loaded go to `export_rejects`. The result is the catalogue with the
+    control totals of the stored rows.
     """
     lake = Lake(spark, output_dir)
     lines = latest_files(read_dump_lines(spark, data_dir, "export_lines"))
     defined = materialize(exports.definitions(lines))
     tables = materialize(latest_per_key(defined, FILE_TABLE, ["line_no"]).withColumn("stored_as", _stored_name()))
+    # One row for each table to write, with its columns in the order of the first source that has it.
+    shared = materialize(tables.groupBy("stored_as").agg(F.min_by("columns", "source_id").alias("columns")))
 
     values = "transform(columns.column_name, name -> get(raw_values, int(array_position(column_names, name)) - 1))"
     records = materialize(
         exports.records(lines, defined)
-        .join(tables.select(*FILE_TABLE, "columns", "stored_as"), FILE_TABLE, "left")
+        .join(tables.select(*FILE_TABLE, "stored_as").join(shared, "stored_as"), FILE_TABLE, "left")
         .withColumn("reason", F.expr("coalesce(reason, IF(stored_as IS NULL, 'no_definition', NULL))"))
         .selectExpr(
             *_ORIGIN,
@@ -51,32 +57,38 @@ def restore_exports(spark: SparkSession, data_dir: str, output_dir: str | None =
             "rejected_text",
             f"IF(reason IS NULL, {values}, raw_values) AS raw_values",
             "IF(reason IS NULL, stored_as, NULL) AS stored_as",
-        ),
+        )
+        .hint("rebalance", "stored_as"),
         ["stored_as"],
     )
     lake.table("export_rejects").replace(records.where("stored_as IS NULL").drop("stored_as"))
 
-    # One row for each table to write, however many sources share it.
-    layouts = dict(tables.groupBy("stored_as").agg(F.first("columns")).collect())
+    layouts = dict(shared.collect())
     totals = concurrently(spark, lambda name: _restore_table(lake, name, layouts[name], records), layouts)
     for table in (lake.table(name) for name in lake.table_names() if name not in layouts):
         if table.mark(_IS_RESTORED):
             table.replace(table.read().limit(0))
 
-    stored = union_all([spark.createDataFrame([], _TOTALS).limit(0), *totals])
+    totals = concurrently(spark, lambda some: materialize(union_all(some)), batched(totals, _TABLES_PER_JOB))
+    names = shared.selectExpr("stored_as", "posexplode(columns.column_name) AS (pos, column_name)")
+    stored = (
+        union_all([spark.createDataFrame([], _TOTALS).limit(0), *totals])
+        .join(names.selectExpr("stored_as", "pos + 1 AS position", "column_name"), ["stored_as", "position"])
+        .drop("position")
+    )
     described = ["column_name", "position", "column_type", "required", "key_position", "parent_table"]
     return (
         lake.write("export_catalogue", _catalogue(tables))
-        .join(stored, ["source_id", "stored_as", "position"], "left")
+        .join(stored, ["source_id", "stored_as", "column_name"], "left")
         .select(*FILE_TABLE, *described, "n_rows", "n_null", money("total").alias("total"))
         .fillna(0, ["n_rows", "n_null"])
     )
 
 
 def _stored_name() -> Column:
-    """A name that is safe in a path, and equal for equal definitions."""
+    """A name that is safe in a path, and equal for definitions that differ only in the order of their columns."""
     readable = F.regexp_replace(lower_case(F.substring("table_name", 1, 40)), "[^a-z0-9]", "_")
-    layout = F.substring(F.sha2(F.to_json(F.struct("table_name", "columns")), 256), 1, 16)
+    layout = F.substring(F.sha2(F.to_json(F.struct("table_name", F.sort_array("columns"))), 256), 1, 16)
     return F.concat_ws("_", F.lit("restored"), readable, layout)
 
 

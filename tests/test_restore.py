@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from cartload.plans.loading.restore import restore_exports
 from cartload.sources.dump_files import read_dump_lines
 from cartload.sources.lake import Lake
 from tests.dump_samples import one_file
-from tests.support import duck, rows_of
+from tests.support import duck, rows_of, write_tables
 
 # A made-up dump, damaged on purpose.
 EXPORT = r"""(0,'before any header'),
@@ -100,3 +101,20 @@ def test_row_counts_are_those_of_reading_each_file_in_order(spark, sample_dir):
     expected = {(*table, name, n_rows[table]) for table, names in columns.items() for name in names}
     result = restore_exports(spark, sample_dir).select("source_id", "table_name", "column_name", "n_rows")
     assert set(rows_of(result)) == expected
+
+
+def test_sources_that_order_the_same_columns_differently_share_a_table(spark, tmp_path, output_dir):
+    # Made-up dumps: one for each order of three columns.
+    columns = [("a", "int", "7", 7), ("b", "varchar(2)", "'xyz'", 2), ("c", "date", "'1970-01-06'", 5)]
+    lines, expected = [], []
+    for source, order in enumerate(permutations(columns)):
+        defined = [f"  `{name}` {column_type}," for name, column_type, _, _ in order]
+        dump = ["CREATE TABLE `t` (", *defined, ");", f"INSERT INTO `t` VALUES ({','.join(c[2] for c in order)});"]
+        file = {"source_id": source, "dump_date": date(2024, 1, 1)}
+        lines += [file | {"line_no": no, "line_bytes": line.encode()} for no, line in enumerate(dump, 1)]
+        expected += [(source, position, c[0], c[3]) for position, c in enumerate(order, 1)]
+    result = restore_exports(spark, write_tables(tmp_path / "dumps", {"export_lines": lines}), output_dir)
+    assert sorted(rows_of(result.select("source_id", "position", "column_name", "total"))) == expected
+    lake = Lake(spark, output_dir)
+    (name,) = {row.stored_as for row in lake.read("export_catalogue").collect()}
+    assert rows_of(lake.read(name).select("a", "b", "c")) == [(7, "xy", date(1970, 1, 6))] * 6
