@@ -15,7 +15,7 @@ from cartload.operators.changes import IS_LIVE, VERSION, newer_changes, signed_r
 from cartload.operators.frames import latest_per_key
 from cartload.retail import ORDER_HEADERS
 from cartload.sources.lake import Lake, LakeTable, clustered
-from cartload.sources.lookups import near_keys
+from cartload.sources.lookups import near_keys, split_by_keys, without_keys
 from cartload.sources.scratch import materialize, materialize_measured, releasing
 from cartload.sources.tables import SourceTables, read_table
 
@@ -58,7 +58,7 @@ def etl_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     applied = lake.table("applied_changes", key=_ORDER)
     if not fact.exists():
         applied.replace(unversioned(tables["order_headers"]).select(*_APPLIED_COLUMNS))
-        fact.replace(clustered(_monthly_fact(tables["orderdetails"], tables["order_headers"]), fact.partition_by))
+        fact.replace(_by_month(_monthly_fact(tables["orderdetails"], tables["order_headers"])))
     with releasing():
         _apply_to_fact(changes, tables["orderdetails"], fact, applied)
 
@@ -133,10 +133,11 @@ def _apply_to_fact(changes: DataFrame, lines: DataFrame, fact: LakeTable, applie
     if fact.mark("basis") == basis:
         months = list({*months, *fact.mark("months")})
     if months:
-        entering = _monthly_fact(lines.where(near_keys(pending, "order_number")), pending.where(IS_LIVE))
+        concerned, _ = split_by_keys(lines.where(near_keys(pending, "order_number")), pending, "order_number")
+        entering = _monthly_fact(concerned, pending.where(IS_LIVE))
         in_months = F.col("order_month").isin([date.fromisoformat(month) for month in months])
-        staying = fact.read().where(in_months).join(pending, _ORDER, "left_anti")
-        rewritten = clustered(staying.unionByName(entering), fact.partition_by)
+        staying = without_keys(fact.read().where(in_months), pending, _ORDER)
+        rewritten = _by_month(staying.unionByName(entering))
         fact.replace_partitions(rewritten, months, {"basis": basis, "months": months})
     # Noted last: after a stop before this line, the rerun applies the same changes again, to the same effect.
     applied.upsert(pending.drop("replaced"), {"log_files": seen_files + new_files})
@@ -149,6 +150,12 @@ def _monthly_fact(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return sales.select(*line, *order, month_start("order_date").alias("order_month"))
 
 
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Gather the lines of each month for writing. Revenue is worked out afterwards, to keep it out of the shuffle."""
+    revenue = F.expr("quantity_ordered * price_each")
+    return clustered(fact.drop("revenue"), ["order_month"]).withColumn("revenue", revenue).select(*fact.columns)
+
+
 def _by_receipt_time(changes: DataFrame, n_batches: int) -> list[DataFrame]:
     second = F.unix_seconds(F.col("received_at").cast("timestamp"))
     first, last = changes.agg(F.min(second), F.max(second)).first()
